@@ -52,3 +52,21 @@ def take_page(
     top = df.orderBy(*order).limit(end)
     ranked = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.where(F.col(name) > (page - 1) * limit)
+
+
+def assign_ids(df: DataFrame, order: list[Column], base: Column | int, name: str = "id") -> DataFrame:
+    """Give rows new unique ids ``base + position`` in a total order.
+
+    ``base`` is the current maximum id (a literal or a one-row scalar column
+    expression); positions come from :func:`global_rank`, so numbering stays
+    distributed.
+    """
+    ranked = global_rank(df, order, "_pos")
+    base_col = F.lit(base) if isinstance(base, int) else base
+    return ranked.withColumn(name, (base_col + F.col("_pos")).cast("long")).drop("_pos")
+
+
+def max_id(df: DataFrame, column: str = "id") -> int:
+    """Current maximum of an id column (0 for an empty table); a single scalar."""
+    row = df.agg(F.max(column).alias("m")).first()
+    return int(row["m"]) if row and row["m"] is not None else 0
