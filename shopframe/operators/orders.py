@@ -616,7 +616,7 @@ def log_status_mismatch(lines: DataFrame, logs: DataFrame) -> DataFrame:
     ).select("order_id", F.col("_l.action_type").alias("last_action"))
     implied = F.create_map(*[x for k, v in ACTION_STATUS.items() for x in (F.lit(k), F.lit(v))])
     out = status.join(last, "order_id", "left").withColumn(
-        "implied_status", F.when(F.col("last_action").isNotNull(), implied[F.col("last_action")])
+        "implied_status", F.when(F.col("last_action").isNotNull(), F.try_element_at(implied, F.col("last_action")))
     )
     return out.where(F.col("last_action").isNull() | ~F.col("implied_status").eqNullSafe(F.col("status"))).select(
         "order_id", "status", "last_action", "implied_status"
