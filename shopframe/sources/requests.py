@@ -166,12 +166,21 @@ def _not_positive(field: str) -> Column:
     return v.isNull() | (v <= 0)
 
 
-def reject_reason() -> Column:
-    """First failing rule per request: invalid_json, missing_field, bad_value."""
+def reject_reason(kinds: list[str] | None = None) -> Column:
+    """First failing rule per request: invalid_json, missing_field, bad_value.
+
+    With ``kinds`` given, only those kinds' rules are built (smaller plans).
+    """
     missing = F.lit(False)
     bad = F.lit(False)
     kind = F.col("kind")
+
+    def wanted(k: str) -> bool:
+        return kinds is None or k in kinds
+
     for k, fields in REQUIRED.items():
+        if not wanted(k):
+            continue
         cond = F.lit(False)
         for f in fields:
             cond = cond | _missing(f)
@@ -182,6 +191,8 @@ def reject_reason() -> Column:
             )
         missing = missing | ((kind == k) & cond)
     for k, fields in POSITIVE.items():
+        if not wanted(k):
+            continue
         cond = F.lit(False)
         for f in fields:
             cond = cond | _not_positive(f)
@@ -192,6 +203,8 @@ def reject_reason() -> Column:
             )
         bad = bad | ((kind == k) & cond)
     for k, fields in TEXTS.items():
+        if not wanted(k):
+            continue
         cond = F.lit(False)
         for f in fields:
             cond = cond | _blank(f)
@@ -203,15 +216,16 @@ def reject_reason() -> Column:
     )
 
 
-def validated_requests(requests: DataFrame) -> DataFrame:
+def validated_requests(requests: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """De-duplicated requests with the parsed body and a ``reject_reason`` (null if valid)."""
-    return parse_bodies(dedupe_requests(requests)).withColumn("reject_reason", reject_reason())
+    if kinds is not None:
+        requests = requests.where(F.col("kind").isin(kinds))
+    return parse_bodies(dedupe_requests(requests)).withColumn("reject_reason", reject_reason(kinds))
 
 
 def accepted(requests: DataFrame, kinds: list[str]) -> DataFrame:
     """Valid requests of the given kinds."""
-    v = validated_requests(requests.where(F.col("kind").isin(kinds)))
-    return v.where(F.col("reject_reason").isNull())
+    return validated_requests(requests, kinds).where(F.col("reject_reason").isNull())
 
 
 def json_requests(requests: DataFrame, kinds: list[str]) -> DataFrame:

@@ -193,7 +193,9 @@ def seed_rows(order_status: DataFrame) -> DataFrame:
 
 def command_events(requests: DataFrame) -> DataFrame:
     """Valid order commands of a request stream as events (retries still included)."""
-    cmds = parse_bodies(requests.where(F.col("kind").isin(ORDER_COMMANDS))).withColumn("reject_reason", reject_reason())
+    cmds = parse_bodies(requests.where(F.col("kind").isin(ORDER_COMMANDS))).withColumn(
+        "reject_reason", reject_reason(ORDER_COMMANDS)
+    )
     return cmds.where(F.col("reject_reason").isNull()).select(
         to_long(F.col("j.orderId")).alias("order_id"), F.lit("command").alias("event"), "request_id",
         _micros("ts").alias("ts_us"), "kind", "user_id", F.lit(None).cast("string").alias("status"),
