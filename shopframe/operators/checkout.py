@@ -14,15 +14,19 @@ A request is decided once its first line that does not surely pass surely
 fails (refused) or when all its lines surely pass (accepted). The earliest
 undecided request always decides, so the rounds end, and the result equals
 the serial replay. Each round's decisions are checkpointed to cut lineage.
+The running sums per variant are keyed scans, so the bestseller variant is
+spread over many tasks, and each round only rescans variants that still
+have an open request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import total
 from shopframe.functions.ranking import assign_ids, max_id
+from shopframe.functions.scan import keyed_running_sum
 from shopframe.session import ensure_work_dir
 from shopframe.sources.requests import accepted, to_decimal, to_int, to_long
 
@@ -97,19 +101,22 @@ def admit_checkouts(
         if rounds > max_rounds:
             raise RuntimeError(f"checkout admission did not settle within {max_rounds} rounds")
         live = line_cols.join(state.where(F.col("state") != REFUSED), "request_id")
-        w = Window.partitionBy("variant_id").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-        takes = (F.col("state") == ACCEPTED).cast("long") * F.col("qty")
-        may_take = (~F.col("doomed")).cast("long") * F.col("qty")
-        scored = live.where(F.col("known")).select(
+        # Only variants with an open request can change any decision this round.
+        open_variants = live.where((F.col("state") == UNDECIDED) & F.col("known")).select("variant_id").distinct()
+        active = live.where(F.col("known")).join(open_variants, "variant_id", "left_semi").select(
+            "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
+            ((F.col("state") == ACCEPTED).cast("long") * F.col("qty")).alias("_takes"),
+            ((~F.col("doomed")).cast("long") * F.col("qty")).alias("_may"),
+        )
+        sums = keyed_running_sum(active, "variant_id", ["ts", "request_id"], ["_takes", "_may"])
+        scored = sums.select(
             "request_id", "first_pos", "qty", "stock", "state",
-            F.coalesce(F.sum(takes).over(w), F.lit(0)).alias("lo"),
-            F.coalesce(F.sum(may_take).over(w), F.lit(0)).alias("hi"),
+            F.col("_takes_before").alias("lo"), F.col("_may_before").alias("hi"),
         ).unionByName(
             live.where(~F.col("known")).select(
                 "request_id", "first_pos", "qty", "stock", "state",
                 F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"),
-            ),
-            allowMissingColumns=True,
+            )
         )
         unknown_line = F.col("stock").isNull()
         status = (

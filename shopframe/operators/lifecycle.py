@@ -8,9 +8,10 @@ nothing, so later commands see the state as if it never arrived.
 
 Two refusals do not depend on the state (``not_found`` for an order with no
 lines, ``not_owner`` when a customer command comes from another user); they
-are decided by joins. Only ``wrong_status`` needs the sequence: each order's
-commands are sorted by ``(ts, request_id)`` and folded with the transition
-table below inside one SQL ``aggregate`` per order.
+are decided by joins. Only ``wrong_status`` needs the sequence: each command
+becomes a transition over the six states and the transitions are composed in
+``(ts, request_id)`` order per order with a keyed scan, which splits an order
+with very many commands across tasks instead of folding it in one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import total, ts_lit
+from shopframe.functions.scan import keyed_state_scan
 from shopframe.operators.orders import clean_order_lines, order_status
+from shopframe.sources.tables import ORDER_STATUSES
 from shopframe.sources.requests import ORDER_COMMANDS, accepted, to_long
 
 # (command, status before) -> status after. Any other pair is wrong_status.
@@ -86,31 +89,26 @@ def command_outcomes(commands: DataFrame, lines: DataFrame) -> DataFrame:
     )
     c = c.withColumn("_static", static)
     found = c.where(F.col("start_status").isNotNull())
-    tmap = _transition_map()
-    folded = found.groupBy("order_id").agg(
-        F.first("start_status").alias("start_status"),
-        F.array_sort(
-            F.collect_list(F.struct("ts", "request_id", "kind", F.col("_static").alias("static")))
-        ).alias("_cmds"),
+    # Each command as a transition over the six states; refused ones leave the state as is.
+    moves = []
+    for i, st in enumerate(ORDER_STATUSES):
+        target = F.lit(i)
+        for (cmd, before), after in TRANSITIONS.items():
+            if before == st:
+                target = F.when(F.col("kind") == cmd, F.lit(ORDER_STATUSES.index(after))).otherwise(target)
+        moves.append(F.when(F.col("_static").isNotNull(), F.lit(i)).otherwise(target).cast("int"))
+    steps = found.select(
+        "order_id", "ts", "request_id",
+        (F.array_position(F.array(*[F.lit(x) for x in ORDER_STATUSES]), F.col("start_status")) - 1).cast("int").alias("_start"),
+        F.array(*moves).alias("_move"),
     )
-    init = F.struct(F.col("start_status").alias("state"), F.array().cast("array<string>").alias("before"))
-
-    def step(acc, cmd):
-        nxt = F.when(cmd["static"].isNotNull(), acc["state"]).otherwise(
-            F.coalesce(F.try_element_at(tmap, F.concat(cmd["kind"], F.lit(":"), acc["state"])), acc["state"])
-        )
-        return F.struct(nxt.alias("state"), F.array_append(acc["before"], acc["state"]).alias("before"))
-
-    replayed = folded.select(
-        "order_id", "_cmds", F.aggregate("_cmds", init, step).alias("_run")
-    ).select(
-        "order_id",
-        F.explode(F.arrays_zip(F.col("_cmds").alias("cmd"), F.col("_run.before").alias("before"))).alias("_z"),
-    ).select(
-        "order_id", F.col("_z.cmd.request_id").alias("request_id"), F.col("_z.before").alias("status_before")
+    scanned = keyed_state_scan(steps, "order_id", ["ts", "request_id"], "_start", "_move", len(ORDER_STATUSES))
+    replayed = scanned.select(
+        "request_id",
+        F.element_at(F.array(*[F.lit(x) for x in ORDER_STATUSES]), F.col("state_before") + 1).alias("status_before"),
     )
-    out = c.join(replayed.drop("order_id"), "request_id", "left")
-    moved = F.try_element_at(tmap, F.concat(F.col("kind"), F.lit(":"), F.col("status_before")))
+    out = c.join(replayed, "request_id", "left")
+    moved = F.try_element_at(_transition_map(), F.concat(F.col("kind"), F.lit(":"), F.col("status_before")))
     outcome = F.coalesce(F.col("_static"), F.when(moved.isNull(), F.lit("wrong_status")), F.lit("accepted"))
     return out.withColumn("outcome", outcome).withColumn(
         "status_after", F.when(F.col("outcome") == "accepted", moved).otherwise(F.col("status_before"))
