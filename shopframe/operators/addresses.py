@@ -29,7 +29,10 @@ def _key() -> Column:
 
 def address_decisions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every address request with its target and ``reject_reason`` (null if applied)."""
-    adds = accepted(requests, ["address_add"]).withColumn("target", F.col("request_id"))
+    # An address belongs to a signed-in customer; adds without a user are refused.
+    adds = accepted(requests, ["address_add"]).withColumn("target", F.col("request_id")).withColumn(
+        "reject_reason", F.when(F.col("user_id").isNull(), F.lit("no_user"))
+    )
     others = json_requests(requests, ["address_patch", "address_default", "address_delete"]).withColumn(
         "target", to_long(F.col("j.addressId"))
     )
@@ -85,7 +88,7 @@ def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[D
         F.col("id").alias("target"), F.lit(False).alias("is_new"), "user_id",
         *[F.col(c).alias(f"_c_{c}") for c in COLUMNS], F.col("is_default").alias("_stored_default"),
     )
-    new = ok.where(F.col("kind") == "address_add").select(
+    new = ok.where((F.col("kind") == "address_add")).select(
         "target", F.lit(True).alias("is_new"), "user_id",
         *[F.col(f"j.{k}").alias(f"_c_{c}") for k, c in ADDRESS_FIELDS.items()],
         F.lit(False).alias("_stored_default"),
