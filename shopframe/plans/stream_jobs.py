@@ -17,18 +17,23 @@ from shopframe.sources.tables import ShopTables, table_path
 from shopframe.streaming import notifications, order_state
 
 
-def _seed(spark: SparkSession, root: str, out: str) -> str:
-    path = f"{out}/seeds"
-    order_state.seed_rows(order_status(ShopTables(spark, root).order_lines)).write.parquet(path)
-    return path
+def _starts(spark: SparkSession, root: str, out: str, with_seeds: bool) -> tuple[str, DataFrame]:
+    """Write the starting state of every order (and the seeds); return the seed folder and the table."""
+    status = order_status(ShopTables(spark, root).order_lines)
+    order_state.start_info(status).write.parquet(f"{out}/starts")
+    seeds = order_state.seed_rows(status)
+    if not with_seeds:
+        seeds = seeds.where(F.lit(False))
+    seeds.write.parquet(f"{out}/seeds")
+    return f"{out}/seeds", spark.read.parquet(f"{out}/starts")
 
 
 def stream_order_state(spark: SparkSession, root: str, out_dir: str | None = None, delay: str = "48 hours") -> DataFrame:
     """Current status per commanded order after streaming the whole request log."""
     out = out_dir or fresh_dir(spark, "order_state")
-    seeds = _seed(spark, root, out)
+    seeds, starts = _starts(spark, root, out, with_seeds=False)
     order_state.run_order_state(
-        spark, table_path(root, "api_requests"), seeds, f"{out}/views", f"{out}/checkpoint", delay=delay
+        spark, table_path(root, "api_requests"), seeds, starts, f"{out}/views", f"{out}/checkpoint", delay=delay
     )
     views = order_state.latest_views(spark, f"{out}/views")
     return views.where((F.col("seen") > 0) & F.col("status").isNotNull()).select(
@@ -41,9 +46,9 @@ def stream_expire_unpaid(
 ) -> DataFrame:
     """Auto-cancellations emitted when orders are still PENDING at their deadline."""
     out = out_dir or fresh_dir(spark, "expire_stream")
-    seeds = _seed(spark, root, out)
+    seeds, starts = _starts(spark, root, out, with_seeds=True)
     order_state.run_order_state(
-        spark, table_path(root, "api_requests"), seeds, f"{out}/views", f"{out}/checkpoint",
+        spark, table_path(root, "api_requests"), seeds, starts, f"{out}/views", f"{out}/checkpoint",
         delay=delay, expire=True, hours=hours,
     )
     views = order_state.latest_views(spark, f"{out}/views")

@@ -1,8 +1,10 @@
 """Order status as a stream: buffered, event-time ordered command replay.
 
-Input is the union of two file streams: *seeds* (one per order: its status,
-owner and ordered_at from the order-line snapshot) and *commands* (valid
-order commands from the request log, retries removed under a watermark).
+Input is the union of two file streams: *commands* (valid order commands
+from the request log, retries removed under a watermark), each joined to a
+static table of its order's starting status, owner and ordered_at; and
+*seeds*, one per PENDING order, so that orders without any command can
+still expire.
 State is kept per order with ``applyInPandasWithState``:
 
 * commands are buffered and applied in ``(ts, request_id)`` order once the
@@ -13,8 +15,8 @@ State is kept per order with ``applyInPandasWithState``:
   cancelled at that instant, or at the first later command that returns it
   to PENDING (a payment rejection re-arms the deadline);
 * an event-time timeout wakes the order when the watermark passes its next
-  buffered command or its deadline; terminal orders are dropped from state
-  after a retention period.
+  buffered command or its deadline; terminal orders that received commands
+  are dropped from state a retention period after their last command.
 
 Every invocation emits the order's current view (committed state plus the
 buffered commands applied tentatively) with a version number; the final
@@ -49,6 +51,8 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("status", T.StringType()),
+        T.StructField("owner", T.LongType()),
+        T.StructField("ordered_us", T.LongType()),
         T.StructField("event_time", T.TimestampType()),
     ]
 )
@@ -130,19 +134,25 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
             buffer = []
         watermark_us = state.getCurrentWatermarkMs() * 1000
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.event == "seed":
-                    if not st["seeded"]:
-                        st.update(seeded=True, status=row.status, owner=None if pd.isna(row.user_id) else int(row.user_id))
-                        st["deadline_us"] = int(row.ts_us) + hours_us
+            events = pdf["event"].to_numpy()
+            ts = pdf["ts_us"].to_numpy()
+            users = pdf["user_id"].to_numpy()
+            starts = pdf["status"].to_numpy()
+            for i in range(len(events)):
+                if not st["seeded"] and isinstance(starts[i], str):
+                    owner, ordered = pdf["owner"].iat[i], pdf["ordered_us"].iat[i]
+                    st.update(seeded=True, status=starts[i], owner=None if pd.isna(owner) else int(owner))
+                    st["deadline_us"] = None if pd.isna(ordered) else int(ordered) + hours_us
+                if events[i] == "seed":
                     continue
-                if watermark_us > 0 and row.ts_us < watermark_us:
+                if watermark_us > 0 and ts[i] < watermark_us:
                     st["dropped"] += 1
                     continue
                 st["seen"] += 1
+                user = users[i]
                 buffer.append({
-                    "ts_us": int(row.ts_us), "request_id": int(row.request_id), "kind": row.kind,
-                    "user_id": None if pd.isna(row.user_id) else int(row.user_id),
+                    "ts_us": int(ts[i]), "request_id": int(pdf["request_id"].iat[i]), "kind": pdf["kind"].iat[i],
+                    "user_id": None if pd.isna(user) else int(user),
                 })
         buffer.sort(key=lambda c: (c["ts_us"], c["request_id"]))
         if st["seeded"]:
@@ -164,16 +174,17 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
                 wake.append(buffer[0]["ts_us"])
             if expire and st["seeded"] and st["expired_us"] is None and st["status"] == "PENDING":
                 wake.append(st["deadline_us"])
-            if terminal:
+            if terminal and st["seen"] > 0:
                 wake.append((st["last_us"] or st["deadline_us"] or 0) + retention_us)
             wake = [w for w in wake if w is not None and w // 1000 > state.getCurrentWatermarkMs()]
             if wake:
                 state.setTimeoutTimestamp(min(wake) // 1000 + 1)
-        yield pd.DataFrame([{
-            "order_id": order_id, "status": view["status"] if view["seeded"] else None,
-            "last_us": view["last_us"], "owner": st["owner"], "expired_us": st["expired_us"] if expire else None,
-            "seen": st["seen"], "dropped": st["dropped"], "version": st["version"],
-        }], columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        yield pd.DataFrame({
+            "order_id": [order_id], "status": [view["status"] if view["seeded"] else None],
+            "last_us": [view["last_us"]], "owner": [st["owner"]],
+            "expired_us": [st["expired_us"] if expire else None],
+            "seen": [st["seen"]], "dropped": [st["dropped"]], "version": [st["version"]],
+        })
 
     return update
 
@@ -182,31 +193,45 @@ def _micros(col: str) -> F.Column:
     return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {col})")
 
 
-def seed_rows(order_status: DataFrame) -> DataFrame:
-    """Seed events (one per order) from an order status table."""
+def start_info(order_status: DataFrame) -> DataFrame:
+    """Each order's starting status, owner and ordered_at (microseconds)."""
     return order_status.select(
+        "order_id", "status", F.col("user_id").alias("owner"), _micros("ordered_at").alias("ordered_us"), "ordered_at"
+    )
+
+
+def seed_rows(order_status: DataFrame) -> DataFrame:
+    """Seed events for orders that can expire without any command (PENDING ones)."""
+    info = start_info(order_status).where(F.col("status") == "PENDING")
+    return info.select(
         "order_id", F.lit("seed").alias("event"), F.lit(None).cast("long").alias("request_id"),
-        _micros("ordered_at").alias("ts_us"), F.lit(None).cast("string").alias("kind"),
-        "user_id", "status", F.col("ordered_at").cast("timestamp").alias("event_time"),
+        F.col("ordered_us").alias("ts_us"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("long").alias("user_id"), "status", "owner", "ordered_us",
+        F.col("ordered_at").cast("timestamp").alias("event_time"),
     )
 
 
-def command_events(requests: DataFrame) -> DataFrame:
-    """Valid order commands of a request stream as events (retries still included)."""
+def command_events(requests: DataFrame, starts: DataFrame) -> DataFrame:
+    """Valid order commands of a request stream, each with its order's starting state.
+
+    ``starts`` is a static table (order_id, status, owner, ordered_us); the
+    stream-static join gives every command what its order started from.
+    """
     cmds = parse_bodies(requests.where(F.col("kind").isin(ORDER_COMMANDS))).withColumn(
         "reject_reason", reject_reason(ORDER_COMMANDS)
     )
-    return cmds.where(F.col("reject_reason").isNull()).select(
+    valid = cmds.where(F.col("reject_reason").isNull()).select(
         to_long(F.col("j.orderId")).alias("order_id"), F.lit("command").alias("event"), "request_id",
-        _micros("ts").alias("ts_us"), "kind", "user_id", F.lit(None).cast("string").alias("status"),
-        F.col("ts").cast("timestamp").alias("event_time"),
+        _micros("ts").alias("ts_us"), "kind", "user_id", F.col("ts").cast("timestamp").alias("event_time"),
     )
+    return valid.join(starts.select("order_id", "status", "owner", "ordered_us"), "order_id", "left")
 
 
 def order_state_stream(
     spark: SparkSession,
     requests_path: str,
     seeds_path: str,
+    starts: DataFrame,
     delay: str = "48 hours",
     expire: bool = False,
     hours: int = 24,
@@ -214,7 +239,7 @@ def order_state_stream(
 ) -> DataFrame:
     """The streaming query plan: per-order state rows in update mode."""
     reqs = file_stream(spark, requests_path, SCHEMAS["api_requests"])
-    commands = command_events(reqs)
+    commands = command_events(reqs, starts)
     seeds = file_stream(spark, seeds_path, EVENT_SCHEMA)
     # One watermark for both inputs; retries repeat a request with its event time.
     events = (
@@ -236,12 +261,13 @@ def run_order_state(
     spark: SparkSession,
     requests_path: str,
     seeds_path: str,
+    starts: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     **options,
 ) -> None:
     """Process everything available and stop; restarts resume from the checkpoint."""
-    rows = order_state_stream(spark, requests_path, seeds_path, **options)
+    rows = order_state_stream(spark, requests_path, seeds_path, starts, **options)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
