@@ -16,11 +16,13 @@ undecided request always decides, so the rounds end, and the result equals
 the serial replay. Each round's decisions are checkpointed to cut lineage.
 The running sums per variant are keyed scans, so the bestseller variant is
 spread over many tasks, and each round only rescans variants that still
-have an open request.
+have an open request. Once the open requests are few (a checked bound),
+they are settled in one ordered pass over just those lines.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +72,44 @@ def _first_blocking(status: Column) -> Column:
     return F.min(F.when(status != "PASS", F.struct(F.col("first_pos"), status.alias("status"))))
 
 
+def _finish_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decide the remaining open requests one by one (a bounded set).
+
+    ``lo`` already holds what earlier accepted requests took; ``extra``
+    adds what the open requests accepted here take, in order.
+    """
+    extra: dict = {}
+    out = []
+    pdf = pdf.sort_values(["ts", "request_id", "first_pos"])
+    for rid, lines in pdf.groupby(["ts", "request_id"], sort=False):
+        reason = None
+        for ln in lines.itertuples():
+            if pd.isna(ln.stock):
+                reason = "variant_not_found"
+                break
+            if ln.lo + extra.get(ln.variant_id, 0) + ln.qty > ln.stock:
+                reason = "out_of_stock"
+                break
+        if reason is None:
+            for ln in lines.itertuples():
+                extra[ln.variant_id] = extra.get(ln.variant_id, 0) + ln.qty
+        out.append((rid[1], ACCEPTED if reason is None else REFUSED, reason))
+    return pd.DataFrame(out, columns=["request_id", "_new", "_why"])
+
+
 def admit_checkouts(
-    reqs: DataFrame, lines: DataFrame, addresses: DataFrame, max_rounds: int = 10_000
+    reqs: DataFrame,
+    lines: DataFrame,
+    addresses: DataFrame,
+    max_rounds: int = 10_000,
+    finish_limit: int = 50_000,
 ) -> DataFrame:
-    """Decide every checkout: request_id, ts, accepted, reject_reason, rounds."""
+    """Decide every checkout: request_id, ts, accepted, reject_reason, rounds.
+
+    Rounds run until the open requests' lines number at most
+    ``finish_limit``; those are then settled by one ordered pass over that
+    bounded set, which gives the same answer as further rounds.
+    """
     spark = reqs.sparkSession
     ensure_work_dir(spark)
     owned = addresses.select(F.col("id").alias("address_id"), "user_id", F.lit(True).alias("_addr_ok"))
@@ -110,34 +146,39 @@ def admit_checkouts(
         )
         sums = keyed_running_sum(active, "variant_id", ["ts", "request_id"], ["_takes", "_may"])
         scored = sums.select(
-            "request_id", "first_pos", "qty", "stock", "state",
+            "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
             F.col("_takes_before").alias("lo"), F.col("_may_before").alias("hi"),
         ).unionByName(
             live.where(~F.col("known")).select(
-                "request_id", "first_pos", "qty", "stock", "state",
+                "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
                 F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"),
             )
         )
-        unknown_line = F.col("stock").isNull()
-        status = (
-            F.when(unknown_line, F.lit("variant_not_found"))
-            .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
-            .when(F.col("lo") + F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
-            .otherwise(F.lit("WAIT"))
-        )
-        decided = (
-            scored.where(F.col("state") == UNDECIDED)
-            .groupBy("request_id")
-            .agg(_first_blocking(status).alias("_b"))
-            .select(
-                "request_id",
-                F.when(F.col("_b").isNull(), F.lit(ACCEPTED))
-                .when(F.col("_b.status") == "WAIT", F.lit(UNDECIDED))
-                .otherwise(F.lit(REFUSED))
-                .alias("_new"),
-                F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
+        open_lines = scored.where(F.col("state") == UNDECIDED)
+        if rounds > 1 and line_cols.join(state.where(F.col("state") == UNDECIDED), "request_id", "left_semi").count() <= finish_limit:
+            decided = open_lines.groupBy(F.lit(0).alias("_all")).applyInPandas(
+                lambda pdf: _finish_in_order(pdf.drop(columns=["_all"], errors="ignore")),
+                "request_id long, _new string, _why string",
+            )
+        else:
+            status = (
+                F.when(F.col("stock").isNull(), F.lit("variant_not_found"))
+                .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
+                .when(F.col("lo") + F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
+                .otherwise(F.lit("WAIT"))
+            )
+            decided = (
+                open_lines.groupBy("request_id")
+                .agg(_first_blocking(status).alias("_b"))
+                .select(
+                    "request_id",
+                    F.when(F.col("_b").isNull(), F.lit(ACCEPTED))
+                    .when(F.col("_b.status") == "WAIT", F.lit(UNDECIDED))
+                    .otherwise(F.lit(REFUSED))
+                    .alias("_new"),
+                    F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
+                )
             )
-        )
         state = (
             state.join(decided, "request_id", "left")
             .select(

@@ -45,11 +45,6 @@ def ticket_inbox(spark: SparkSession, root: str) -> DataFrame:
     return content.ticket_inbox(t.tickets, t.users)
 
 
-def apply_banner_requests(spark: SparkSession, root: str) -> DataFrame:
-    banners, _ = content.apply_banner_requests(ShopTables(spark, root).requests)
-    return banners
-
-
 def active_banners(spark: SparkSession, root: str, as_of: str = "2026-07-08 00:00:00") -> DataFrame:
     banners, _ = content.apply_banner_requests(ShopTables(spark, root).requests)
     return content.active_banners(banners, as_of)
@@ -60,12 +55,6 @@ def list_banners(spark: SparkSession, root: str) -> DataFrame:
     return content.list_banners(banners)
 
 
-def apply_ticket_requests(spark: SparkSession, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    tickets, _ = content.apply_ticket_requests(t.requests, t.tickets)
-    return tickets
-
-
 # ---------------------------------------------------------------- SQL statements of the same results
 
 SEARCH_USERS_SQL = """
@@ -149,3 +138,21 @@ WITH k AS (
 SELECT u.username, u.id, u.email, u.is_active, u.is_verify, u.deleted_at, coalesce(u.is_active, false) AS profile_visible
 FROM shop_users u JOIN k ON k.username = u.username
 """
+
+ACCOUNT_MAIL_OUTBOX_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (request_id) request_id, ts, kind, client_key, body FROM api_requests
+  WHERE kind IN ('mail_resend', 'mail_forgot')),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY client_key, time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMP '1970-01-01') ORDER BY ts, request_id) AS rk
+  FROM m),
+p AS (
+  SELECT request_id, ts, kind, json_extract_string(body, '$.email') AS email FROM r
+  WHERE rk <= 3 AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT p.request_id, u.id AS user_id, p.email,
+       CASE WHEN p.kind = 'mail_resend' THEN 'verification' ELSE 'reset' END AS mail,
+       CASE WHEN p.kind = 'mail_resend' THEN p.ts + INTERVAL 30 MINUTE ELSE p.ts + INTERVAL 60 MINUTE END AS expires_at
+FROM p JOIN shop_users u ON u.email = p.email
+WHERE p.kind = 'mail_forgot' OR NOT u.is_verify
+"""

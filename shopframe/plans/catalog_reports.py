@@ -193,3 +193,34 @@ JOIN catalog_lookups c ON c.kind = 'color' AND c.id = v.color_id
 JOIN catalog_lookups s ON s.kind = 'size' AND s.id = v.size_id
 GROUP BY v.product_id
 """
+
+PRODUCT_DETAIL_SQL = """
+WITH lk AS (SELECT * FROM catalog_lookups),
+price AS (SELECT product_id, min(price) AS price FROM product_variants GROUP BY product_id),
+colors AS (
+  SELECT product_id, list({'name': name, 'code': code} ORDER BY name NULLS FIRST, code NULLS FIRST) AS colors
+  FROM (SELECT DISTINCT v.product_id, c.name, c.hex_code AS code
+        FROM product_variants v JOIN lk c ON c.kind = 'color' AND c.id = v.color_id) GROUP BY product_id),
+sizes AS (
+  SELECT product_id, list(name ORDER BY id) AS sizes
+  FROM (SELECT DISTINCT v.product_id, s.id, s.name
+        FROM product_variants v JOIN lk s ON s.kind = 'size' AND s.id = v.size_id) GROUP BY product_id),
+gallery AS (SELECT product_id, list(image_url ORDER BY display_order, id) AS gallery FROM product_images GROUP BY product_id),
+variants AS (
+  SELECT v.product_id,
+         list({'id': v.id, 'color': c.name, 'color_code': c.hex_code, 'size': s.name, 'price': v.price,
+               'stock_quantity': v.stock_quantity, 'is_active': v.is_active} ORDER BY v.id) AS variants
+  FROM product_variants v JOIN lk c ON c.kind = 'color' AND c.id = v.color_id
+  JOIN lk s ON s.kind = 'size' AND s.id = v.size_id GROUP BY v.product_id)
+SELECT p.id, p.product_name, p.description, p.image_url, cat.name AS category, g.name AS gender, price.price,
+       colors.colors, sizes.sizes, gallery.gallery, variants.variants
+FROM products p
+LEFT JOIN lk cat ON cat.kind = 'category' AND cat.id = p.category_id
+LEFT JOIN lk g ON g.kind = 'gender' AND g.id = p.gender_id
+LEFT JOIN price ON price.product_id = p.id
+LEFT JOIN colors ON colors.product_id = p.id
+LEFT JOIN sizes ON sizes.product_id = p.id
+LEFT JOIN gallery ON gallery.product_id = p.id
+LEFT JOIN variants ON variants.product_id = p.id
+WHERE p.is_active
+"""

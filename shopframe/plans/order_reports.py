@@ -238,3 +238,92 @@ def export_order_documents(spark: SparkSession, root: str, out_dir: str | None =
     return docs.select(
         F.get_json_object("document", "$.order_id").cast("long").alias("order_id"), "form", "document"
     )
+
+ORDER_TIMELINE_SQL = """
+SELECT order_id,
+       list({'id': id, 'action_type': action_type, 'actor_name': actor_name, 'description': description,
+             'created_at': created_at} ORDER BY created_at, id) AS entries,
+       count(*) AS entry_count
+FROM (SELECT DISTINCT * FROM order_logs) GROUP BY order_id
+"""
+
+ORDER_PROBLEM_SQL = """
+WITH p AS (
+  SELECT order_id, min(id) AS problem_id,
+         arg_min({'t': problem_text, 'c': created_at, 'a': attachments}, id) AS first
+  FROM order_records WHERE kind = 'problem' GROUP BY order_id)
+SELECT order_id, problem_id, first.t AS problem_text, first.c AS created_at,
+       list_transform(list_sort(coalesce(first.a, [])),
+                      lambda a: {'file_url': a.file_url, 'file_path': a.file_path, 'media_type': a.media_type}) AS attachments
+FROM p
+"""
+
+ORDER_STATUS_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, status, id FROM order_lines),
+s AS (
+  SELECT order_id, status, count(*) AS n,
+         CASE status WHEN 'PENDING' THEN 1 WHEN 'INSPECTING' THEN 2 WHEN 'PACKING' THEN 3
+           WHEN 'SHIPPING' THEN 4 WHEN 'COMPLETE' THEN 5 WHEN 'CANCEL' THEN 6 ELSE 0 END AS r
+  FROM d GROUP BY order_id, status)
+SELECT order_id, list(status ORDER BY r, status) AS statuses, arg_max(status, (r, status)) AS kept_status,
+       CAST(sum(n) - arg_max(n, (r, status)) AS BIGINT) AS stale_lines
+FROM s GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH cl AS ({CLEAN_LINES_SQL}),
+live AS (
+  SELECT cl.*, p.image_url AS live_image, p.description AS live_description
+  FROM cl LEFT JOIN product_variants v ON v.id = cl.product_variants_id LEFT JOIN products p ON p.id = v.product_id),
+o AS (
+  SELECT order_id, arg_min(user_id, id) AS user_id, arg_min(status, id) AS status,
+         arg_min(ordered_at, id) AS ordered_at,
+         CAST(sum(coalesce(net_total, 0)) AS DECIMAL(18,2)) AS total_amount,
+         arg_min({{'name': receiver_name, 'phone': receiver_phone, 'address': address}}, id) AS receiver,
+         list({{'name': product_name_snapshot, 'quantity': quantity, 'price': price_snapshot, 'line_total': net_total,
+               'image': live_image, 'description': live_description}} ORDER BY id) AS items
+  FROM live GROUP BY order_id)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY ordered_at DESC, order_id DESC) AS INTEGER) AS position,
+       order_id, status, ordered_at, total_amount, receiver, items
+FROM o
+"""
+
+PAYMENT_REVIEW_QUEUE_SQL = f"""
+WITH cl AS ({CLEAN_LINES_SQL}),
+o AS (
+  SELECT order_id, arg_min(user_id, id) AS user_id, arg_min(ordered_at, id) AS ordered_at,
+         arg_min({{'name': receiver_name, 'phone': receiver_phone, 'address': address}}, id) AS receiver,
+         list({{'name': product_name_snapshot, 'price': price_snapshot, 'quantity': quantity}} ORDER BY id) AS items,
+         CAST(arg_min(shipping_cost, id)
+              + sum(coalesce(price_snapshot, 0) * CASE WHEN coalesce(quantity, 0) = 0 THEN 1 ELSE quantity END)
+              AS DECIMAL(18,2)) AS total
+  FROM cl WHERE status = 'INSPECTING' GROUP BY order_id),
+s AS (
+  SELECT order_id, {{'image_url': arg_min(image_url, id), 'file_path': arg_min(file_path, id)}} AS slip
+  FROM order_records WHERE kind = 'slip' GROUP BY order_id)
+SELECT CAST(row_number() OVER (ORDER BY o.ordered_at, o.order_id) AS INTEGER) AS position,
+       o.order_id, o.user_id, o.ordered_at, o.receiver, s.slip, o.items, o.total
+FROM o LEFT JOIN s USING (order_id)
+"""
+
+SEARCH_ORDERS_SQL = f"""
+WITH cl AS ({CLEAN_LINES_SQL}),
+live AS (
+  SELECT cl.*, p.image_url AS live_image
+  FROM cl LEFT JOIN product_variants v ON v.id = cl.product_variants_id LEFT JOIN products p ON p.id = v.product_id),
+o AS (
+  SELECT order_id, max(ordered_at) AS last_ordered_at, CAST(sum(net_total) AS DECIMAL(18,2)) AS net_sum,
+         arg_min(status, id) AS status, arg_min({{'r': receiver_name}}, id).r AS receiver_name,
+         CAST(arg_min(shipping_cost, id)
+              + sum(coalesce(price_snapshot, 0) * CASE WHEN coalesce(quantity, 0) = 0 THEN 1 ELSE quantity END)
+              AS DECIMAL(18,2)) AS total_price,
+         list({{'id': id, 'variant_id': product_variants_id, 'product_name': product_name_snapshot,
+               'price': price_snapshot, 'quantity': quantity, 'line_total': net_total, 'image': live_image}}
+              ORDER BY id) FILTER (WHERE product_variants_id IS NOT NULL) AS items
+  FROM live GROUP BY order_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY last_ordered_at DESC, order_id DESC) AS INTEGER) AS rank, * FROM o)
+SELECT rank, order_id, status, last_ordered_at AS ordered_at, receiver_name, net_sum, total_price,
+       coalesce(items, []) AS items
+FROM r WHERE rank <= 10
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ def invalid_row(name: str) -> Column:
 def snapshot_table(spark: SparkSession, root: str, name: str, out_dir: str) -> dict:
     """Write one table's distinct valid rows and quarantine its distinct invalid rows.
 
-    The snapshot goes to ``{out_dir}/snapshot/{name}``; invalid rows are
-    appended to ``{out_dir}/quarantine`` as ``(table_name, row_json)``.
+    The snapshot goes to ``{out_dir}/snapshot/{name}``; invalid rows go to
+    ``{out_dir}/quarantine/table_name={name}`` as ``row_json``, so the whole
+    quarantine reads back as one table with a ``table_name`` column.
     Returns the row counts of the table.
     """
     check_columns(spark, root, name)
@@ -35,9 +38,9 @@ def snapshot_table(spark: SparkSession, root: str, name: str, out_dir: str) -> d
             f"{out_dir}/snapshot/{name}"
         )
         bad = distinct.where(F.col("_invalid")).drop("_invalid")
-        bad.select(
-            F.lit(name).alias("table_name"), F.to_json(F.struct(*bad.columns)).alias("row_json")
-        ).write.mode("append").parquet(f"{out_dir}/quarantine")
+        bad.select(F.to_json(F.struct(*bad.columns)).alias("row_json")).write.mode("errorifexists").parquet(
+            f"{out_dir}/quarantine/table_name={name}"
+        )
         counts = distinct.groupBy().agg(
             F.count(F.lit(1)).alias("distinct_rows"),
             F.sum(F.col("_invalid").cast("long")).alias("invalid_rows"),
@@ -55,9 +58,19 @@ def snapshot_table(spark: SparkSession, root: str, name: str, out_dir: str) -> d
     }
 
 
-def load_shop_tables(spark: SparkSession, root: str, out_dir: str, tables: list[str] | None = None) -> DataFrame:
-    """Snapshot every shop table; one report row per table."""
-    report = [snapshot_table(spark, root, name, out_dir) for name in (tables or SHOP_TABLES)]
+def load_shop_tables(
+    spark: SparkSession, root: str, out_dir: str, tables: list[str] | None = None, parallel: int = 4
+) -> DataFrame:
+    """Snapshot every shop table; one report row per table.
+
+    Tables are independent, so their jobs are submitted from a few driver
+    threads at once and share the executors.
+    """
+    names = tables or SHOP_TABLES
+    for name in names:
+        check_columns(spark, root, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(lambda n: snapshot_table(spark, root, n, out_dir), names))
     return spark.createDataFrame(
         report,
         "table_name string, rows_read bigint, repeated_rows bigint, rows_quarantined bigint, rows_written bigint",

@@ -16,6 +16,7 @@ CASES = [
     ("address_book", plan.ADDRESS_BOOK_SQL),
     ("ticket_inbox", plan.TICKET_INBOX_SQL),
     ("lookup_users", plan.LOOKUP_USERS_SQL),
+    ("account_mail_outbox", plan.ACCOUNT_MAIL_OUTBOX_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("product_sizes", plan.PRODUCT_SIZES_SQL),
     ("product_gallery", plan.PRODUCT_GALLERY_SQL),
     ("variant_matrix", plan.VARIANT_MATRIX_SQL),
+    ("product_detail", plan.PRODUCT_DETAIL_SQL),
 ]
 
 

@@ -17,6 +17,12 @@ FLAT = [
     ("cancelled_by", plan.CANCELLED_BY_SQL),
     ("log_status_mismatch", plan.LOG_STATUS_MISMATCH_SQL),
     ("expired_orders", plan.EXPIRED_ORDERS_SQL),
+    ("order_timeline", plan.ORDER_TIMELINE_SQL),
+    ("order_problem", plan.ORDER_PROBLEM_SQL),
+    ("order_status_conflicts", plan.ORDER_STATUS_CONFLICTS_SQL),
+    ("order_history", plan.ORDER_HISTORY_SQL),
+    ("payment_review_queue", plan.PAYMENT_REVIEW_QUEUE_SQL),
+    ("search_orders", plan.SEARCH_ORDERS_SQL),
 ]
 
 
