@@ -36,15 +36,17 @@ def _sorted_slices(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return df.repartitionByRange(_partitions(df), *cols).sortWithinPartitions(*cols)
 
 
-def keyed_running_sum(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+def keyed_running_sum(df: DataFrame, key: str, order: list, values: list[str]) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over earlier rows of the same key.
 
-    ``order`` must make the order within a key total. Null values count as 0.
+    ``order`` (column names or sort expressions) must make the order within a
+    key total. Null values count as 0.
     Runs on the JVM: after the range shuffle, running sums are windows over
     (partition, key) slices, and each slice adds the totals of its key's
     slices in earlier partitions (a table of at most one row per slice).
     """
-    cols = [key, *order]
+    cols = [F.col(key), *[F.col(c) if isinstance(c, str) else c for c in order]]
+    order = cols[1:]
     # Range bounds come from a sample, so the stamped slices are materialised
     # once and both branches below read the same assignment.
     ensure_work_dir(df.sparkSession)
@@ -148,3 +150,9 @@ def keyed_state_scan(
     state_in = F.element_at(entry_fn, F.col(start) + 1)
     return joined.select(*df.columns, F.element_at(F.col("_prefix"), state_in + 1).alias("state_before"))
 
+
+
+def keyed_position(df: DataFrame, key: str, order: list, name: str = "position") -> DataFrame:
+    """Add a 1-based position within each key by ``order``, split like the scans above."""
+    counted = keyed_running_sum(df.withColumn("_one", F.lit(1)), key, order, ["_one"])
+    return counted.withColumn(name, (F.col("_one_before") + 1).cast("int")).drop("_one", "_one_before")

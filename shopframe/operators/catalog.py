@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.columns import ceil_div, matches_any
 from shopframe.functions.nesting import sorted_list
 from shopframe.functions.ranking import global_rank, take_page
+from shopframe.functions.scan import keyed_position
 
 PRODUCT_SORTS = ("newest", "oldest", "price_asc", "price_desc")
 
@@ -349,11 +350,10 @@ def cart_contents(
         F.col("id").alias("product_id"), "product_name", "description", "image_url", "category_id"
     ).join(lookup(lookups, "category", "category").drop("category_code"), "category_id")
     shown = c.join(v, c.product_variant_id == v.variant_id).join(p, "product_id")
-    w = Window.partitionBy("user_id").orderBy("created_at", "id")
+    shown = keyed_position(shown, "user_id", ["created_at", "id"])
     return shown.select(
         "user_id",
         F.col("id").alias("cart_item_id"),
         "product_id", "variant_id", "product_name", "category", "color", "size", "price",
-        "description", "image_url", "quantity", "stock_quantity",
-        F.row_number().over(w).cast("int").alias("position"),
+        "description", "image_url", "quantity", "stock_quantity", "position",
     )

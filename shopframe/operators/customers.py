@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.columns import ceil_div, matches_any
 from shopframe.functions.nesting import earliest
 from shopframe.functions.ranking import take_page
+from shopframe.functions.scan import keyed_position
 from shopframe.sources.requests import json_requests, to_bool
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -166,9 +167,11 @@ def address_book(addresses: DataFrame, user_ids: DataFrame | None = None) -> Dat
     a = addresses
     if user_ids is not None:
         a = a.join(user_ids.select(F.col(user_ids.columns[0]).alias("user_id")).distinct(), "user_id", "left_semi")
-    w = Window.partitionBy("user_id").orderBy(F.col("is_default").desc(), F.col("created_at").desc(), F.col("id").desc())
-    return a.select(
-        "user_id", "id", F.row_number().over(w).cast("int").alias("position"),
+    ranked = keyed_position(
+        a, "user_id", [F.col("is_default").desc(), F.col("created_at").desc(), F.col("id").desc()]
+    )
+    return ranked.select(
+        "user_id", "id", "position",
         "recipient_name", "phone_number", "address_detail", "province", "district", "sub_district",
         "zip_code", "is_default",
     )

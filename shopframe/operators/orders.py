@@ -24,6 +24,7 @@ from shopframe.functions.columns import (
 )
 from shopframe.functions.nesting import earliest, latest, sorted_list
 from shopframe.functions.ranking import global_rank, take_page
+from shopframe.functions.scan import keyed_position
 from shopframe.sources.tables import ATTACHMENT, ORDER_STATUSES
 
 ATTACHMENT_OUT = "array<struct<file_url:string,file_path:string,media_type:string>>"
@@ -191,14 +192,18 @@ def order_documents_base(lines: DataFrame, variants: DataFrame, products: DataFr
 def order_history(
     lines: DataFrame, variants: DataFrame, products: DataFrame, user_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Each customer's orders, newest first, with receiver and nested items."""
-    from pyspark.sql import Window
+    """Each customer's orders, newest first, with receiver and nested items.
 
-    base = order_documents_base(_keys(lines, user_ids, "user_id"), variants, products)
-    w = Window.partitionBy("_h.user_id").orderBy(F.col("_h.ordered_at").desc(), F.col("order_id").desc())
-    return base.select(
+    Positions per customer come from a keyed scan, so a customer with a huge
+    history is numbered by several tasks.
+    """
+    base = order_documents_base(_keys(lines, user_ids, "user_id"), variants, products).withColumn(
+        "_user", F.col("_h.user_id")
+    ).withColumn("_ordered_at", F.col("_h.ordered_at"))
+    ranked = keyed_position(base, "_user", [F.col("_ordered_at").desc(), F.col("order_id").desc()])
+    return ranked.select(
         F.col("_h.user_id").alias("user_id"),
-        F.row_number().over(w).cast("int").alias("position"),
+        "position",
         "order_id",
         F.col("_h.status").alias("status"),
         F.col("_h.ordered_at").alias("ordered_at"),
