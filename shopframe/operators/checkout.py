@@ -232,7 +232,10 @@ def place_orders(
         F.count(F.lit(1)).cast("int").alias("line_count"),
     )
     ok = decisions.where("accepted")
-    numbered = assign_ids(ok.select("request_id", "ts"), [F.col("ts"), F.col("request_id")], max_id(order_lines, "order_id"), "order_id")
+    # Several outputs read the numbered orders and lines; checkpoint them once.
+    numbered = assign_ids(
+        ok.select("request_id", "ts"), [F.col("ts"), F.col("request_id")], max_id(order_lines, "order_id"), "order_id"
+    ).checkpoint(eager=True)
     receipts = decisions.join(numbered.select("request_id", "order_id"), "request_id", "left").join(
         sums, "request_id", "left"
     ).select(
@@ -251,7 +254,7 @@ def place_orders(
         .join(sizes, "size_id", "left")
         .join(colors, "color_id", "left")
     )
-    placed = assign_ids(placed, [F.col("order_id"), F.col("first_pos")], max_id(order_lines), "id")
+    placed = assign_ids(placed, [F.col("order_id"), F.col("first_pos")], max_id(order_lines), "id").checkpoint(eager=True)
     price = F.coalesce(F.col("price"), F.lit(0).cast("decimal(12,2)"))
     new_lines = placed.select(
         "id", "order_id", "user_id",

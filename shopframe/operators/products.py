@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.ranking import assign_ids, max_id
+from shopframe.session import ensure_work_dir
 from shopframe.sources.requests import dedupe_requests, json_requests, parse_bodies, to_bool, to_decimal, to_int, to_long
 
 PRODUCT_FIELDS = [
@@ -135,8 +136,13 @@ def product_edit_decisions(requests: DataFrame, products: DataFrame, variants: D
 def apply_product_edits(
     requests: DataFrame, products: DataFrame, variants: DataFrame, images: DataFrame
 ) -> dict[str, DataFrame]:
-    """Apply edits and deletions. Keys: products, variants, images, refused, freed, report."""
-    d = product_edit_decisions(requests, products, variants)
+    """Apply edits and deletions. Keys: products, variants, images, refused, freed, report.
+
+    The decisions and the newly numbered rows feed several outputs, so they
+    are checkpointed once instead of being recomputed for each.
+    """
+    ensure_work_dir(requests.sparkSession)
+    d = product_edit_decisions(requests, products, variants).checkpoint(eager=True)
     ok = d.where(F.col("reject_reason").isNull())
     updates = ok.where(F.col("kind") == "product_update")
     events = ok.select("product_id", "_key", "kind")
@@ -184,7 +190,7 @@ def apply_product_edits(
         F.when(retired, F.lit(False)).when(F.col("_lv").isNotNull(), F.col("_lv.is_active")).otherwise(F.col("is_active")).alias("is_active"),
     )
     inserted = listed.where(F.col("variant_id").isNull()).join(last_event, "product_id")
-    inserted = assign_ids(inserted, [F.col("_key"), F.col("pos")], max_id(variants), "id").select(
+    inserted = assign_ids(inserted, [F.col("_key"), F.col("pos")], max_id(variants), "id").checkpoint(eager=True).select(
         "id", "product_id", "v.color_id", "v.size_id", "v.price",
         F.when(F.col("_key") != F.col("_last_key"), F.lit(0)).otherwise(F.col("v.stock_quantity")).alias("stock_quantity"),
         F.when(F.col("_key") != F.col("_last_key"), F.lit(False)).otherwise(F.col("v.is_active")).alias("is_active"),
@@ -231,7 +237,7 @@ def apply_product_edits(
         "product_id", F.col("_z.u._key").alias("_key"), F.col("_z.base").alias("base"),
         F.posexplode(F.col("_z.u._new")).alias("pos", "e"),
     )
-    added = assign_ids(added, [F.col("_key"), F.col("pos")], max_id(images), "id").select(
+    added = assign_ids(added, [F.col("_key"), F.col("pos")], max_id(images), "id").checkpoint(eager=True).select(
         "id", "product_id", F.col("e.imageUrl").alias("image_url"), F.col("e.filePath").alias("file_path"),
         (F.col("base") + F.col("pos") + 1).cast("int").alias("display_order"),
     )

@@ -12,6 +12,7 @@ one folder; the result is one row per request with its outcome.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,42 +33,45 @@ def _outcomes(df: DataFrame, part: str, ok: str, reason: str) -> DataFrame:
     )
 
 
-def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Apply every request of the log; write all changed tables; report each request."""
-    t = ShopTables(spark, root)
-    out = out_dir or fresh_dir(spark, "replay")
-    reqs = t.requests
-    parts: list[DataFrame] = []
-
-    accounts.register_accounts(reqs, t.users).write.parquet(f"{out}/signups")
+def _accounts(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    accounts.register_accounts(t.requests, t.users).write.parquet(f"{out}/signups")
     signups = spark.read.parquet(f"{out}/signups")
     users = t.users.unionByName(accounts.admitted_users(signups, t.users))
-    users = accounts.apply_user_requests(reqs, users)
-    users.write.parquet(f"{out}/shop_users")
-    parts.append(_outcomes(signups, "accounts", "admitted", "reject_reason"))
+    accounts.apply_user_requests(t.requests, users).write.parquet(f"{out}/shop_users")
+    return _outcomes(signups, "accounts", "admitted", "reject_reason")
+
 
-    book, refused_addr = addresses.apply_address_requests(reqs, t.addresses)
-    new_addresses = addresses.address_table(book, reqs, t.addresses)
-    new_addresses.write.parquet(f"{out}/user_addresses")
-    parts.append(_outcomes(refused_addr.withColumn("_ok", F.lit(False)), "addresses", "_ok", "reject_reason"))
+def _addresses(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    book, refused = addresses.apply_address_requests(t.requests, t.addresses)
+    book.write.parquet(f"{out}/address_book")
+    book = spark.read.parquet(f"{out}/address_book")
+    addresses.address_table(book, t.requests, t.addresses).write.parquet(f"{out}/user_addresses")
+    refused.write.parquet(f"{out}/address_refused")
+    refused = spark.read.parquet(f"{out}/address_refused")
+    return _outcomes(refused.withColumn("_ok", F.lit(False)), "addresses", "_ok", "reject_reason")
 
-    new_cart, cart_outcomes = cart.apply_cart_requests(reqs, t.carts, t.variants)
+
+def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    """Carts, then checkout against the new carts, then commands over old and new orders."""
+    new_cart, cart_outcomes = cart.apply_cart_requests(t.requests, t.carts, t.variants)
     new_cart.write.parquet(f"{out}/carts_before_checkout")
     cart_outcomes.write.parquet(f"{out}/cart_outcomes")
     new_cart = spark.read.parquet(f"{out}/carts_before_checkout")
-    parts.append(_outcomes(spark.read.parquet(f"{out}/cart_outcomes"), "carts", "accepted", "reject_reason"))
+    parts = [_outcomes(spark.read.parquet(f"{out}/cart_outcomes"), "carts", "accepted", "reject_reason")]
 
     cart_table = new_cart.select(
         F.col("cart_id").alias("id"), "user_id", "product_variant_id", "quantity", "created_at"
     )
-    placed = checkout.place_orders(reqs, t.addresses, t.variants, t.products, t.lookups, cart_table, t.order_lines)
+    placed = checkout.place_orders(
+        t.requests, t.addresses, t.variants, t.products, t.lookups, cart_table, t.order_lines
+    )
     for name in ("receipts", "carts", "stock", "order_lines", "audit"):
         placed[name].write.parquet(f"{out}/checkout/{name}")
     placed = {name: spark.read.parquet(f"{out}/checkout/{name}") for name in placed}
     parts.append(_outcomes(placed["receipts"], "checkout", "accepted", "reject_reason"))
 
     all_lines = t.order_lines.unionByName(placed["order_lines"].select(*t.order_lines.columns))
-    lifecycle.command_outcomes(lifecycle.order_commands(reqs), all_lines).withColumn(
+    lifecycle.command_outcomes(lifecycle.order_commands(t.requests), all_lines).withColumn(
         "j", F.to_json("j")
     ).write.parquet(f"{out}/command_outcomes")
     outcomes = spark.read.parquet(f"{out}/command_outcomes").withColumn("j", F.from_json("j", BODY_SCHEMA))
@@ -76,40 +80,66 @@ def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = Non
     audit = lifecycle.command_audit_rows(outcomes, all_lines).drop("source_request_id").unionByName(placed["audit"])
     audit.write.parquet(f"{out}/order_log_appends")
     parts.append(
-        _outcomes(outcomes.withColumn("_ok", F.col("outcome") == "accepted").withColumn(
-            "_why", F.when(F.col("outcome") != "accepted", F.col("outcome"))
-        ), "orders", "_ok", "_why")
+        _outcomes(
+            outcomes.withColumn("_ok", F.col("outcome") == "accepted").withColumn(
+                "_why", F.when(F.col("outcome") != "accepted", F.col("outcome"))
+            ),
+            "orders", "_ok", "_why",
+        )
     )
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
-    tickets, refused_tickets = content.apply_ticket_requests(reqs, t.tickets)
-    tickets.write.parquet(f"{out}/support_tickets")
-    parts.append(_outcomes(refused_tickets.withColumn("_ok", F.lit(False)), "tickets", "_ok", "reject_reason"))
 
-    banners, refused_banners = content.apply_banner_requests(reqs)
+def _content(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    tickets, refused_tickets = content.apply_ticket_requests(t.requests, t.tickets)
+    tickets.write.parquet(f"{out}/support_tickets")
+    refused_tickets.write.parquet(f"{out}/ticket_refused")
+    banners, refused_banners = content.apply_banner_requests(t.requests)
     banners.write.parquet(f"{out}/banner")
-    parts.append(_outcomes(refused_banners.withColumn("_ok", F.lit(False)), "banners", "_ok", "reject_reason"))
+    refused_banners.write.parquet(f"{out}/banner_refused")
+    return _outcomes(
+        spark.read.parquet(f"{out}/ticket_refused").withColumn("_ok", F.lit(False)), "tickets", "_ok", "reject_reason"
+    ).unionByName(
+        _outcomes(
+            spark.read.parquet(f"{out}/banner_refused").withColumn("_ok", F.lit(False)), "banners", "_ok", "reject_reason"
+        )
+    )
 
-    feed = products.ingest_product_feed(reqs, t.products, t.variants, t.images)
+
+def _catalogue(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    feed = products.ingest_product_feed(t.requests, t.products, t.variants, t.images)
     for name in ("report", "products", "variants", "images"):
         feed[name].write.parquet(f"{out}/feed/{name}")
     feed = {name: spark.read.parquet(f"{out}/feed/{name}") for name in ("report", "products", "variants", "images")}
-    parts.append(_outcomes(feed["report"].withColumn("_ok", F.col("reject_reason").isNull()), "catalogue", "_ok", "reject_reason"))
-    edits = products.apply_product_edits(reqs, t.products, t.variants, t.images)
+    edits = products.apply_product_edits(t.requests, t.products, t.variants, t.images)
     for name in ("products", "variants", "images", "refused"):
         edits[name].write.parquet(f"{out}/edits/{name}")
     edits = {name: spark.read.parquet(f"{out}/edits/{name}") for name in ("products", "variants", "images", "refused")}
     edits["products"].unionByName(feed["products"]).write.parquet(f"{out}/products")
     edits["variants"].unionByName(feed["variants"]).write.parquet(f"{out}/product_variants")
     edits["images"].unionByName(feed["images"]).write.parquet(f"{out}/product_images")
-    parts.append(_outcomes(edits["refused"].withColumn("_ok", F.lit(False)), "catalogue", "_ok", "reject_reason"))
+    return _outcomes(
+        feed["report"].withColumn("_ok", F.col("reject_reason").isNull()), "catalogue", "_ok", "reject_reason"
+    ).unionByName(_outcomes(edits["refused"].withColumn("_ok", F.lit(False)), "catalogue", "_ok", "reject_reason"))
+
 
+def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """Apply every request of the log; write all changed tables; report each request.
+
+    The parts that share no table run as concurrent Spark jobs from driver
+    threads; the cart, checkout and order-command chain runs in order.
+    """
+    t = ShopTables(spark, root)
+    out = out_dir or fresh_dir(spark, "replay")
+    steps = [_orders, _accounts, _addresses, _content, _catalogue]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(lambda step: step(spark, t, out), steps))
     decided = reduce(lambda a, b: a.unionByName(b), parts)
     decided.write.parquet(f"{out}/decided")
     decided = spark.read.parquet(f"{out}/decided")
     # A request no part refused or reported was applied (or needed nothing).
-    log = validated_requests(dedupe_requests(reqs)).select("request_id", "ts", "kind", "reject_reason")
+    log = validated_requests(dedupe_requests(t.requests)).select("request_id", "ts", "kind", "reject_reason")
     per_request = decided.groupBy("request_id").agg(
-        F.max_by("part", "applied").alias("part"),
         F.min(F.col("applied").cast("int")).alias("_all_ok"),
         F.first("reason", ignorenulls=True).alias("reason"),
     )
