@@ -334,3 +334,79 @@ def test_product_edits_equal_serial_model(spark, data_root, folder):
     rows = {r["product_id"]: (r["is_active"], r["active_variants"], r["total_stock"], r["image_count"],
                               r["max_display_order"]) for r in got}
     assert rows == want
+
+
+# ---------------------------------------------------------------- user table
+
+
+def user_model(reqs, users):
+    u = {r.id: dict(name=r.name, surname=r.surname, tel=r.tel, birthday=r.birthday, gender=r.gender,
+                    is_active=r.is_active, is_verify=r.is_verify, token=r.verification_token,
+                    expires=r.verification_expires_at, last_login=r.last_login, deleted_at=r.deleted_at,
+                    updated_at=r.updated_at, username=r.username)
+         for r in users.sort_values("id").itertuples()}
+    extracted = {k: dict(v) for k, v in u.items()}
+    holder = {}
+    for k in sorted(extracted):
+        tok = extracted[k]["token"]
+        if isinstance(tok, str) and tok not in holder:
+            holder[tok] = k
+    by_name = {}
+    for k in sorted(extracted):
+        by_name.setdefault(extracted[k]["username"], k)
+    for r in reqs.itertuples():
+        b = _body(r.body)
+        if b is None:
+            continue
+        uid = None if pd.isna(r.user_id) else int(r.user_id)
+        if r.kind == "profile_update" and uid in u:
+            bd = b.get("birthday")
+            u[uid].update(name=_text(b.get("name")), surname=_text(b.get("surname")), tel=_text(b.get("tel")),
+                          gender=_text(b.get("gender")),
+                          birthday=pd.Timestamp(bd[:10]).date() if isinstance(bd, str) and len(bd) >= 10 else None,
+                          updated_at=r.ts)
+        elif r.kind == "user_status":
+            target = _int(b.get("userId"))
+            if target in u:
+                u[target].update(is_active=_bool(b.get("isActive")), updated_at=r.ts)
+        elif r.kind == "user_delete" and uid in u and pd.isna(u[uid]["deleted_at"]):
+            u[uid].update(deleted_at=r.ts, is_active=False, updated_at=r.ts)
+        elif r.kind == "verify_email":
+            target = holder.get(b.get("token"))
+            if target is not None and u[target]["token"] == b.get("token"):
+                exp = extracted[target]["expires"]
+                if not pd.isna(exp) and r.ts <= exp:
+                    u[target].update(is_verify=True, token=None, updated_at=r.ts)
+        elif r.kind == "login" and b.get("passwordOk") is True:
+            target = by_name.get(b.get("username"))
+            if target is not None:
+                e = extracted[target]
+                if e["is_verify"] and e["is_active"] and pd.isna(e["deleted_at"]):
+                    cur = u[target]["last_login"]
+                    u[target]["last_login"] = r.ts if pd.isna(cur) or r.ts > cur else cur
+    return u
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_user_updates_equal_serial_model(spark, data_root, folder):
+    from shopframe.operators import accounts
+
+    t = ShopTables(spark, f"{data_root}/{folder}")
+    got = accounts.apply_user_requests(t.requests, t.users).toPandas()
+    want = user_model(_requests(t, accounts.USER_KINDS), t.users.toPandas())
+
+    def same(a, b):
+        if (a is None or (not isinstance(a, str) and pd.isna(a))) and (b is None or (not isinstance(b, str) and pd.isna(b))):
+            return True
+        if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+            return pd.Timestamp(a) == pd.Timestamp(b)
+        return a == b
+
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        w = want[r.id]
+        for col, key in (("name", "name"), ("surname", "surname"), ("tel", "tel"), ("gender", "gender"),
+                         ("is_active", "is_active"), ("is_verify", "is_verify"), ("verification_token", "token"),
+                         ("last_login", "last_login"), ("deleted_at", "deleted_at"), ("updated_at", "updated_at"),
+                         ("birthday", "birthday")):
+            assert same(getattr(r, col), w[key]), (r.id, col, getattr(r, col), w[key])
