@@ -17,7 +17,7 @@ of it is the effect of one request:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.ranking import assign_ids, max_id
@@ -199,37 +199,43 @@ def apply_product_edits(
         deletions, ["image_id", "product_id"]
     ).groupBy("image_id", "product_id", "display_order", "file_path").agg(F.min("_key").alias("_del_key"))
     kept_images = images.join(first_deletion.select(F.col("image_id").alias("id")), "id", "left_anti")
-    # Per update: highest stored display_order still present after its deletions, and how many images it adds.
+    # Numbering of added images. Let M_i be the highest stored display_order
+    # left after update i's deletions (it only falls) and S_i the number of
+    # images added by earlier updates. Until the first update that adds,
+    # base_i = M_i; from then on the added images are always the highest, so
+    # base_i = M_first + S_i. Both come from ordered windows over a per-product
+    # timeline of deletions and updates, with no pairing of updates and images.
     upd = updates.select(
         "product_id", "_key",
         F.coalesce(F.size("j.newGallery"), F.lit(0)).alias("_adds"),
         F.col("j.newGallery").alias("_new"),
     )
-    stored = images.select("product_id", F.col("id").alias("image_id"), "display_order").join(
-        first_deletion.select("image_id", "_del_key"), "image_id", "left"
+    never_deleted = kept_images.groupBy("product_id").agg(F.max("display_order").alias("_kept_max"))
+    timeline = first_deletion.select(
+        "product_id", F.col("_del_key").alias("_key"), F.lit(0).alias("_type"),
+        F.col("display_order").alias("_order"), F.lit(0).alias("_adds"),
+    ).unionByName(
+        upd.select("product_id", "_key", F.lit(1).alias("_type"), F.lit(None).cast("int").alias("_order"), "_adds")
     )
-    per_update = upd.join(stored, "product_id", "left").groupBy("product_id", "_key", "_adds").agg(
-        F.max(F.when(F.col("_del_key").isNull() | (F.col("_del_key") > F.col("_key")), F.col("display_order"))).alias(
-            "_stored_max"
-        ),
-        F.first("_new").alias("_new"),
+    later = Window.partitionBy("product_id").orderBy("_key", "_type").rowsBetween(1, Window.unboundedFollowing)
+    earlier = Window.partitionBy("product_id").orderBy("_key", "_type").rowsBetween(Window.unboundedPreceding, -1)
+    steps = timeline.select(
+        "product_id", "_key", "_type", "_adds",
+        F.max("_order").over(later).alias("_deleted_later_max"),
+        F.coalesce(F.sum("_adds").over(earlier), F.lit(0)).alias("_added_before"),
+    ).where(F.col("_type") == 1).join(never_deleted, "product_id", "left").withColumn(
+        "_m", F.coalesce(F.greatest(F.col("_kept_max"), F.col("_deleted_later_max")), F.lit(0))
     )
-    per_product = per_update.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct("_key", "_stored_max", "_adds", "_new"))).alias("_ups")
-    )
-    init = F.struct(F.lit(None).cast("int").alias("added_max"), F.array().cast("array<int>").alias("bases"))
-
-    def step(acc, u):
-        base = F.greatest(F.coalesce(u["_stored_max"], F.lit(0)), F.coalesce(acc["added_max"], F.lit(0)))
-        added_max = F.when(u["_adds"] > 0, base + u["_adds"]).otherwise(acc["added_max"])
-        return F.struct(added_max.cast("int").alias("added_max"), F.array_append(acc["bases"], base.cast("int")).alias("bases"))
-
-    runs = per_product.select("product_id", "_ups", F.aggregate("_ups", init, step).alias("_run")).select(
-        "product_id", F.explode(F.arrays_zip(F.col("_ups").alias("u"), F.col("_run.bases").alias("base"))).alias("_z")
+    first_add = steps.where(F.col("_adds") > 0).groupBy("product_id").agg(F.min_by("_m", "_key").alias("_m_first"))
+    bases = steps.join(first_add, "product_id", "left").select(
+        "product_id", "_key",
+        F.when(F.col("_added_before") == 0, F.col("_m"))
+        .otherwise(F.col("_m_first") + F.col("_added_before"))
+        .cast("int")
+        .alias("base"),
     )
-    added = runs.select(
-        "product_id", F.col("_z.u._key").alias("_key"), F.col("_z.base").alias("base"),
-        F.posexplode(F.col("_z.u._new")).alias("pos", "e"),
+    added = upd.join(bases, ["product_id", "_key"]).select(
+        "product_id", "_key", "base", F.posexplode(F.col("_new")).alias("pos", "e")
     )
     added = assign_ids(added, [F.col("_key"), F.col("pos")], max_id(images), "id").select(
         "id", "product_id", F.col("e.imageUrl").alias("image_url"), F.col("e.filePath").alias("file_path"),
