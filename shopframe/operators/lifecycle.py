@@ -16,7 +16,7 @@ with very many commands across tasks instead of folding it in one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import total, ts_lit
@@ -246,31 +246,39 @@ def command_side_records(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     admin_problems = rec(
         acc.where(F.col("kind") == "admin_cancel"), "problem", problem_text=F.col("j.reason"), attachments=empty_att
     )
-    # Slips removed by a reject: every slip of that order created before the reject.
-    rejects = acc.where(F.col("kind") == "reject").select(
-        "order_id", F.struct("ts", "request_id").alias("_rk")
-    )
+    # A slip is removed by the first accepted reject of its order that comes
+    # after it (stored slips precede every request). One ordered window over
+    # the order's slips and rejects finds it, without pairing the two.
+    rejects = acc.where(F.col("kind") == "reject").select("order_id", F.struct("ts", "request_id").alias("_key"))
     old_slips = records.where(F.col("kind") == "slip").withColumn("source_request_id", F.lit(None).cast("long")).withColumn(
         "_key", F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("long").alias("request_id"))
     )
     new_slips = slips.withColumn("_key", F.struct(F.col("_ts").alias("ts"), F.col("source_request_id").alias("request_id"))).drop("_ts")
     all_slips = old_slips.unionByName(new_slips)
-    # A slip is removed when a reject of its order comes after it (old slips precede every request).
-    removed_by = all_slips.join(rejects, "order_id").where(
-        F.col("_key.ts").isNull() | (F.col("_rk") > F.col("_key"))
-    ).select("order_id", "kind", "id", "source_request_id").distinct()
-    kept_slips = all_slips.alias("s").join(
-        removed_by.alias("r"),
-        (F.col("s.order_id") == F.col("r.order_id"))
-        & F.col("s.id").eqNullSafe(F.col("r.id"))
-        & F.col("s.source_request_id").eqNullSafe(F.col("r.source_request_id")),
-        "left_anti",
-    ).drop("_key")
+    kept_slips = _not_followed_by(all_slips, rejects)
     others = records.where(F.col("kind") != "slip").withColumn("source_request_id", F.lit(None).cast("long"))
     appended = rejections.unionByName(parcels).unionByName(problems).unionByName(admin_problems).drop("_ts")
     return others.unionByName(kept_slips).unionByName(appended)
 
 
+def _next_reject(slips: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Slips with ``_by``: the key of the first reject of their order after them (null if none)."""
+    timeline = slips.withColumn("_t", F.lit(0)).unionByName(
+        rejects.withColumn("_t", F.lit(1)), allowMissingColumns=True
+    )
+    after = Window.partitionBy("order_id").orderBy(F.col("_key").asc_nulls_first(), "_t").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    return timeline.withColumn("_by", F.min(F.when(F.col("_t") == 1, F.col("_key"))).over(after)).where(
+        F.col("_t") == 0
+    ).drop("_t")
+
+
+def _not_followed_by(slips: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Slips that no later reject of their order removes."""
+    return _next_reject(slips, rejects).where(F.col("_by").isNull()).drop("_by", "_key")
+
+
 def freed_slip_paths(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     """File paths of slips removed by accepted rejects, with the freeing request."""
     acc = outcomes.where(F.col("outcome") == "accepted")
@@ -283,12 +291,12 @@ def freed_slip_paths(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     paid = acc.where(F.col("kind") == "pay").select(
         "order_id", F.col("j.imageObj.filePath").alias("file_path"), F.col("ts").alias("_ts"), F.col("request_id").alias("_rid")
     )
-    slips = old.unionByName(paid).where(F.col("file_path").isNotNull())
-    j = slips.join(rejects, "order_id").where(
-        F.col("_ts").isNull() | (F.col("_rk") > F.struct(F.col("_ts").alias("ts"), F.col("_rid").alias("request_id")))
+    slips = old.unionByName(paid).where(F.col("file_path").isNotNull()).select(
+        "order_id", "file_path", F.struct(F.col("_ts").alias("ts"), F.col("_rid").alias("request_id")).alias("_key")
     )
-    # The first reject after a slip removes it.
-    return j.groupBy("file_path").agg(F.min("_rk").alias("_first")).select(
+    removed = _next_reject(slips, rejects.select("order_id", F.col("_rk").alias("_key"))).where(F.col("_by").isNotNull())
+    # The first reject after a slip removes it; a path freed twice keeps its earliest freeing.
+    return removed.groupBy("file_path").agg(F.min("_by").alias("_first")).select(
         "file_path", F.lit("slip").alias("source"), F.col("_first.ts").alias("ts"), F.col("_first.request_id").alias("request_id")
     )
 

@@ -249,18 +249,14 @@ def apply_product_edits(
         "_key", F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("long").alias("request_id"))
     ).withColumn("request_id", F.lit(None).cast("long"))
     chain = history.unionByName(covers)
-    ordered = chain.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("_key", "request_id", "_new_path"))).alias("_c"))
-    pairs = ordered.select(
-        "product_id",
-        F.explode(
-            F.arrays_zip(F.slice("_c", 1, F.greatest(F.size("_c") - 1, F.lit(0))).alias("old"), F.slice("_c", 2, F.size("_c")).alias("new"))
-        ).alias("_z"),
-    ).where(F.col("_z.new").isNotNull())
-    freed_covers = pairs.where(
-        F.col("_z.old._new_path").isNotNull() & ~F.col("_z.old._new_path").eqNullSafe(F.col("_z.new._new_path"))
+    # Each update's cover against the cover before it (stored, or the previous update's).
+    prev = Window.partitionBy("product_id").orderBy(F.col("_key").asc_nulls_first())
+    cover_steps = chain.withColumn("_old_path", F.lag("_new_path").over(prev)).where(F.col("request_id").isNotNull())
+    freed_covers = cover_steps.where(
+        F.col("_old_path").isNotNull() & ~F.col("_old_path").eqNullSafe(F.col("_new_path"))
     ).select(
-        F.col("_z.old._new_path").alias("file_path"), F.lit("cover").alias("source"),
-        F.col("_z.new._key.ts").alias("ts"), F.col("_z.new.request_id").alias("request_id"),
+        F.col("_old_path").alias("file_path"), F.lit("cover").alias("source"),
+        F.col("_key.ts").alias("ts"), F.col("request_id"),
     )
     freed_gallery = first_deletion.where(F.col("file_path").isNotNull()).select(
         "file_path", F.lit("gallery").alias("source"), F.col("_del_key.ts").alias("ts"),
