@@ -224,3 +224,23 @@ LEFT JOIN gallery ON gallery.product_id = p.id
 LEFT JOIN variants ON variants.product_id = p.id
 WHERE p.is_active
 """
+
+PRODUCT_EDIT_VIEW_SQL = """
+WITH lk AS (SELECT * FROM catalog_lookups),
+gallery AS (
+  SELECT product_id,
+         list({'id': id, 'image_url': image_url, 'file_path': file_path, 'display_order': display_order}
+              ORDER BY display_order, id) AS gallery
+  FROM product_images GROUP BY product_id),
+variants AS (
+  SELECT v.product_id,
+         list({'id': v.id, 'color_id': v.color_id, 'size_id': v.size_id, 'color': c.name, 'size': s.name,
+               'price': v.price, 'stock_quantity': v.stock_quantity, 'is_active': v.is_active} ORDER BY v.id) AS variants
+  FROM product_variants v
+  LEFT JOIN lk c ON c.kind = 'color' AND c.id = v.color_id
+  LEFT JOIN lk s ON s.kind = 'size' AND s.id = v.size_id
+  GROUP BY v.product_id)
+SELECT p.id, p.product_name, p.description, p.image_url, p.file_path, p.category_id, p.gender_id, p.is_active,
+       gallery.gallery, variants.variants
+FROM products p LEFT JOIN gallery ON gallery.product_id = p.id LEFT JOIN variants ON variants.product_id = p.id
+"""

@@ -58,3 +58,18 @@ def expire_unpaid_orders(
     problems.write.parquet(f"{out}/problem_appends")
     audit.write.parquet(f"{out}/order_log_appends")
     return spark.read.parquet(f"{out}/expired").select("order_id", "user_id", "ordered_at")
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+
+# Orders whose last status is PENDING and whose ordered_at is more than 24 hours before the sweep time.
+EXPIRE_UNPAID_ORDERS_SQL = """
+WITH st AS (
+  SELECT order_id,
+         max(CASE status WHEN 'PENDING' THEN 1 WHEN 'INSPECTING' THEN 2 WHEN 'PACKING' THEN 3
+             WHEN 'SHIPPING' THEN 4 WHEN 'COMPLETE' THEN 5 WHEN 'CANCEL' THEN 6 ELSE 0 END) AS r,
+         arg_min({'u': user_id, 't': ordered_at}, id) AS h
+  FROM order_lines GROUP BY order_id)
+SELECT order_id, h.u AS user_id, h.t AS ordered_at FROM st
+WHERE r = 1 AND h.t < TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 24 HOUR
+"""

@@ -69,3 +69,14 @@ def stream_mail_window_counts(spark: SparkSession, root: str, out_dir: str | Non
     out = out_dir or fresh_dir(spark, "mail_windows")
     notifications.run_mail_window_counts(spark, table_path(root, "api_requests"), f"{out}/sink", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/sink")
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+
+# Notifications the audit-log stream produces once it has read the whole table.
+ADMIN_NOTIFICATIONS_SQL = """
+SELECT DISTINCT id AS log_id, order_id,
+       CASE action_type WHEN 'ORDER_CREATED' THEN 'NEW_ORDER' ELSE 'NEW_SLIP' END AS event,
+       'New Order #' || CAST(order_id AS VARCHAR) || '.' AS message, created_at
+FROM order_logs WHERE action_type IN ('ORDER_CREATED', 'ORDER_PAID')
+"""
