@@ -365,11 +365,14 @@ def order_detail(
         "order_id",
         F.struct(F.col("shipping_carrier").alias("carrier"), F.col("parcel_number").alias("parcel_number")).alias("_parcel"),
     )
+    # Flat columns here; the struct is built after the left join, where its
+    # fields are nullable like the struct itself.
     problem = order_problem(records).select(
         "order_id",
-        F.struct(
-            F.col("problem_text").alias("text"), F.col("created_at").alias("created_at"), F.col("attachments").alias("attachments")
-        ).alias("_problem"),
+        F.col("problem_text").alias("_p_text"),
+        F.col("created_at").alias("_p_created"),
+        F.col("attachments").alias("_p_attachments"),
+        F.lit(True).alias("_has_problem"),
     )
     canceller = cancelled_by(logs, actions=("ORDER_CANCEL",)).select("order_id", F.col("actor").alias("_cby"))
     doc = base.join(rej, "order_id", "left").join(parcel, "order_id", "left").join(problem, "order_id", "left").join(
@@ -390,7 +393,14 @@ def order_detail(
         "items",
         F.when(status == "PENDING", F.col("_rej")).alias("rejection_reason"),
         F.when(status.isin("SHIPPING", "COMPLETE", "CANCEL"), F.col("_parcel")).alias("parcel"),
-        F.when(status == "CANCEL", F.col("_problem")).alias("problem"),
+        F.when(
+            (status == "CANCEL") & F.col("_has_problem"),
+            F.struct(
+                F.col("_p_text").alias("text"),
+                F.col("_p_created").alias("created_at"),
+                F.col("_p_attachments").alias("attachments"),
+            ),
+        ).alias("problem"),
         F.when(status == "CANCEL", F.col("_cby")).alias("cancelled_by"),
     )
 

@@ -327,3 +327,47 @@ SELECT rank, order_id, status, last_ordered_at AS ordered_at, receiver_name, net
        coalesce(items, []) AS items
 FROM r WHERE rank <= 10
 """
+
+ORDER_DETAIL_SQL = f"""
+WITH cl AS ({CLEAN_LINES_SQL}),
+live AS (
+  SELECT cl.*, p.image_url AS live_image, p.description AS live_description
+  FROM cl LEFT JOIN product_variants v ON v.id = cl.product_variants_id LEFT JOIN products p ON p.id = v.product_id),
+o AS (
+  SELECT order_id,
+         arg_min({{'status': status, 'ordered_at': ordered_at, 'payment_method': payment_method,
+                  'shipping_method': shipping_method, 'shipping_cost': shipping_cost,
+                  'name': receiver_name, 'phone': receiver_phone, 'address': address}}, id) AS h,
+         CAST(sum(coalesce(net_total, 0)) AS DECIMAL(18,2)) AS items_total,
+         count(*) AS item_count,
+         list({{'name': product_name_snapshot, 'quantity': quantity, 'price': price_snapshot, 'line_total': net_total,
+               'image': live_image, 'description': live_description}} ORDER BY id) AS items
+  FROM live GROUP BY order_id),
+rej AS (
+  SELECT order_id, arg_max({{'r': reason}}, (created_at, id)).r AS reason
+  FROM order_records WHERE kind = 'rejection' GROUP BY order_id),
+par AS (
+  SELECT order_id, arg_max({{'carrier': shipping_carrier, 'parcel_number': parcel_number}}, (created_at, id)) AS parcel
+  FROM order_records WHERE kind = 'parcel' GROUP BY order_id),
+prob AS (
+  SELECT order_id, arg_min({{'t': problem_text, 'c': created_at, 'a': attachments}}, id) AS f
+  FROM order_records WHERE kind = 'problem' GROUP BY order_id),
+canc AS (
+  SELECT order_id, arg_max(actor_name, (created_at, id)) AS actor_name
+  FROM (SELECT DISTINCT * FROM order_logs WHERE action_type = 'ORDER_CANCEL') GROUP BY order_id)
+SELECT o.order_id, o.h.status AS status, o.h.ordered_at AS ordered_at, o.h.payment_method AS payment_method,
+       o.h.shipping_method AS shipping_method, o.h.shipping_cost AS shipping_cost, o.items_total,
+       CAST(o.items_total + o.h.shipping_cost AS DECIMAL(18,2)) AS grand_total, o.item_count,
+       {{'name': o.h.name, 'phone': o.h.phone, 'address': o.h.address}} AS receiver, o.items,
+       CASE WHEN o.h.status = 'PENDING' THEN rej.reason END AS rejection_reason,
+       CASE WHEN o.h.status IN ('SHIPPING', 'COMPLETE', 'CANCEL') THEN par.parcel END AS parcel,
+       CASE WHEN o.h.status = 'CANCEL' AND prob.f IS NOT NULL THEN
+         {{'text': prob.f.t, 'created_at': prob.f.c,
+          'attachments': list_transform(list_sort(coalesce(prob.f.a, [])),
+            lambda a: {{'file_url': a.file_url, 'file_path': a.file_path, 'media_type': a.media_type}})}} END AS problem,
+       CASE WHEN o.h.status = 'CANCEL' AND canc.actor_name IS NOT NULL THEN
+         CASE WHEN contains(upper(canc.actor_name), 'ADMIN') THEN 'ADMIN'
+              WHEN contains(upper(canc.actor_name), 'SYSTEM') THEN 'SYSTEM' ELSE 'USER' END END AS cancelled_by
+FROM o LEFT JOIN rej USING (order_id) LEFT JOIN par USING (order_id) LEFT JOIN prob USING (order_id)
+LEFT JOIN canc USING (order_id)
+"""

@@ -23,6 +23,7 @@ FLAT = [
     ("order_history", plan.ORDER_HISTORY_SQL),
     ("payment_review_queue", plan.PAYMENT_REVIEW_QUEUE_SQL),
     ("search_orders", plan.SEARCH_ORDERS_SQL),
+    ("order_detail", plan.ORDER_DETAIL_SQL),
 ]
 
 
