@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import ceil_div, matches_any
@@ -134,8 +134,10 @@ def throttle_mail_requests(requests: DataFrame, window_seconds: int = 60, max_pe
     """Rank each client's mail requests within epoch-aligned windows; flag those past ``max``."""
     mail = requests.where(F.col("kind").isin(MAIL_KINDS)).dropDuplicates(["request_id"])
     mail = with_window_start(mail, "ts", window_seconds)
-    w = Window.partitionBy("client_key", "window_start").orderBy("ts", "request_id")
-    ranked = mail.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Ranked by a keyed scan on (client, window): a client bursting inside
+    # one window is still numbered by several tasks.
+    mail = mail.withColumn("_group", F.struct("client_key", "window_start"))
+    ranked = keyed_position(mail, "_group", ["ts", "request_id"], "rank")
     return ranked.select(
         "request_id", "client_key", "window_start", "rank", (F.col("rank") > max_per_window).alias("throttled")
     )
