@@ -103,31 +103,29 @@ def _cut(batch: pa.RecordBatch, added: tuple[str, ...]) -> pa.RecordBatch:
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """doc_id, first and last (exclusive) word of runs whose every window starts in an earlier document."""
-    texts = docs.select("doc_id", "text").where("text is not null")
+    # The same filtered columns as in drop_repeated_passages, so that Spark shuffles the texts once.
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
     ensure_work_dir(docs.sparkSession)
     stretches = texts.mapInArrow(
         lambda batches: (out for b in batches for out in _stretches(b, window, anchor)),
         "anchor long, content long, doc_id long, first int, n int",
     )
-    contents = stretches.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest"))
     shared = (
-        contents.groupBy("anchor")
-        .agg(F.count("*").alias("contents"), F.min("holder").alias("lowest"), F.max("latest").alias("highest"))
-        .where("lowest < highest")
+        stretches.groupBy("anchor")
+        .agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("doc_id", "content")))
+        .where("min_doc_id < max_doc_id")
+        .select("anchor", (F.col("min_content") < F.col("max_content")).alias("several"))
     )
-    # A stretch holds more than its first copy only if its anchor is shared.
+    seeds = stretches.join(shared, "anchor").checkpoint()
+    holders = seeds.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
     seeds = (
-        stretches.join(shared.select("anchor", "contents"), "anchor")
-        .join(contents.select("anchor", "content", "holder"), ["anchor", "content"])
-        .where("holder < doc_id or contents > 1")
+        seeds.join(holders, ["anchor", "content"])
+        .where("holder < doc_id or several")
         .select("doc_id", "first", "n", (F.col("holder") < F.col("doc_id")).alias("settled"))
-        .checkpoint()
     )
     opened = seeds.where("not settled").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("open"))
-    windows = (
-        texts.join(opened, "doc_id")
-        .mapInArrow(lambda batches: (out for b in batches for out in _windows(b, window)), "code long, check long, doc_id long, first int")
-        .checkpoint()
+    windows = texts.join(opened, "doc_id").mapInArrow(
+        lambda batches: (out for b in batches for out in _windows(b, window)), "code long, check long, doc_id long, first int"
     )
     holders = windows.groupBy("code", "check").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder < latest")
     single = windows.join(holders, ["code", "check"]).where("holder < doc_id")
@@ -147,7 +145,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int =
     """
     added = ("n_words", "n_removed")
     repeats = repeated_passages(docs, window, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
-    rows = docs.drop(*added, "repeats").join(repeats, "doc_id", "left")
+    rows = docs.drop(*added, "repeats").where("doc_id is not null").join(repeats, "doc_id", "left")
     return rows.mapInArrow(
         lambda batches: (_cut(b, added) for b in batches), schema_with(rows.drop("repeats"), n_words="long", n_removed="long")
     )
