@@ -167,14 +167,11 @@ def fit_rules(x: np.ndarray, y: np.ndarray, penalty: float = 2e-3, steps: int =
 def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> RuleModel:
     """Fit a model on ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``.
 
-    At most ``fit_rows`` labelled documents are used, those with the lowest hashes of
-    doc_id. Without labels, or with one class only, every text gets the same score.
+    About ``fit_rows`` labelled documents are used at most, chosen by a hash of doc_id. Without labels, or with one class only, every text gets the same score.
     """
-    chosen = (
-        labels.where("doc_id is not null and quality in (0, 1)")
-        .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    )
+    usable = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    share = min(1.0, fit_rows / max(usable.count(), 1))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = with_statistics(texts).select("doc_id", "quality", *STATISTICS).toPandas().sort_values("doc_id")
     return fit_rules(rows[list(STATISTICS)].to_numpy(), rows["quality"].to_numpy(np.float64))
