@@ -5,26 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.session import ensure_work_dir
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position over a total order of the whole frame.
 
     ``order`` must be a total order (end it with a unique key). Rows are
     range-partitioned and sorted by it; each partition numbers its rows and
-    adds the row count of all earlier partitions. Only the per-partition
-    counts (one row per partition) are broadcast, so the work stays
-    distributed however large the frame is.
+    adds the row count of all earlier partitions. Range bounds are drawn from a
+    sample, so the numbered slices are written once: counts and rows then speak
+    of the same slices, and whatever is derived from the result sees the same
+    positions. Only the counts (one row per partition) are broadcast.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _positions(df, order, name).withColumn(name, F.col(name).cast("int"))
+
+
+def _positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    ensure_work_dir(df.sparkSession)
     tagged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn(
             "_local",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33),
         )
+        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +40,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
     return (
         tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_pid", "_local", "_offset")
     )
 
@@ -58,10 +65,10 @@ def assign_ids(df: DataFrame, order: list[Column], base: Column | int, name: str
     """Give rows new unique ids ``base + position`` in a total order.
 
     ``base`` is the current maximum id (a literal or a one-row scalar column
-    expression); positions come from :func:`global_rank`, so numbering stays
-    distributed.
+    expression); the numbering is distributed and written once, so that all tables
+    derived from the result agree on the ids.
     """
-    ranked = global_rank(df, order, "_pos")
+    ranked = _positions(df, order, "_pos")
     base_col = F.lit(base) if isinstance(base, int) else base
     return ranked.withColumn(name, (base_col + F.col("_pos")).cast("long")).drop("_pos")
 

@@ -51,7 +51,7 @@ def _earlier(column: str) -> Column:
     return F.coalesce(F.col(column) < F.col("_key"), F.lit(False))
 
 
-def register_accounts(requests: DataFrame, users: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def register_accounts(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Decide every sign-up: request_id, username, email, admitted, reject_reason."""
     spark = requests.sparkSession
     ensure_work_dir(spark)
@@ -72,11 +72,11 @@ def register_accounts(requests: DataFrame, users: DataFrame, max_rounds: int = 1
         )
         .checkpoint(eager=True)
     )
-    rounds = 0
-    while state.where(F.col("state") == UNDECIDED).limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"sign-up admission did not settle within {max_rounds} rounds")
+    before = None
+    while undecided := state.where(F.col("state") == UNDECIDED).count():
+        if undecided == before:
+            raise RuntimeError(f"{undecided} sign-ups cannot be decided")
+        before = undecided
         u_adm = _first_key(state, "username", [ADMITTED], "_u_adm")
         u_any = _first_key(state, "username", [ADMITTED, UNDECIDED], "_u_any")
         e_adm = _first_key(state, "email", [ADMITTED], "_e_adm")
@@ -180,6 +180,7 @@ def apply_user_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
 
     return u.select(
         F.col("uid").alias("id"),
+        *("username", "email", "created_at", "verification_expires_at", "reset_password_token", "reset_password_expires_at"),
         prof("name").alias("name"),
         prof("surname").alias("surname"),
         prof("tel").alias("tel"),

@@ -30,12 +30,10 @@ def _keys(df: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
 
 def lookup(lookups: DataFrame, kind: str, prefix: str) -> DataFrame:
     """Rows of one lookup kind as ``{prefix}_id``, ``{prefix}`` (name) and ``{prefix}_code``."""
-    return F.broadcast(
-        lookups.where(F.col("kind") == kind).select(
-            F.col("id").alias(f"{prefix}_id"),
-            F.col("name").alias(prefix),
-            F.col("hex_code").alias(f"{prefix}_code"),
-        )
+    return lookups.where(F.col("kind") == kind).select(
+        F.col("id").alias(f"{prefix}_id"),
+        F.col("name").alias(prefix),
+        F.col("hex_code").alias(f"{prefix}_code"),
     )
 
 

@@ -22,7 +22,6 @@ they are settled in one ordered pass over just those lines.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from shopframe.functions.columns import total
 from shopframe.functions.ranking import assign_ids, max_id
 from shopframe.functions.scan import keyed_running_sum
 from shopframe.session import ensure_work_dir
-from shopframe.sources.requests import accepted, to_decimal, to_int, to_long
+from shopframe.sources.requests import accepted, to_decimal, to_long, to_quantity
 
 UNDECIDED, ACCEPTED, REFUSED = "U", "A", "R"
 
@@ -56,7 +55,7 @@ def checkout_lines(reqs: DataFrame, variants: DataFrame, products: DataFrame) ->
     raw = reqs.select("request_id", "ts", F.posexplode("items").alias("pos", "item")).select(
         "request_id", "ts", "pos",
         to_long(F.col("item.variantId")).alias("variant_id"),
-        to_int(F.col("item.quantity")).alias("qty"),
+        to_quantity(F.col("item.quantity")).alias("qty"),
     )
     lines = raw.groupBy("request_id", "ts", "variant_id").agg(
         F.min("pos").alias("first_pos"), F.sum("qty").cast("long").alias("qty")
@@ -72,43 +71,15 @@ def _first_blocking(status: Column) -> Column:
     return F.min(F.when(status != "PASS", F.struct(F.col("first_pos"), status.alias("status"))))
 
 
-def _finish_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide the remaining open requests one by one (a bounded set).
-
-    ``lo`` already holds what earlier accepted requests took; ``extra``
-    adds what the open requests accepted here take, in order.
-    """
-    extra: dict = {}
-    out = []
-    pdf = pdf.sort_values(["ts", "request_id", "first_pos"])
-    for rid, lines in pdf.groupby(["ts", "request_id"], sort=False):
-        reason = None
-        for ln in lines.itertuples():
-            if pd.isna(ln.stock):
-                reason = "variant_not_found"
-                break
-            if ln.lo + extra.get(ln.variant_id, 0) + ln.qty > ln.stock:
-                reason = "out_of_stock"
-                break
-        if reason is None:
-            for ln in lines.itertuples():
-                extra[ln.variant_id] = extra.get(ln.variant_id, 0) + ln.qty
-        out.append((rid[1], ACCEPTED if reason is None else REFUSED, reason))
-    return pd.DataFrame(out, columns=["request_id", "_new", "_why"])
-
-
 def admit_checkouts(
     reqs: DataFrame,
     lines: DataFrame,
     addresses: DataFrame,
-    max_rounds: int = 10_000,
-    finish_limit: int = 50_000,
 ) -> DataFrame:
     """Decide every checkout: request_id, ts, accepted, reject_reason, rounds.
 
-    Rounds run until the open requests' lines number at most
-    ``finish_limit``; those are then settled by one ordered pass over that
-    bounded set, which gives the same answer as further rounds.
+    Rounds run until no request is open. The earliest open request settles in
+    each of them, so a round that settles none means unusable input.
     """
     spark = reqs.sparkSession
     ensure_work_dir(spark)
@@ -128,14 +99,15 @@ def admit_checkouts(
         .checkpoint(eager=True)
     )
     line_cols = lines.select("request_id", "variant_id", "first_pos", "qty", "stock", "known").checkpoint(eager=True)
-    rounds = 0
+    rounds, before = 0, None
     while True:
         undecided = state.where(F.col("state") == UNDECIDED).count()
         if undecided == 0:
             break
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"checkout admission did not settle within {max_rounds} rounds")
+        if undecided == before:
+            raise RuntimeError(f"{undecided} checkouts cannot be decided")
+        before = undecided
         live = line_cols.join(state.where(F.col("state") != REFUSED), "request_id")
         # Only variants with an open request can change any decision this round.
         open_variants = live.where((F.col("state") == UNDECIDED) & F.col("known")).select("variant_id").distinct()
@@ -155,30 +127,24 @@ def admit_checkouts(
             )
         )
         open_lines = scored.where(F.col("state") == UNDECIDED)
-        if rounds > 1 and line_cols.join(state.where(F.col("state") == UNDECIDED), "request_id", "left_semi").count() <= finish_limit:
-            decided = open_lines.groupBy(F.lit(0).alias("_all")).applyInPandas(
-                lambda pdf: _finish_in_order(pdf.drop(columns=["_all"], errors="ignore")),
-                "request_id long, _new string, _why string",
-            )
-        else:
-            status = (
-                F.when(F.col("stock").isNull(), F.lit("variant_not_found"))
-                .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
-                .when(F.col("lo") + F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
-                .otherwise(F.lit("WAIT"))
-            )
-            decided = (
-                open_lines.groupBy("request_id")
-                .agg(_first_blocking(status).alias("_b"))
-                .select(
-                    "request_id",
-                    F.when(F.col("_b").isNull(), F.lit(ACCEPTED))
-                    .when(F.col("_b.status") == "WAIT", F.lit(UNDECIDED))
-                    .otherwise(F.lit(REFUSED))
-                    .alias("_new"),
-                    F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
-                )
+        status = (
+            F.when(F.col("stock").isNull(), F.lit("variant_not_found"))
+            .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
+            .when(F.col("lo") + F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
+            .otherwise(F.lit("WAIT"))
+        )
+        decided = (
+            open_lines.groupBy("request_id")
+            .agg(_first_blocking(status).alias("_b"))
+            .select(
+                "request_id",
+                F.when(F.col("_b").isNull(), F.lit(ACCEPTED))
+                .when(F.col("_b.status") == "WAIT", F.lit(UNDECIDED))
+                .otherwise(F.lit(REFUSED))
+                .alias("_new"),
+                F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
             )
+        )
         state = (
             state.join(decided, "request_id", "left")
             .select(
@@ -242,8 +208,8 @@ def place_orders(
         F.coalesce(F.col("items_total"), F.lit(0).cast("decimal(18,2)")).alias("items_total"),
         F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
     )
-    sizes = F.broadcast(lookups.where(F.col("kind") == "size").select(F.col("id").alias("size_id"), F.col("name").alias("size")))
-    colors = F.broadcast(lookups.where(F.col("kind") == "color").select(F.col("id").alias("color_id"), F.col("name").alias("color")))
+    sizes = lookups.where(F.col("kind") == "size").select(F.col("id").alias("size_id"), F.col("name").alias("size"))
+    colors = lookups.where(F.col("kind") == "color").select(F.col("id").alias("color_id"), F.col("name").alias("color"))
     header = reqs.join(numbered.select("request_id", "order_id"), "request_id").join(
         addresses.select(F.col("id").alias("address_id"), "user_id", F.struct(*addresses.columns).alias("a")),
         ["address_id", "user_id"],
@@ -259,7 +225,7 @@ def place_orders(
         "id", "order_id", "user_id",
         F.col("variant_id").alias("product_variants_id"),
         price.alias("price_snapshot"),
-        F.col("qty").cast("int").alias("quantity"),
+        F.col("qty").try_cast("int").alias("quantity"),
         address_snapshot().alias("address"),
         F.col("a.recipient_name").alias("receiver_name"),
         F.col("a.phone_number").alias("receiver_phone"),

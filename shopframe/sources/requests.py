@@ -110,6 +110,11 @@ TEXTS: dict[str, list[str]] = {
 }
 
 
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+# Far above any stock, and small enough that sums of quantities stay exact.
+MOST_UNITS = 10**10
+
+
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (rows repeating a request_id are retries)."""
     return requests.dropDuplicates(["request_id"])
@@ -129,15 +134,23 @@ def has(field: str) -> Column:
 
 
 def to_long(c: Column) -> Column:
-    return F.when(c.rlike(r"^-?[0-9]+$"), c).cast("long")
+    """A whole number, null when unreadable or beyond 64 bits."""
+    return F.when(c.rlike(r"^-?[0-9]+$"), c).try_cast("long")
 
 
 def to_int(c: Column) -> Column:
-    return F.when(c.rlike(r"^-?[0-9]+$") & (F.length(c) <= 10), c).cast("long").cast("int")
+    """A whole number, null when unreadable or beyond 32 bits."""
+    return to_long(c).try_cast("int")
+
+
+def to_quantity(c: Column) -> Column:
+    """Units asked for, part units rounded up; more than ``MOST_UNITS`` reads as that many."""
+    units = F.when(c.rlike(NUMBER), c).try_cast("double")
+    return F.when(units > MOST_UNITS, MOST_UNITS).otherwise(F.ceil(units)).cast("long")
 
 
 def to_decimal(c: Column, precision: int = 12, scale: int = 2) -> Column:
-    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), c.cast("double")).cast(
+    return F.when(c.rlike(NUMBER), c).try_cast("double").try_cast(
         f"decimal({precision},{scale})"
     )
 
@@ -158,7 +171,7 @@ def _missing(field: str) -> Column:
 
 
 def _blank(field: str) -> Column:
-    return F.trim(F.col(f"j.{field}")) == ""
+    return ~F.col(f"j.{field}").rlike(r"\S")
 
 
 def _not_positive(field: str) -> Column:
