@@ -49,7 +49,15 @@ class WordEncoder:
         self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.letters = byte_letters()
         self.longest = max(len(t.removesuffix(self.suffix)) for t in self.ids)
+        self.letter_table = {b: c for b, c in enumerate(self.letters) if chr(b) != c}
+        #: The merge that makes a token: rank and parts.
+        self.made: dict[str, tuple[int, str, str]] = {}
+        for (a, b), rank in self.ranks.items():
+            self.made.setdefault(a + b, (rank, a, b))
+        self.whole: dict[str, bool] = {}
+        self.edges: tuple[dict, dict] = {}, {}
         self.keeps: dict[tuple[str, str], bool] = {}
+        self.codes: dict[str, tuple[bytes, bytes, int]] = {}
         self.known: dict[str, tuple[bytes, bytes, int]] = {}
 
     def merged(self, symbols: list[str]) -> list[str]:
@@ -65,22 +73,46 @@ class WordEncoder:
         body = token.removesuffix(self.suffix) if len(token) > len(self.suffix) else token
         return [*body[:-1], body[-1] + token[len(body) :]]
 
+    def edge(self, token: str, side: int) -> list[tuple[str, int]]:
+        """Tokens at the first (0) or last (1) place while ``token`` forms, with the rank that ends each."""
+        if (found := self.edges[side].get(token)) is None:
+            found, part = [(token, 1 << 60)], token
+            while part in self.made:
+                rank, *parts = self.made[part]
+                part = parts[side]
+                found.append((part, rank))
+            self.edges[side][token] = found
+        return found
+
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether two tokens side by side (or one, if ``left`` is empty) are their own encoding."""
-        if (known := self.keeps.get((left, right))) is None:
-            if len(self.keeps) > 4 * REMEMBERED:
-                self.keeps.clear()
-            tokens = [left, right] if left else [right]
-            known = self.merged([s for t in tokens for s in self.symbols(t)]) == tokens
-            self.keeps[left, right] = known
+        """Whether two tokens side by side (or one, if ``left`` is empty) are their own encoding.
+
+        Merges run by rank, so one across the border happens if it outranks those that
+        use up its two parts; of equal ranks the left one runs first.
+        """
+        if (known := self.whole.get(right)) is None:
+            known = self.whole[right] = self.merged(self.symbols(right)) == [right]
+        if known and left:
+            for a, a_ends in self.edge(left, 1):
+                for b, b_ends in self.edge(right, 0):
+                    rank = self.ranks.get((a, b))
+                    if rank is not None and rank < a_ends and rank <= b_ends:
+                        known = False
+        if len(self.keeps) > 4 * REMEMBERED:
+            self.keeps.clear()
+        self.keeps[left, right] = known
         return known
 
     def last_token(self, word: str, end: int, closing: str, last: list[str]) -> str:
         """The last token of ``word[:end] + closing``, given those of all shorter prefixes."""
+        ids, keeps = self.ids, self.keeps
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + closing
-            if token in self.ids and self.stay_apart(last[start], token):
-                return token
+            if token in ids:
+                before = last[start]
+                known = keeps.get((before, token))
+                if known or known is None and self.stay_apart(before, token):
+                    return token
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
@@ -105,16 +137,28 @@ class WordEncoder:
             before = word
         return out
 
+    def split(self, piece: str) -> list[str]:
+        """The piece's words in byte letters, lower-cased character by character."""
+        if piece.isascii():
+            piece = piece.lower()
+            if piece.isalpha():
+                return [piece]
+        else:
+            piece = "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
+        return [w.encode().decode("latin-1").translate(self.letter_table) for w in self.words.findall(piece)]
+
     def learn(self, pieces: set[str]) -> None:
         """Encode and decode pieces that are not remembered yet."""
-        split = {}
-        for piece in pieces:
-            plain = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
-            split[piece] = ["".join(self.letters[b] for b in w.encode()) for w in self.words.findall(plain)]
-        codes = self.encode_words({w for ws in split.values() for w in ws})
+        split = {piece: self.split(piece) for piece in pieces}
+        codes = self.codes
+        for word, ids in self.encode_words({w for ws in split.values() for w in ws} - codes.keys()).items():
+            codes[word] = b"".join(i.to_bytes(4, "little") for i in ids), self.decode(ids), len(ids)
         for piece, ws in split.items():
-            ids = [i for w in ws for i in codes[w]]
-            self.known[piece] = np.array(ids, "<u4").tobytes(), self.decode(ids), len(ids)
+            if len(ws) == 1:
+                self.known[piece] = codes[ws[0]]
+            else:
+                ids, decoded, n = zip(*(codes[w] for w in ws)) if ws else ((), (), ())
+                self.known[piece] = b"".join(ids), b" ".join(decoded), sum(n)
 
     def decode(self, ids) -> bytes:
         """Tokens joined by spaces, in UTF-8."""
@@ -138,6 +182,7 @@ class WordEncoder:
                 parts.append(self.pieces(text))
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.codes.clear()
         self.learn({p for row in parts for p in row if isinstance(p, str)} - self.known.keys())
         known = self.known
         for row in parts:
