@@ -117,10 +117,19 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
                 flat = np.concatenate([v.ravel() for v in w.values()])
                 yield pa.record_batch({"seen": [seen], "flat": pa.array([flat.tobytes()], pa.binary())})
 
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen, total = 0, 0.0
+            for batch in batches:
+                for n, flat in zip(batch["seen"].to_pylist(), batch["flat"].to_pylist(), strict=True):
+                    seen, total = seen + n, total + n * np.frombuffer(flat, np.float32).astype(np.float64)
+            if seen:
+                yield pa.record_batch({"flat": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
+
         part = pieces.where(F.pmod(F.xxhash64("mark"), F.lit(ROUNDS)) == turn).repartition(shards, F.xxhash64("mark", "numbers"))
-        rows = part.mapInArrow(run, "seen long, flat binary").collect()  # one row of 80 kB per shard
-        if rows:
-            flat = np.average([np.frombuffer(r.flat, np.float32) for r in rows], 0, [r.seen for r in rows]).astype(np.float32)
+        # One row of 400 kB per shard, averaged on an executor.
+        trained = part.mapInArrow(run, "seen long, flat binary").repartition(1).mapInArrow(average, "flat binary").collect()
+        if trained:
+            flat = np.frombuffer(trained[0].flat, np.float32)
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {k: x.reshape(s) for (k, s), x in zip(shapes.items(), np.split(flat, cuts), strict=True)}
     return weights
@@ -131,7 +140,9 @@ def fit(docs: DataFrame) -> LanguageModel:
     ensure_work_dir(docs.sparkSession)
     counts = count_words(docs).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # Counts above this one belong to about FREQUENT words at most; no task sends more than its part of them.
+    least = counts.agg(F.percentile_approx("n", F.lit(1 - FREQUENT / distinct), 100_000)).first()[0] if distinct > FREQUENT else 0
+    top = counts.where(F.col("n") > least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     word, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     order = np.argsort(word)
     numbers = np.minimum(np.arange(len(word)), net.WORDS)[order]
