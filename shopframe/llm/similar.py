@@ -21,7 +21,6 @@ from pyspark.sql.window import Window
 
 from shopframe.llm.components import components
 from shopframe.llm.words import Runs, hashed_words, mix, signed
-from shopframe.session import ensure_work_dir
 
 #: A set's n-grams carry 50 bits of hash beside the number of their text in its block.
 _HASH_BITS = np.uint64(14)
@@ -192,22 +191,11 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
         return (out for b in batches for out in _parts(b, size, percent, seen))
 
     meet = Window.partitionBy("part")
-    ensure_work_dir(docs.sparkSession)
     groups = (
         texts.where("text is not null").mapInArrow(all_parts, "part long, code long")
         .select("code", F.min("code").over(meet).alias("hub"), F.max("code").over(meet).alias("top"))
         .where("hub < top").select("hub", "code").distinct()
-        .checkpoint()
     )
-    # A group that lies within the group of a smaller hub adds no comparison.
-    wider = groups.where("code != hub").groupBy(F.col("code").alias("hub")).agg(F.min("hub").alias("wider"))
-    within = (
-        groups.join(wider, "hub")
-        .join(groups.select(F.col("hub").alias("wider"), "code", F.lit(1).alias("inside")), ["wider", "code"], "left")
-        .groupBy("hub").agg(F.count("*").alias("all"), F.count("inside").alias("inside"))
-        .where("all = inside")
-    )
-    groups = groups.join(within, "hub", "left_anti")
     sides = F.greatest(F.lit(1), F.ceil(F.col("members") / GROUP_BLOCK)).cast("int")
     sized = groups.groupBy("hub").agg(F.count("*").alias("members")).select("hub", sides.alias("sides"))
     side = F.pmod(F.xxhash64("code"), F.col("sides")).cast("int")
