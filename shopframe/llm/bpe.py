@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,8 +23,8 @@ from shopframe.llm.words import schema_with
 #: Encoded words that a Python worker remembers, about 100 MB; then it starts afresh.
 REMEMBERED = 400_000
 
-_SPLIT_BY_STR = regex.compile("[\x1c-\x1f]")
-_WHITE = regex.compile(r"\s+")
+#: Prefixes of words with more letters are encoded from the shortest up, to keep recursion shallow.
+DEEP = 500
 
 
 def byte_letters() -> list[str]:
@@ -35,7 +35,7 @@ def byte_letters() -> list[str]:
 
 
 class WordEncoder:
-    """Encodes white-space separated pieces of text; built from a tokenizer file's content."""
+    """Encodes words; built from a tokenizer file's content."""
 
     def __init__(self, content: str):
         spec = json.loads(content)
@@ -43,13 +43,15 @@ class WordEncoder:
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in {**self.ids, **self.special}.items()}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        #: Each token's id (little-endian, 32 bits) and its decoded form with the space that follows it.
+        self.tokens = {t: (i.to_bytes(4, "little"), f"{t} ".encode()) for t, i in {**self.ids, **special}.items()}
+        #: No word holds both letters and signs, so none looks like a special token.
+        self.special = {t: self.tokens[t] for t in special}
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.letters = byte_letters()
+        self.any_special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self.longest = max(len(t.removesuffix(self.suffix)) for t in self.ids)
-        self.letter_table = {b: c for b, c in enumerate(self.letters) if chr(b) != c}
+        self.letter_table = {b: c for b, c in enumerate(byte_letters()) if chr(b) != c}
         #: The merge that makes a token: rank and parts.
         self.made: dict[str, tuple[int, str, str]] = {}
         for (a, b), rank in self.ranks.items():
@@ -57,8 +59,7 @@ class WordEncoder:
         self.whole: dict[str, bool] = {}
         self.edges: tuple[dict, dict] = {}, {}
         self.keeps: dict[tuple[str, str], bool] = {}
-        self.codes: dict[str, tuple[bytes, bytes, int]] = {}
-        self.known: dict[str, tuple[bytes, bytes, int]] = {}
+        self.codes = dict(self.special)
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply merges by rank until none fits: the definition of the encoding."""
@@ -103,91 +104,76 @@ class WordEncoder:
         self.keeps[left, right] = known
         return known
 
-    def last_token(self, word: str, end: int, closing: str, last: list[str]) -> str:
-        """The last token of ``word[:end] + closing``, given those of all shorter prefixes."""
-        ids, keeps = self.ids, self.keeps
+    def last_token(self, closed: str, end: int, stop: int, last: list[str | None]) -> str:
+        """The last token of ``closed[:stop]``, whose letters end at ``end``.
+
+        ``last`` holds those of shorter prefixes; missing ones are found on the way.
+        """
+        tokens, keeps = self.tokens, self.keeps
         for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + closing
-            if token in ids:
+            token = closed[start:stop]
+            if token in tokens:
                 before = last[start]
+                if before is None:
+                    before = last[start] = self.last_token(closed, start, start, last)
                 known = keeps.get((before, token))
                 if known or known is None and self.stay_apart(before, token):
                     return token
-        raise ValueError(f"no token ends {word[:end]!r}")
+        raise ValueError(f"no token ends {closed[:end]!r}")
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Token ids of distinct words in byte letters, by one depth-first walk over their trie."""
-        out: dict[str, list[int]] = {}
+    def encode_words(self, words: dict[str, str]) -> None:
+        """Encode distinct words, given with their byte letters, by one depth-first walk over their trie."""
+        tokens, suffix, codes = self.tokens, self.suffix, self.codes
         before, last = "", [""]
-        for word in sorted(words):
+        for word, letters in sorted(words.items(), key=itemgetter(1)):
             shared = 0
-            for a, b in zip(before, word):
+            for a, b in zip(before, letters):
                 if a != b:
                     break
                 shared += 1
+            size = len(letters)
             del last[shared + 1 :]
-            for end in range(len(last), len(word)):
-                last.append(self.last_token(word, end, "", last))
-            token = self.last_token(word, len(word), self.suffix, last)
-            found, at = [self.ids[token]], len(word) - len(token.removesuffix(self.suffix))
+            last += [None] * (size - shared)
+            closed = letters + suffix
+            if size > DEEP:
+                for end in range(shared + 1, size):
+                    last[end] = last[end] or self.last_token(closed, end, end, last)
+            token = self.last_token(closed, size, len(closed), last)
+            found, at = [tokens[token]], len(closed) - len(token)
             while at:
-                found.append(self.ids[last[at]])
+                found.append(tokens[last[at]])
                 at -= len(last[at])
-            out[word] = found[::-1]
-            before = word
-        return out
-
-    def split(self, piece: str) -> list[str]:
-        """The piece's words in byte letters, lower-cased character by character."""
-        if piece.isascii():
-            piece = piece.lower()
-            if piece.isalpha():
-                return [piece]
-        else:
-            piece = "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
-        return [w.encode().decode("latin-1").translate(self.letter_table) for w in self.words.findall(piece)]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode and decode pieces that are not remembered yet."""
-        split = {piece: self.split(piece) for piece in pieces}
-        codes = self.codes
-        for word, ids in self.encode_words({w for ws in split.values() for w in ws} - codes.keys()).items():
-            codes[word] = b"".join(i.to_bytes(4, "little") for i in ids), self.decode(ids), len(ids)
-        for piece, ws in split.items():
-            if len(ws) == 1:
-                self.known[piece] = codes[ws[0]]
-            else:
-                ids, decoded, n = zip(*(codes[w] for w in ws)) if ws else ((), (), ())
-                self.known[piece] = b"".join(ids), b" ".join(decoded), sum(n)
-
-    def decode(self, ids) -> bytes:
-        """Tokens joined by spaces, in UTF-8."""
-        return " ".join(map(self.names.__getitem__, ids)).encode()
-
-    def pieces(self, text: str) -> list[str]:
-        """Split at Unicode white space (``str.split`` also splits at four control characters)."""
-        return [p for p in _WHITE.split(text) if p] if _SPLIT_BY_STR.search(text) else text.split()
+            codes[word] = b"".join([t[0] for t in found[::-1]]), b"".join([t[1] for t in found[::-1]])
+            before = letters
+
+    def split(self, text: str) -> list[str]:
+        """The text's words, lower-cased character by character (``str.lower`` looks at a sigma's neighbours)."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        return self.words.findall("".join(map(str.lower, text)) if "\u03a3" in text else text.lower())
+
+    def letters(self, word: str) -> str:
+        """The word's UTF-8 bytes as the vocabulary's letters."""
+        return word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letter_table)
 
     def encode_texts(self, texts: list[str]) -> Iterator[tuple[int, bytes, bytes]]:
         """Number of tokens, ids as little-endian 32-bit integers, and decoded text."""
-        parts = []
+        rows = []
         for text in texts:
-            if "<|" in text and self.any_special.search(text):
-                row, at = [], 0
+            row, at = [], 0
+            if "<|" in text:
                 for m in self.any_special.finditer(text):
-                    row += [*self.pieces(text[at : m.start()]), (self.special[m[0]],)]
+                    row += [*self.split(text[at : m.start()]), m[0]]
                     at = m.end()
-                parts.append(row + self.pieces(text[at:]))
-            else:
-                parts.append(self.pieces(text))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.codes.clear()
-        self.learn({p for row in parts for p in row if isinstance(p, str)} - self.known.keys())
-        known = self.known
-        for row in parts:
-            codes = [known[p] if p in known else (np.array(p, "<u4").tobytes(), self.decode(p), 1) for p in row]
-            yield sum(c[2] for c in codes), b"".join(c[0] for c in codes), b" ".join(c[1] for c in codes if c[2])
+            rows.append(row + self.split(text[at:]))
+        if len(self.codes) > REMEMBERED:
+            self.codes = dict(self.special)
+        codes = self.codes
+        self.encode_words({w: self.letters(w) for w in set().union(*rows) - codes.keys()})
+        for row in rows:
+            found = [codes[w] for w in row]
+            ids = b"".join([c[0] for c in found])
+            yield len(ids) // 4, ids, b"".join([c[1] for c in found])[:-1]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
