@@ -3,7 +3,8 @@
 Documents with equal sets are taken as one. The others are brought into groups of
 similar documents: a set is cut into parts by its n-grams' hashes, one part more than
 two linked sets can differ in, so linked sets have a whole part in common and meet in
-its group. Within a group, small bunches of neighbours are stored as the union of
+its group. Sketches of the sets then tell which members are too far from all others;
+only the rest are compared as texts. Within a group, small bunches of neighbours are stored as the union of
 their n-grams (the matrix). The overlap of a document with a union bounds its
 similarity to every member; only bunches whose bound reaches the threshold are opened
 and compared exactly.
@@ -50,13 +51,44 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - counts]
 
 
+def _sketches(counts: np.ndarray, grams: np.ndarray) -> list[bytes]:
+    """Per set, how many n-grams fall in each of 2**k equal ranges of hashes, four to eight on average; 255 at most."""
+    width = 1 << np.ceil(np.log2(np.maximum(counts, 64) / 8)).astype(np.int64)
+    ends = np.cumsum(width)
+    at = ((mix(grams) >> np.uint64(32)) * np.repeat(width, counts).astype(np.uint64)) >> np.uint64(32)
+    tally = np.bincount(at.astype(np.int64) + np.repeat(ends - width, counts), minlength=int(width.sum()))
+    data = np.minimum(tally, 255).astype(np.uint8).tobytes()
+    return [data[end - n : end] for n, end in zip(width.tolist(), ends.tolist())]
+
+
+def may_link(counts: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets can be linked with another one of the group.
+
+    Two sketches never differ by more than the sets do, so no link is ruled out.
+    """
+    width = min(map(len, sketches))
+    rows = np.stack([np.frombuffer(s, np.uint8).reshape(width, -1).sum(1, dtype=np.int32) for s in sketches])
+    found = np.zeros(len(rows), bool)
+    for i, row in enumerate(rows):
+        if not found[i]:
+            near = np.abs(rows - row).sum(1) * (100 + percent) <= (counts + counts[i]) * (100 - percent)
+            near[i] = False
+            if near.any():
+                found |= near
+                found[i] = True
+    return found
+
+
 def _describe(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """doc_id, n_shingles and two codes of the whole set."""
+    """doc_id, n_shingles, two codes and the sketch of the whole set."""
     ids = batch["doc_id"].to_numpy(zero_copy_only=False)
     for first, counts, grams in _sets(batch["text"], size):
         codes = [signed(mix(_sums(mix(grams + np.uint64(i)), counts) + counts.astype(np.uint64))) for i in (1, 2)]
         yield pa.record_batch(
-            {"doc_id": ids[first : first + len(counts)], "n_shingles": counts, "code": codes[0], "check": codes[1]}
+            {
+                "doc_id": ids[first : first + len(counts)], "n_shingles": counts, "code": codes[0], "check": codes[1],
+                "sketch": pa.array(_sketches(counts, grams), pa.binary()),
+            }
         )
 
 
@@ -181,9 +213,9 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     texts = docs.select("doc_id", "text")
     sets = texts.mapInArrow(
         lambda batches: (out for b in batches for out in _describe(b, size)),
-        "doc_id long, n_shingles long, code long, check long",
+        "doc_id long, n_shingles long, code long, check long, sketch binary",
     )
-    key = ["code", "check", "n_shingles"]
+    key = ["code", "check", "n_shingles", "sketch"]
     distinct = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"))
 
     def all_parts(batches):
@@ -199,13 +231,19 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     sides = F.greatest(F.lit(1), F.ceil(F.col("members") / GROUP_BLOCK)).cast("int")
     sized = groups.groupBy("hub").agg(F.count("*").alias("members")).select("hub", sides.alias("sides"))
     side = F.pmod(F.xxhash64("code"), F.col("sides")).cast("int")
+    block = ["hub", "low", "high"]
     members = (
-        groups.join(sized, "hub").join(distinct.select("code", "first"), "code")
-        .select("hub", "first", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
-        .select("hub", "first", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-        .distinct()
+        groups.join(sized, "hub").join(distinct.select("code", "first", "n_shingles", "sketch"), "code")
+        .withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        .select("hub", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "first", "n_shingles", "sketch")
     )
 
+    def sift(group: pa.Table) -> pa.Table:
+        near = may_link(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent)
+        return group.select([*block, "first"]).filter(pa.array(near))
+
+    near = members.groupBy(*block).applyInArrow(sift, "hub long, low int, high int, first long")
+
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         found = [(c, g) for _, c, g in _sets(group["text"].chunk(0), size)]
@@ -215,8 +253,8 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
         return pa.table({"a": ids[away], "b": ids[label[away]]})
 
     links = (
-        members.join(texts.withColumnRenamed("doc_id", "first"), "first")
-        .groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
+        near.join(texts.withColumnRenamed("doc_id", "first"), "first")
+        .groupBy(*block).applyInArrow(compare, "a long, b long")
     )
     classes = components(links)
     return (
