@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import total, ts_lit
+from shopframe.functions.ranking import assign_ids
 from shopframe.functions.scan import keyed_state_scan
 from shopframe.operators.orders import clean_order_lines, order_status
 from shopframe.sources.tables import ORDER_STATUSES
@@ -261,6 +262,12 @@ def command_side_records(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     return others.unionByName(kept_slips).unionByName(appended)
 
 
+def number_records(rows: DataFrame, last_id: int) -> DataFrame:
+    """Give the appended rows of ``command_side_records`` ids above ``last_id``."""
+    new = assign_ids(rows.where(F.col("source_request_id").isNotNull()), [F.col("source_request_id")], last_id)
+    return rows.where(F.col("source_request_id").isNull()).unionByName(new)
+
+
 def _next_reject(slips: DataFrame, rejects: DataFrame) -> DataFrame:
     """Slips with ``_by``: the key of the first reject of their order after them (null if none)."""
     timeline = slips.withColumn("_t", F.lit(0)).unionByName(
@@ -328,7 +335,11 @@ def auto_cancel(
     new_lines = flagged.withColumn(
         "status", F.when(F.col("_exp"), F.lit("CANCEL")).otherwise(F.col("status"))
     ).select(*lines.columns)
-    stamp = ts_lit(as_of)
+    return expired, new_lines, *auto_cancel_rows(expired, ts_lit(as_of))
+
+
+def auto_cancel_rows(expired: DataFrame, stamp: Column) -> tuple[DataFrame, DataFrame]:
+    """The bot's problem record and audit row for every expired order, dated ``stamp``."""
     problems = expired.select(
         "order_id", F.lit("problem").alias("kind"), F.lit(AUTO_CANCEL_PROBLEM).alias("problem_text"),
         F.array().cast("array<struct<id:bigint,file_url:string,file_path:string,media_type:string>>").alias("attachments"),
@@ -338,4 +349,4 @@ def auto_cancel(
         "order_id", F.lit("ORDER_CANCEL").alias("action_type"), F.lit(BOT_ACTOR).alias("actor_name"),
         F.lit(AUTO_CANCEL_LOG).alias("description"), stamp.alias("created_at"),
     )
-    return expired, new_lines, problems, audit
+    return problems, audit

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.functions.ranking import assign_ids, max_id
 from shopframe.operators import lifecycle as op
 from shopframe.session import fresh_dir
 from shopframe.sources.tables import ShopTables
@@ -30,8 +31,10 @@ def apply_order_commands(spark: SparkSession, root: str, out_dir: str | None = N
                          "attachments:array<struct<file_url:string,file_path:string,media_type:string>>>")
     )
     op.moved_lines(t.order_lines, decided).write.partitionBy("status").parquet(f"{out}/order_lines")
-    op.command_side_records(decided, t.order_records).write.parquet(f"{out}/order_records")
-    op.command_audit_rows(decided, t.order_lines).write.parquet(f"{out}/order_log_appends")
+    records = op.command_side_records(decided, t.order_records)
+    op.number_records(records, max_id(t.order_records)).write.parquet(f"{out}/order_records")
+    audit = op.command_audit_rows(decided, t.order_lines)
+    assign_ids(audit, [F.col("source_request_id")], max_id(t.order_logs)).write.parquet(f"{out}/order_log_appends")
     return spark.read.parquet(f"{out}/outcomes").select(
         "request_id", "order_id", "kind", "status_before", "status_after", "outcome"
     )
@@ -55,8 +58,9 @@ def expire_unpaid_orders(
     expired, lines, problems, audit = op.auto_cancel(t.order_lines, as_of, hours)
     expired.write.mode("errorifexists").parquet(f"{out}/expired")
     lines.write.partitionBy("status").parquet(f"{out}/order_lines")
-    problems.write.parquet(f"{out}/problem_appends")
-    audit.write.parquet(f"{out}/order_log_appends")
+    order = [F.col("order_id")]
+    assign_ids(problems, order, max_id(t.order_records)).write.parquet(f"{out}/problem_appends")
+    assign_ids(audit, order, max_id(t.order_logs)).write.parquet(f"{out}/order_log_appends")
     return spark.read.parquet(f"{out}/expired").select("order_id", "user_id", "ordered_at")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.operators.lifecycle import auto_cancel_rows
 from shopframe.operators.orders import order_status
 from shopframe.session import fresh_dir
 from shopframe.sources.tables import ShopTables, table_path
@@ -18,13 +19,16 @@ from shopframe.streaming import notifications, order_state
 
 
 def _starts(spark: SparkSession, root: str, out: str, with_seeds: bool) -> tuple[str, DataFrame]:
-    """Write the starting state of every order (and the seeds); return the seed folder and the table."""
+    """Write the starting state of every order (and the seeds); return the seed folder and the table.
+
+    A restart in the same folder goes on from the state written first.
+    """
     status = order_status(ShopTables(spark, root).order_lines)
-    order_state.start_info(status).write.parquet(f"{out}/starts")
+    order_state.start_info(status).write.mode("ignore").parquet(f"{out}/starts")
     seeds = order_state.seed_rows(status)
     if not with_seeds:
         seeds = seeds.where(F.lit(False))
-    seeds.write.parquet(f"{out}/seeds")
+    seeds.write.mode("ignore").parquet(f"{out}/seeds")
     return f"{out}/seeds", spark.read.parquet(f"{out}/starts")
 
 
@@ -33,7 +37,7 @@ def stream_order_state(spark: SparkSession, root: str, out_dir: str | None = Non
     out = out_dir or fresh_dir(spark, "order_state")
     seeds, starts = _starts(spark, root, out, with_seeds=False)
     order_state.run_order_state(
-        spark, table_path(root, "api_requests"), seeds, starts, f"{out}/views", f"{out}/checkpoint", delay=delay
+        spark, table_path(root, "api_requests"), seeds, starts, out, f"{out}/checkpoint", delay=delay
     )
     views = order_state.latest_views(spark, f"{out}/views")
     return views.where((F.col("seen") > 0) & F.col("status").isNotNull()).select(
@@ -44,15 +48,22 @@ def stream_order_state(spark: SparkSession, root: str, out_dir: str | None = Non
 def stream_expire_unpaid(
     spark: SparkSession, root: str, out_dir: str | None = None, delay: str = "48 hours", hours: int = 24
 ) -> DataFrame:
-    """Auto-cancellations emitted when orders are still PENDING at their deadline."""
+    """Auto-cancellations emitted when orders are still PENDING at their deadline.
+
+    Their problem records and audit rows are written beside them.
+    """
     out = out_dir or fresh_dir(spark, "expire_stream")
+
+    def cancellations(expired: DataFrame) -> dict[str, DataFrame]:
+        problems, audit = auto_cancel_rows(expired, order_state.micros_to_ts("expired_us"))
+        return {"problem_appends": problems, "order_log_appends": audit}
+
     seeds, starts = _starts(spark, root, out, with_seeds=True)
     order_state.run_order_state(
-        spark, table_path(root, "api_requests"), seeds, starts, f"{out}/views", f"{out}/checkpoint",
-        delay=delay, expire=True, hours=hours,
+        spark, table_path(root, "api_requests"), seeds, starts, out, f"{out}/checkpoint",
+        derive=cancellations, delay=delay, expire=True, hours=hours,
     )
-    views = order_state.latest_views(spark, f"{out}/views")
-    return views.where(F.col("expired_us").isNotNull()).select(
+    return spark.read.parquet(f"{out}/views").select(
         "order_id", F.col("owner").alias("user_id"), order_state.micros_to_ts("expired_us").alias("expired_at")
     )
 

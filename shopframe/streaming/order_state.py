@@ -20,13 +20,14 @@ State is kept per order with ``applyInPandasWithState``:
 
 Every invocation emits the order's current view (committed state plus the
 buffered commands applied tentatively) with a version number; the final
-answer is the latest version per order.
+answer is the latest version per order. With expiry on, an order is emitted
+only once, when it expires.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -132,6 +133,7 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
             st = dict(seeded=False, status=None, owner=None, deadline_us=None, expired_us=None,
                       last_us=None, seen=0, dropped=0, version=0)
             buffer = []
+        expired_before = st["expired_us"] is not None
         watermark_us = state.getCurrentWatermarkMs() * 1000
         for pdf in batches:
             events = pdf["event"].to_numpy()
@@ -179,6 +181,8 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
             wake = [w for w in wake if w is not None and w // 1000 > state.getCurrentWatermarkMs()]
             if wake:
                 state.setTimeoutTimestamp(min(wake) // 1000 + 1)
+        if expire and (expired_before or st["expired_us"] is None):
+            return
         yield pd.DataFrame({
             "order_id": [order_id], "status": [view["status"] if view["seeded"] else None],
             "last_us": [view["last_us"]], "owner": [st["owner"]],
@@ -264,13 +268,22 @@ def run_order_state(
     starts: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
+    derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
     **options,
 ) -> None:
-    """Process everything available and stop; restarts resume from the checkpoint."""
+    """Process everything available and stop; restarts resume from the checkpoint.
+
+    Each batch is written to ``out_dir``/views; ``derive`` may name further tables made
+    from a written batch. A repeated batch replaces its own folders.
+    """
     rows = order_state_stream(spark, requests_path, seeds_path, starts, **options)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        views = f"{out_dir}/views/epoch={epoch_id}"
+        batch.write.mode("overwrite").parquet(views)
+        if derive:
+            for name, table in derive(spark.read.parquet(views)).items():
+                table.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={epoch_id}")
 
     q = rows.writeStream.foreachBatch(sink).outputMode("update").option(
         "checkpointLocation", checkpoint_dir

@@ -88,6 +88,11 @@ def test_apply_commands_writes_consistent_snapshot(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{out}/order_lines")
     assert lines.groupBy("order_id").agg(F.countDistinct("status").alias("n")).where("n > 1").count() == 0
     accepted = report.where("outcome = 'accepted'").count()
-    assert spark.read.parquet(f"{out}/order_log_appends").count() == accepted
+    logs = spark.read.parquet(f"{out}/order_log_appends")
+    assert logs.count() == logs.select("id").distinct().count() == accepted
+    records = spark.read.parquet(f"{out}/order_records")
+    added = records.where("source_request_id IS NOT NULL")
+    assert added.count() == added.where("id IS NOT NULL").select("id").distinct().count() > 0
+    assert added.agg(F.min("id")).first()[0] > ShopTables(spark, sf001).order_records.agg(F.max("id")).first()[0]
     final = report.where("outcome = 'accepted'").groupBy("order_id").agg(F.count("*"))
     assert final.count() <= lines.select("order_id").distinct().count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopframe.operators import lifecycle
 from shopframe.operators.orders import order_status
 from shopframe.plans import stream_jobs as plan
-from shopframe.sources.tables import ShopTables
+from shopframe.sources.tables import ShopTables, table_path
 from shopframe.streaming import notifications
 from shopframe.streaming.order_state import _replay
 
@@ -59,6 +59,22 @@ def test_expiry_stream_matches_serial_model(spark, sf001, tmp_path):
     assert len(want) > 0
 
 
+def test_expiry_stream_restarts_without_repeats(spark, sf001, tmp_path):
+    shop, out = str(tmp_path / "shop"), str(tmp_path / "out")
+    spark.read.parquet(table_path(sf001, "order_lines")).write.parquet(f"{shop}/order_lines.parquet")
+    log = spark.read.parquet(table_path(sf001, "api_requests"))
+    cuts = log.selectExpr("percentile_approx(ts, array(0.3, 0.6)) AS c").first()["c"]
+    parts = [F.col("ts") < cuts[0], (F.col("ts") >= cuts[0]) & (F.col("ts") < cuts[1]), F.col("ts") >= cuts[1]]
+    for number, part in enumerate(parts):
+        log.where(part).coalesce(1).write.mode("append").parquet(f"{shop}/api_requests.parquet")
+        if number:  # the first run finds two files, the second one more
+            got = plan.stream_expire_unpaid(spark, shop, out_dir=out)
+    assert got.count() == got.select("order_id").distinct().count()
+    assert {r["order_id"] for r in got.collect()} == set(serial_expiry(spark, sf001))
+    for table in ("problem_appends", "order_log_appends"):
+        assert spark.read.parquet(f"{out}/{table}").count() == got.count()
+
+
 def test_notifications_resume_without_repeats(spark, sf001, tmp_path):
     out = str(tmp_path / "n")
     first = plan.admin_notifications(spark, sf001, out_dir=out).count()
