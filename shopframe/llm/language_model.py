@@ -21,7 +21,7 @@ END = np.int64(0x1E57)
 #: Words in a training piece; of each text's pieces one in SHARE is learnt from.
 PIECE, SHARE = 128, 8
 #: Training pieces per shard and round. Shards learn side by side, then their weights are averaged.
-SHARD_PIECES, MOST_SHARDS, ROUNDS = 8192, 64, 3
+SHARD_PIECES, MOST_SHARDS, ROUNDS = 8192, 1024, 3
 
 
 @dataclass
@@ -123,11 +123,15 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
                 for n, flat in zip(batch["seen"].to_pylist(), batch["flat"].to_pylist(), strict=True):
                     seen, total = seen + n, total + n * np.frombuffer(flat, np.float32).astype(np.float64)
             if seen:
-                yield pa.record_batch({"flat": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
+                flat = (total / seen).astype(np.float32).tobytes()
+                yield pa.record_batch({"seen": [seen], "flat": pa.array([flat], pa.binary())})
 
         part = pieces.where(F.pmod(F.xxhash64("mark"), F.lit(ROUNDS)) == turn).repartition(shards, F.xxhash64("mark", "numbers"))
-        # One row of 400 kB per shard, averaged on an executor.
-        trained = part.mapInArrow(run, "seen long, flat binary").repartition(1).mapInArrow(average, "flat binary").collect()
+        # One row of 400 kB per shard, averaged on the executors in two steps.
+        trained = part.mapInArrow(run, "seen long, flat binary")
+        for tasks in (round(MOST_SHARDS**0.5), 1):
+            trained = trained.repartition(tasks).mapInArrow(average, "seen long, flat binary")
+        trained = trained.collect()
         if trained:
             flat = np.frombuffer(trained[0].flat, np.float32)
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
