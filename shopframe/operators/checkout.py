@@ -160,19 +160,18 @@ def admit_checkouts(
 
 
 def product_name_snapshot(base: Column, size: Column, color: Column) -> Column:
-    """``Base (Size: S | Color: C)``, dropping a missing part and the brackets when both are."""
+    """``Base (Size: S | Color: C)``, dropping a missing or empty part and the brackets when both are."""
     parts = F.concat_ws(
         " | ",
-        F.when(size.isNotNull(), F.concat(F.lit("Size: "), size)),
-        F.when(color.isNotNull(), F.concat(F.lit("Color: "), color)),
+        F.when(size != "", F.concat(F.lit("Size: "), size)),
+        F.when(color != "", F.concat(F.lit("Color: "), color)),
     )
     return F.when(parts == "", base).otherwise(F.concat(base, F.lit(" ("), parts, F.lit(")")))
 
 
 def address_snapshot(a: str = "a") -> Column:
-    """Detail, sub-district, district, province and postcode joined by spaces, skipping empty parts."""
-    parts = [F.nullif(F.trim(F.col(f"{a}.{c}")), F.lit("")) for c in ("address_detail", "sub_district", "district", "province", "zip_code")]
-    return F.concat_ws(" ", *parts)
+    """Detail, sub-district, district, province and postcode as stored, joined by spaces; nulls are skipped."""
+    return F.concat_ws(" ", *[f"{a}.{c}" for c in ("address_detail", "sub_district", "district", "province", "zip_code")])
 
 
 def place_orders(
@@ -224,7 +223,7 @@ def place_orders(
     new_lines = placed.select(
         "id", "order_id", "user_id",
         F.col("variant_id").alias("product_variants_id"),
-        price.alias("price_snapshot"),
+        F.col("price").alias("price_snapshot"),
         F.col("qty").try_cast("int").alias("quantity"),
         address_snapshot().alias("address"),
         F.col("a.recipient_name").alias("receiver_name"),

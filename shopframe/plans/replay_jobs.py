@@ -57,7 +57,7 @@ def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
     new_cart.write.parquet(f"{out}/carts_before_checkout")
     cart_outcomes.write.parquet(f"{out}/cart_outcomes")
     new_cart = spark.read.parquet(f"{out}/carts_before_checkout")
-    parts = [_outcomes(spark.read.parquet(f"{out}/cart_outcomes"), "carts", "accepted", "reject_reason")]
+    parts = [_outcomes(spark.read.parquet(f"{out}/cart_outcomes"), "carts", "accepted", "reason")]
 
     cart_table = new_cart.select(
         F.col("cart_id").alias("id"), "user_id", "product_variant_id", "quantity", "created_at"

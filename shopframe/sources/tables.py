@@ -92,6 +92,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SHOP_TABLES = list(SCHEMAS)
 
+#: Staff accounts, read by the staff jobs alone.
+ADMIN_SCHEMA = _struct(("id", LONG), ("username", STR), ("admin_name", STR), ("last_login", TS))
+
 # Columns each table guarantees to be filled; a null there marks an invalid row.
 FILLED: dict[str, list[str]] = {
     "catalog_lookups": ["id", "kind", "name"],
@@ -202,3 +205,13 @@ class ShopTables:
     @cached_property
     def requests(self) -> DataFrame:
         return self.table("api_requests")
+
+    @cached_property
+    def all_requests(self) -> DataFrame:
+        """Both request logs stacked; they share no request_id."""
+        sessions = self.spark.read.schema(SCHEMAS["api_requests"]).parquet(table_path(self.root, "session_requests"))
+        return self.requests.unionByName(sessions)
+
+    @cached_property
+    def admins(self) -> DataFrame:
+        return self.spark.read.schema(ADMIN_SCHEMA).parquet(table_path(self.root, "shop_admins"))

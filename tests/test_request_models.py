@@ -16,8 +16,8 @@ from shopframe.sources.tables import ShopTables
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _requests(t, kinds):
-    df = t.requests.where(F.col("kind").isin(kinds)).dropDuplicates(["request_id"]).toPandas()
+def _requests(t, kinds, log=None):
+    df = (log or t.requests).where(F.col("kind").isin(kinds)).dropDuplicates(["request_id"]).toPandas()
     return df.sort_values(["ts", "request_id"])
 
 
@@ -222,6 +222,7 @@ def cart_model(reqs, stored, stock):
     lines = {(r.user_id, r.product_variant_id): dict(id=r.id, qty=r.quantity, created_at=r.created_at)
              for r in stored.itertuples()}
     by_id = {r.id: (r.user_id, r.product_variant_id) for r in stored.itertuples()}
+    stored_ids = set(by_id)
     for r in reqs.itertuples():
         b = _body(r.body)
         if b is None:
@@ -238,7 +239,10 @@ def cart_model(reqs, stored, stock):
                     if cur:
                         cur["qty"] = need
                     else:
-                        lines[key] = dict(id=None, qty=need, created_at=r.ts)
+                        named = None if r.request_id in stored_ids else r.request_id
+                        lines[key] = dict(id=named, qty=need, created_at=r.ts, new=True)
+                        if named is not None:
+                            by_id[named] = key
             else:
                 cid = _int(b.get("cartId"))
                 if cur and cur["id"] is not None and cur["id"] == cid and q <= stock.get(v, 0):
@@ -254,17 +258,22 @@ def cart_model(reqs, stored, stock):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_carts_equal_serial_model(spark, data_root, folder):
     t = ShopTables(spark, f"{data_root}/{folder}")
-    got, _ = cart.apply_cart_requests(t.requests, t.carts, t.variants)
+    got, outcomes = cart.apply_cart_requests(t.all_requests, t.carts, t.variants)
     stock = {r["id"]: r["stock_quantity"] for r in t.variants.select("id", "stock_quantity").collect()}
-    want = cart_model(_requests(t, cart.CART_KINDS), t.carts.toPandas(), stock)
+    want = cart_model(_requests(t, cart.CART_KINDS, t.all_requests), t.carts.toPandas(), stock)
     rows = got.toPandas()
     assert len(rows) == len(want)
     assert rows.cart_id.is_unique
     for r in rows.itertuples():
         w = want[(r.user_id, r.product_variant_id)]
-        assert r.quantity == w["qty"]
-        if w["id"] is not None:
+        assert (r.quantity, r.created_at) == (w["qty"], w["created_at"])
+        if "new" not in w:
             assert r.cart_id == w["id"]
+    told = outcomes.toPandas()
+    assert told.request_id.is_unique and (told.accepted == told.reason.isna()).all()
+    assert len(told) == t.all_requests.where(F.col("kind").isin(cart.CART_KINDS)).select("request_id").distinct().count()
+    judged = told[told.required.notna()]
+    assert ((judged.required > judged.available) == (judged.reason == "insufficient_stock")).all()
 
 
 # ---------------------------------------------------------------- product edits
