@@ -46,7 +46,7 @@ BODY_SCHEMA = T.StructType(
             "userId", "isActive", "username", "email", "passwordOk", "token", "topic", "message",
             "ticketId", "adminResponse", "bannerId", "title", "image_url", "sort_order",
             "is_active", "start_date", "end_date", "productId", "productName", "description",
-            "imageUrl", "filePath", "categoryId", "genderId",
+            "imageUrl", "filePath", "categoryId", "genderId", "adminName",
         )
     ]
     + [
