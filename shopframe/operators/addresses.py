@@ -1,8 +1,10 @@
 """Address-book requests: adds, sparse patches, default changes and deletions.
 
 Requests that target an address name it by id and must come from its
-owner while it still exists. An existing address lives until its owner's
-first delete, so every acceptance test is a comparison with that one key.
+owner while it exists. An id names the stored address with it or, where there is
+none, the address added by the request with that id. An address lives from its
+add until its owner's first delete, so every acceptance test is a comparison
+with those two moments.
 Fields take the value of the last accepted patch that sets them. The
 default flag follows the user's last "becomes default" event (an add or
 patch with ``isDefault`` true, or a default request): that address is the
@@ -38,12 +40,23 @@ def address_decisions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     )
     reqs = adds.unionByName(others.withColumn("reject_reason", F.lit(None).cast("string")), allowMissingColumns=True)
     reqs = reqs.withColumn("_key", _key())
-    owners = addresses.select(F.col("id").alias("target"), F.col("user_id").alias("_owner"))
+    added = reqs.where((F.col("kind") == "address_add") & F.col("reject_reason").isNull())
+    stored = addresses.select(
+        F.col("id").alias("target"), F.lit(False).alias("is_new"), F.col("user_id").alias("_owner"),
+        F.lit(None).cast(reqs.schema["_key"].dataType).alias("_born"),
+    )
+    owners = stored.unionByName(
+        added.join(stored, "target", "left_anti").select(
+            "target", F.lit(True).alias("is_new"), F.col("user_id").alias("_owner"), F.col("_key").alias("_born")
+        )
+    )
     targeted = reqs.where(F.col("kind") != "address_add").join(owners, "target", "left")
-    owned = targeted.where(F.col("_owner").eqNullSafe(F.col("user_id")))
-    first_delete = owned.where(F.col("kind") == "address_delete").groupBy("target").agg(F.min("_key").alias("_dk"))
+    present = F.coalesce(
+        (F.col("_owner") == F.col("user_id")) & (F.col("_born").isNull() | (F.col("_born") < F.col("_key"))), F.lit(False)
+    )
+    first_delete = targeted.where(present & (F.col("kind") == "address_delete")).groupBy("target").agg(F.min("_key").alias("_dk"))
     t = targeted.join(first_delete, "target", "left")
-    alive = F.col("_owner").eqNullSafe(F.col("user_id")) & (F.col("_dk").isNull() | (F.col("_key") <= F.col("_dk")))
+    alive = present & (F.col("_dk").isNull() | (F.col("_key") <= F.col("_dk")))
     patch_fields = F.lit(False)
     for key in list(ADDRESS_FIELDS) + ["isDefault"]:
         patch_fields = patch_fields | has(key)
@@ -53,8 +66,8 @@ def address_decisions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
         .when((F.col("kind") != "address_delete") & (F.col("_key") == F.col("_dk")), F.lit("not_found"))
         .when((F.col("kind") == "address_patch") & ~patch_fields, F.lit("empty_patch"))
     )
-    decided = t.withColumn("reject_reason", reason).drop("_owner", "_dk")
-    return reqs.where(F.col("kind") == "address_add").unionByName(decided, allowMissingColumns=True)
+    decided = t.withColumn("reject_reason", reason).drop("_owner", "_born", "_dk")
+    return reqs.where(F.col("kind") == "address_add").withColumn("is_new", F.lit(True)).unionByName(decided)
 
 
 def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +76,7 @@ def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[D
     The book has origin_id (stored id, or the request_id of the add), is_new,
     user_id, the address fields and is_default.
     """
+    address = ["target", "is_new"]
     d = address_decisions(requests, addresses)
     ok = d.where(F.col("reject_reason").isNull())
     patches = ok.where(F.col("kind") == "address_patch")
@@ -70,19 +84,19 @@ def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[D
         F.max_by(F.struct(F.col(f"j.{key}").alias("v")), F.when(has(key), F.col("_key"))).alias(f"_p_{col}")
         for key, col in ADDRESS_FIELDS.items()
     ]
-    patched = patches.groupBy("target").agg(*field_aggs)
+    patched = patches.groupBy(*address).agg(*field_aggs)
     cleared = patches.where(has("isDefault") & ~F.coalesce(to_bool(F.col("j.isDefault")), F.lit(False))).select(
-        "target", F.col("_key").alias("_ck")
+        *address, F.col("_key").alias("_ck")
     )
     becomes = (
         ok.where(
             (F.col("kind") == "address_default")
             | (F.col("kind").isin("address_add", "address_patch") & F.coalesce(to_bool(F.col("j.isDefault")), F.lit(False)))
         )
-        .select("user_id", "target", "_key")
+        .select("user_id", F.struct(*address).alias("_address"), "_key")
     )
-    last_default = becomes.groupBy("user_id").agg(F.max_by("target", "_key").alias("_dt"), F.max("_key").alias("_dkey"))
-    deleted = ok.where(F.col("kind") == "address_delete").select("target")
+    last_default = becomes.groupBy("user_id").agg(F.max_by("_address", "_key").alias("_dt"), F.max("_key").alias("_dkey"))
+    deleted = ok.where(F.col("kind") == "address_delete").select(*address)
 
     old = addresses.select(
         F.col("id").alias("target"), F.lit(False).alias("is_new"), "user_id",
@@ -93,14 +107,14 @@ def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[D
         *[F.col(f"j.{k}").alias(f"_c_{c}") for k, c in ADDRESS_FIELDS.items()],
         F.lit(False).alias("_stored_default"),
     )
-    book = old.join(deleted, "target", "left_anti").unionByName(new)
-    book = book.join(patched, "target", "left").join(last_default, "user_id", "left")
-    last_clear = cleared.groupBy("target").agg(F.max("_ck").alias("_last_clear"))
-    book = book.join(last_clear, "target", "left")
+    book = old.unionByName(new).join(deleted, address, "left_anti")
+    book = book.join(patched, address, "left").join(last_default, "user_id", "left")
+    last_clear = cleared.groupBy(*address).agg(F.max("_ck").alias("_last_clear"))
+    book = book.join(last_clear, address, "left")
     is_default = (
         F.when(
             F.col("_dt").isNotNull(),
-            (F.col("_dt") == F.col("target")) & (F.col("_last_clear").isNull() | (F.col("_last_clear") < F.col("_dkey"))),
+            (F.col("_dt") == F.struct(*address)) & (F.col("_last_clear").isNull() | (F.col("_last_clear") < F.col("_dkey"))),
         )
         .otherwise(F.coalesce(F.col("_stored_default"), F.lit(False)) & F.col("_last_clear").isNull())
     )

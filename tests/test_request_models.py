@@ -157,6 +157,8 @@ def address_model(reqs, stored):
     book = {("old", r.id): dict(user_id=r.user_id, is_default=bool(r.is_default),
                                 **{c: getattr(r, c) for c in ADDRESS_KEYS.values()}) for r in stored.itertuples()}
 
+    stored_ids = set(stored.id)
+
     def make_default(user, key):
         for k, a in book.items():
             if a["user_id"] == user:
@@ -174,7 +176,8 @@ def address_model(reqs, stored):
             if b.get("isDefault") is True:
                 make_default(r.user_id, key)
             continue
-        key = ("old", _int(b.get("addressId")))
+        named = _int(b.get("addressId"))
+        key = ("old" if named in stored_ids else "new", named)
         a = book.get(key)
         if a is None or pd.isna(r.user_id) or a["user_id"] != r.user_id:
             continue
@@ -200,8 +203,8 @@ def address_model(reqs, stored):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_addresses_equal_serial_model(spark, data_root, folder):
     t = ShopTables(spark, f"{data_root}/{folder}")
-    got, _ = addresses.apply_address_requests(t.requests, t.addresses)
-    want = address_model(_requests(t, addresses.ADDRESS_KINDS), t.addresses.toPandas())
+    got, _ = addresses.apply_address_requests(t.all_requests, t.addresses)
+    want = address_model(_requests(t, addresses.ADDRESS_KINDS, t.all_requests), t.addresses.toPandas())
     rows = got.toPandas()
     assert len(rows) == len(want)
     for r in rows.itertuples():
