@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from shopframe.operators import checkout as op
+from shopframe.plans.request_jobs import checkout_order_lines, place_orders
 from shopframe.sources.tables import ShopTables
 
 
@@ -73,3 +74,13 @@ def test_placed_orders_respect_stock_and_ids(spark, sf001):
     assert out["audit"].count() == acc.count()
     names = [r[0] for r in lines.select("product_name_snapshot").limit(50).collect()]
     assert all("(" not in n or n.endswith(")") for n in names)
+
+
+def test_reported_lines_add_up_to_their_receipts(spark, data_root):
+    root = f"{data_root}/odd"
+    lines = checkout_order_lines(spark, root).toPandas()
+    receipts = place_orders(spark, root).where("accepted").toPandas().set_index("request_id")
+    sums = lines.groupby("request_id").agg(total=("net_total", "sum"), n=("line_id", "count"), orders=("order_id", "nunique"))
+    assert lines.line_id.is_unique and set(sums.index) == set(receipts.index)
+    assert (sums.total == receipts.items_total[sums.index]).all()
+    assert (sums.n == receipts.line_count[sums.index]).all() and (sums.orders == 1).all()
