@@ -18,8 +18,10 @@ from shopframe.session import ensure_work_dir
 FREQUENT = 1 << 16
 #: The word number of the end of a text.
 END = np.int64(0x1E57)
-#: Words in a training piece; of each text's pieces one in SHARE is learnt from.
-PIECE, SHARE = 128, 8
+#: Words in a training piece; the network learns from every piece of every text.
+PIECE = 128
+#: How word numbers are stored in the pieces.
+NUMBER = np.int16
 #: Training pieces per shard and round. Shards learn side by side, then their weights are averaged.
 SHARD_PIECES, MOST_SHARDS, ROUNDS = 8192, 1024, 3
 
@@ -72,28 +74,25 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray) -> DataFrame:
-    """Training pieces as rows of word numbers, chosen by a hash over all pieces of all texts."""
+    """All texts cut into pieces, as rows of word numbers, dealt in turn to the rounds of training."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
         for batch in batches:
             for words in hashed_words(batch["text"], lower=True):
                 codes, bounds = _tokens(words)
                 at, known = _look_up(frequent, codes)
-                number = np.where(known, numbers[at] if len(numbers) else 0, net.WORDS).astype(np.int16)
+                number = np.where(known, numbers[at] if len(numbers) else 0, net.WORDS).astype(NUMBER)
                 per_text = -(-np.diff(bounds) // PIECE)
                 text = np.repeat(np.arange(len(per_text)), per_text)
                 first = bounds[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
-                last = np.minimum(first + PIECE, bounds[text + 1])
-                mark = codes[first] ^ codes[(first + last) // 2] ^ (codes[last - 1] >> 7) ^ (last - first)
-                mark = (mark.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-                rows = [
-                    (int(mark[i]), number[first[i] : last[i]].tobytes()) for i in np.flatnonzero(mark % np.uint64(SHARE) == 0)
-                ]
-                yield pa.record_batch(
-                    {"mark": pa.array([r[0] for r in rows], pa.int64()), "numbers": pa.array([r[1] for r in rows], pa.binary())}
-                )
+                # Pieces follow each other without gaps, so their bounds cut the numbers as they are.
+                cuts = (np.append(first, bounds[-1]) * number.itemsize).astype(np.int32)
+                pieces = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(cuts), pa.py_buffer(number)])
+                yield pa.record_batch({"turn": (seen + np.arange(len(first))) % ROUNDS, "numbers": pieces})
+                seen += len(first)
 
-    return docs.select("text").mapInArrow(run, "mark long, numbers binary")
+    return docs.select("text").mapInArrow(run, "turn long, numbers binary")
 
 
 def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
@@ -108,8 +107,8 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
             w, seen = shared.value, 0
             for batch in batches:
                 for at in range(0, batch.num_rows, SHARD_PIECES):
-                    rows = [np.frombuffer(x, np.int16) for x in batch["numbers"][at : at + SHARD_PIECES].to_pylist()]
-                    texts = np.full((len(rows), PIECE), -1, np.int16)
+                    rows = [np.frombuffer(x, NUMBER) for x in batch["numbers"][at : at + SHARD_PIECES].to_pylist()]
+                    texts = np.full((len(rows), PIECE), -1, NUMBER)
                     for text, row in zip(texts, rows, strict=True):
                         text[: len(row)] = row
                     w, seen = net.train(w, texts, rate=0.01 / (turn + 1), seed=turn), seen + len(rows)
@@ -126,7 +125,8 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
                 flat = (total / seen).astype(np.float32).tobytes()
                 yield pa.record_batch({"seen": [seen], "flat": pa.array([flat], pa.binary())})
 
-        part = pieces.where(F.pmod(F.xxhash64("mark"), F.lit(ROUNDS)) == turn).repartition(shards, F.xxhash64("mark", "numbers"))
+        # Dealt without a key, so that the pieces of a much repeated text spread over all shards.
+        part = pieces.where(F.col("turn") == turn).select("numbers").repartition(shards)
         # One row of 400 kB per shard, averaged on the executors in two steps.
         trained = part.mapInArrow(run, "seen long, flat binary")
         for tasks in (round(MOST_SHARDS**0.5), 1):
@@ -189,7 +189,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 base[part] = np.bincount(owner, logs[at], n)
                 inner[part] = np.bincount(owner, within[at], n)
                 known[part] = np.bincount(owner, minlength=n)
-                row = np.full(len(codes), net.WORDS, np.int16)
+                row = np.full(len(codes), net.WORDS, NUMBER)
                 row[found] = m["numbers"][at]
                 number.append(row)
                 sizes.append(np.diff(bounds))

@@ -180,6 +180,14 @@ def test_language_model_beats_word_counts(spark):
     assert model.total == 5000 * 61
 
 
+def test_network_learns_from_every_word(spark, docs, texts):
+    none = np.zeros(0, np.int64)
+    pieces = language_model._pieces(docs, none, none).collect()
+    size = np.dtype(language_model.NUMBER).itemsize
+    assert sum(len(r.numbers) for r in pieces) == size * sum(len(WORD.findall(t or "")) + 1 for t in texts.values())
+    assert {r.turn for r in pieces} == set(range(language_model.ROUNDS))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
