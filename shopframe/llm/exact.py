@@ -52,7 +52,19 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns as they were."""
-    groups = exact_groups(docs).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
+    """One row of ``docs`` for each distinct text, with its columns as they were.
+
+    The row with the most characters stays, ties go to the smallest doc_id. Whole rows go
+    through the same combining steps as in ``exact_groups``, by digest, so that a doc_id may
+    be null or repeated: a row without one loses ties, and equal rows leave one.
+    """
+    size = F.char_length(F.coalesce("text", F.lit("")))
+    rows = docs.select(
+        F.sha2(squeezed(F.col("text")), 256).alias("digest"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        F.struct((-size).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), "doc_id").alias("place"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+    )
+    best = [F.min_by("row", "place").alias("row"), F.min("place").alias("place")]
+    return rows.groupBy("digest", "salt").agg(*best).groupBy("digest").agg(best[0]).select("row.*")

@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from shopframe.llm.components import components
 from shopframe.llm.words import Runs, hashed_words, mix, signed
+from shopframe.session import fresh_dir
 
 #: A set's n-grams carry 50 bits of hash beside the number of their text in its block.
 _HASH_BITS = np.uint64(14)
@@ -265,6 +266,17 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
 
 
 def drop_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
-    """``docs`` with one document left of each component, the one with the smallest doc_id."""
-    kept = similar_sets(docs, size, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row left of each component, the one with the smallest doc_id.
+
+    Rows are numbered and written once, so a doc_id may be null (it comes last) or repeated.
+    """
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "similar")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    sets = similar_sets(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = (
+        sets.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id").agg(F.min(place)["_row"].alias("_row")).select("_row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -54,6 +54,18 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in exact.drop_exact_copies(docs).collect()} == {min(g)[1] for g in groups.values()}
 
 
+def test_one_row_stays_of_each_text_whatever_its_doc_id(spark):
+    # Made-up rows: a row repeated whole, a null doc_id among copies and alone, one doc_id for two texts.
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "a b"), (1, "a b"), (None, "c d"), (2, "c d"), (None, "e f"), (None, "e f"), (3, "g"), (3, "h"), (None, long), (3, long + " x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = exact.drop_exact_copies(docs)
+    want = [(1, "a b"), (2, "c d"), (None, "e f"), (3, "g"), (3, "h")]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([*want, *rows[-2:]], key=str)
+    left = similar.drop_similar(once, size=5, percent=80)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([*want, rows[-1]], key=str)
+
+
 def test_repeated_passages(docs, texts):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     first = {}
