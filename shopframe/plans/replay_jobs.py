@@ -1,7 +1,7 @@
-"""Replay of the whole request log across every part of the shop.
+"""Replay of both request logs across every part of the shop.
 
-The parts are applied in dependency order, each over the whole log:
-accounts (sign-ups, then user changes), addresses, carts, checkout (new
+The parts are applied in dependency order, each over both logs stacked:
+accounts (sign-ups, then user changes), staff accounts, addresses, carts, checkout (new
 orders with new ids), order commands over stored and new orders, tickets,
 banners and the catalogue. Within each part requests are applied in
 ``(ts, request_id)`` order. Cross effects that run through ids the log can
@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators import accounts, addresses, cart, checkout, content, lifecycle, products
+from shopframe.operators import accounts, addresses, cart, checkout, content, lifecycle, products, staff
 from shopframe.session import fresh_dir
 from shopframe.sources.requests import BODY_SCHEMA, dedupe_requests, validated_requests
 from shopframe.sources.tables import ShopTables
@@ -34,18 +34,29 @@ def _outcomes(df: DataFrame, part: str, ok: str, reason: str) -> DataFrame:
 
 
 def _accounts(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
-    accounts.register_accounts(t.requests, t.users).write.parquet(f"{out}/signups")
+    accounts.register_accounts(t.all_requests, t.users).write.parquet(f"{out}/signups")
     signups = spark.read.parquet(f"{out}/signups")
     users = t.users.unionByName(accounts.admitted_users(signups, t.users))
-    accounts.apply_user_requests(t.requests, users).write.parquet(f"{out}/shop_users")
+    accounts.apply_user_requests(t.all_requests, users).write.parquet(f"{out}/shop_users")
     return _outcomes(signups, "accounts", "admitted", "reject_reason")
 
 
+def _staff(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
+    for name, df in staff.apply_admin_requests(t.all_requests, t.admins).items():
+        df.write.parquet(f"{out}/staff/{name}")
+    staff.admin_table(spark.read.parquet(f"{out}/staff/accounts"), t.admins).write.parquet(f"{out}/shop_admins")
+    logins = spark.read.parquet(f"{out}/staff/logins").withColumn("_ok", F.col("outcome") == "SUCCESS")
+    refused = spark.read.parquet(f"{out}/staff/refused").withColumn("_ok", F.lit(False))
+    return _outcomes(
+        logins.withColumn("_why", F.when(~F.col("_ok"), F.col("outcome"))), "staff", "_ok", "_why"
+    ).unionByName(_outcomes(refused, "staff", "_ok", "reject_reason"))
+
+
 def _addresses(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
-    book, refused = addresses.apply_address_requests(t.requests, t.addresses)
+    book, refused = addresses.apply_address_requests(t.all_requests, t.addresses)
     book.write.parquet(f"{out}/address_book")
     book = spark.read.parquet(f"{out}/address_book")
-    addresses.address_table(book, t.requests, t.addresses).write.parquet(f"{out}/user_addresses")
+    addresses.address_table(book, t.all_requests, t.addresses).write.parquet(f"{out}/user_addresses")
     refused.write.parquet(f"{out}/address_refused")
     refused = spark.read.parquet(f"{out}/address_refused")
     return _outcomes(refused.withColumn("_ok", F.lit(False)), "addresses", "_ok", "reject_reason")
@@ -53,7 +64,7 @@ def _addresses(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
 
 def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
     """Carts, then checkout against the new carts, then commands over old and new orders."""
-    new_cart, cart_outcomes = cart.apply_cart_requests(t.requests, t.carts, t.variants)
+    new_cart, cart_outcomes = cart.apply_cart_requests(t.all_requests, t.carts, t.variants)
     new_cart.write.parquet(f"{out}/carts_before_checkout")
     cart_outcomes.write.parquet(f"{out}/cart_outcomes")
     new_cart = spark.read.parquet(f"{out}/carts_before_checkout")
@@ -63,7 +74,7 @@ def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
         F.col("cart_id").alias("id"), "user_id", "product_variant_id", "quantity", "created_at"
     )
     placed = checkout.place_orders(
-        t.requests, t.addresses, t.variants, t.products, t.lookups, cart_table, t.order_lines
+        t.all_requests, t.addresses, t.variants, t.products, t.lookups, cart_table, t.order_lines
     )
     for name in ("receipts", "carts", "stock", "order_lines", "audit"):
         placed[name].write.parquet(f"{out}/checkout/{name}")
@@ -71,7 +82,7 @@ def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
     parts.append(_outcomes(placed["receipts"], "checkout", "accepted", "reject_reason"))
 
     all_lines = t.order_lines.unionByName(placed["order_lines"].select(*t.order_lines.columns))
-    lifecycle.command_outcomes(lifecycle.order_commands(t.requests), all_lines).withColumn(
+    lifecycle.command_outcomes(lifecycle.order_commands(t.all_requests), all_lines).withColumn(
         "j", F.to_json("j")
     ).write.parquet(f"{out}/command_outcomes")
     outcomes = spark.read.parquet(f"{out}/command_outcomes").withColumn("j", F.from_json("j", BODY_SCHEMA))
@@ -91,10 +102,10 @@ def _orders(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
 
 
 def _content(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
-    tickets, refused_tickets = content.apply_ticket_requests(t.requests, t.tickets)
+    tickets, refused_tickets = content.apply_ticket_requests(t.all_requests, t.tickets)
     tickets.write.parquet(f"{out}/support_tickets")
     refused_tickets.write.parquet(f"{out}/ticket_refused")
-    banners, refused_banners = content.apply_banner_requests(t.requests)
+    banners, refused_banners = content.apply_banner_requests(t.all_requests)
     banners.write.parquet(f"{out}/banner")
     refused_banners.write.parquet(f"{out}/banner_refused")
     return _outcomes(
@@ -107,11 +118,11 @@ def _content(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
 
 
 def _catalogue(spark: SparkSession, t: ShopTables, out: str) -> DataFrame:
-    feed = products.ingest_product_feed(t.requests, t.products, t.variants, t.images)
+    feed = products.ingest_product_feed(t.all_requests, t.products, t.variants, t.images)
     for name in ("report", "products", "variants", "images"):
         feed[name].write.parquet(f"{out}/feed/{name}")
     feed = {name: spark.read.parquet(f"{out}/feed/{name}") for name in ("report", "products", "variants", "images")}
-    edits = products.apply_product_edits(t.requests, t.products, t.variants, t.images)
+    edits = products.apply_product_edits(t.all_requests, t.products, t.variants, t.images)
     for name in ("products", "variants", "images", "refused"):
         edits[name].write.parquet(f"{out}/edits/{name}")
     edits = {name: spark.read.parquet(f"{out}/edits/{name}") for name in ("products", "variants", "images", "refused")}
@@ -131,14 +142,14 @@ def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     t = ShopTables(spark, root)
     out = out_dir or fresh_dir(spark, "replay")
-    steps = [_orders, _accounts, _addresses, _content, _catalogue]
+    steps = [_orders, _accounts, _staff, _addresses, _content, _catalogue]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         parts = list(pool.map(lambda step: step(spark, t, out), steps))
     decided = reduce(lambda a, b: a.unionByName(b), parts)
     decided.write.parquet(f"{out}/decided")
     decided = spark.read.parquet(f"{out}/decided")
     # A request no part refused or reported was applied (or needed nothing).
-    log = validated_requests(dedupe_requests(t.requests)).select("request_id", "ts", "kind", "reject_reason")
+    log = validated_requests(dedupe_requests(t.all_requests)).select("request_id", "ts", "kind", "reject_reason")
     per_request = decided.groupBy("request_id").agg(
         F.min(F.col("applied").cast("int")).alias("_all_ok"),
         F.first("reason", ignorenulls=True).alias("reason"),

@@ -12,17 +12,23 @@ def test_replay_reports_every_request(spark, sf001, tmp_path):
     out = str(tmp_path / "replay")
     report = replay_jobs.replay_request_log(spark, sf001, out_dir=out)
     t = ShopTables(spark, sf001)
-    assert report.count() == dedupe_requests(t.requests).count()
+    assert report.count() == dedupe_requests(t.all_requests).count()
     assert report.select("request_id").distinct().count() == report.count()
     assert report.where(F.col("applied").isNull()).count() == 0
     refused = report.where(~F.col("applied"))
     assert refused.where(F.col("reason").isNull()).count() == 0
 
     receipts = spark.read.parquet(f"{out}/checkout/receipts")
-    assert receipts.count() == checkout.checkout_requests(t.requests).count()
+    assert receipts.count() == checkout.checkout_requests(t.all_requests).count()
     lines = spark.read.parquet(f"{out}/order_lines")
     assert lines.groupBy("order_id").agg(F.countDistinct("status").alias("n")).where("n > 1").count() == 0
     new_orders = receipts.where("accepted").select("order_id")
     assert lines.join(new_orders, "order_id", "left_semi").select("order_id").distinct().count() == new_orders.count()
     commands = spark.read.parquet(f"{out}/command_outcomes")
-    assert commands.count() == lifecycle.order_commands(t.requests).count()
+    assert commands.count() == lifecycle.order_commands(t.all_requests).count()
+
+    sessions = t.all_requests.join(t.requests, "request_id", "left_anti").select("request_id").distinct()
+    assert sessions.count() > 0 and sessions.join(report, "request_id", "left_anti").isEmpty()
+    logins = spark.read.parquet(f"{out}/staff/logins").join(report, "request_id")
+    assert logins.count() > 0 and logins.where(F.col("applied") != (F.col("outcome") == "SUCCESS")).isEmpty()
+    assert spark.read.parquet(f"{out}/shop_admins").count() >= t.admins.count()
