@@ -1,16 +1,16 @@
 """A small gated recurrent network over word numbers, in numpy.
 
 The output is factored: a softmax over word classes, then one over the words of the
-class. Number ``WORDS`` stands for every rarer word and is a class of its own; it is
-also the input before a text's first word.
+class. Both grow with the square root of the vocabulary. The number after the last word's
+stands for every rarer word and is a class of its own; it is also the input before a
+text's first word.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-CLASSES, PER_CLASS, HIDDEN = 32, 32, 24
-WORDS = CLASSES * PER_CLASS
+HIDDEN = 24
 #: Steps that errors are carried back; the state itself runs on through the text.
 WINDOW = 32
 #: Texts that are scored side by side.
@@ -19,21 +19,30 @@ TOGETHER = 1024
 Weights = dict[str, np.ndarray]
 
 
-def start_weights(counts: np.ndarray, seed: int = 0) -> Weights:
-    """Weights that give each word its share of ``counts`` (WORDS + 1 numbers), whatever came before."""
+def room(words: int) -> int:
+    """Word numbers of a network for so many words: as many classes as words in each."""
+    return max(1, int(np.ceil(np.sqrt(words)))) ** 2
+
+
+def start_weights(counts: np.ndarray, rare: float, seed: int = 0) -> Weights:
+    """Weights that give each word its share of ``counts`` and rarer ones ``rare``, whatever came before."""
     rng = np.random.default_rng(seed)
-    counts = counts.astype(np.float64) + 1
-    words = counts[:WORDS].reshape(CLASSES, PER_CLASS)
-    classes = np.append(words.sum(1), counts[WORDS])
+    side = int(np.sqrt(room(len(counts))))
+    words = np.full(side * side, 1e-3)  # numbers that no word has
+    words[: len(counts)] = counts
+    words = words.reshape(side, side)
+    classes = np.append(words.sum(1), rare)
     out = {
-        "input": rng.normal(0, 0.3, (WORDS + 1, 3 * HIDDEN)),
+        "input": rng.normal(0, 0.3, (side * side + 1, HIDDEN)),
+        "gates": rng.normal(0, HIDDEN**-0.5, (HIDDEN, 3 * HIDDEN)),
+        "gates_base": np.zeros(3 * HIDDEN),
         "state": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
-        "class": np.zeros((HIDDEN, CLASSES + 1)),
+        "class": np.zeros((HIDDEN, side + 1)),
         "class_base": np.log(classes / classes.sum()),
-        "word": np.zeros((CLASSES, HIDDEN, PER_CLASS)),
+        "word": np.zeros((side, HIDDEN, side)),
         "word_base": np.log(words / words.sum(1, keepdims=True)),
     }
-    out["input"][:, :HIDDEN] -= 1.5  # a slow update keeps what kind of text this is
+    out["gates_base"][:HIDDEN] -= 1.5  # a slow update keeps what kind of text this is
     return {k: v.astype(np.float32) for k, v in out.items()}
 
 
@@ -42,7 +51,7 @@ def _gate(x: np.ndarray) -> np.ndarray:
 
 
 def _step(w: Weights, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    given, kept = w["input"][word], state @ w["state"]
+    given, kept = w["input"][word] @ w["gates"] + w["gates_base"], state @ w["state"]
     gates = _gate(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])
     update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
     new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
@@ -50,26 +59,30 @@ def _step(w: Weights, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray,
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x / x.sum(1, keepdims=True)
+    """Softmax of each row, in place."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
-def _by_class(word: np.ndarray):
+def _by_class(word: np.ndarray, side: int):
     """(class, positions) of the words that have a class of several."""
-    kind = (word // PER_CLASS).astype(np.uint8)
+    kind = (word // side).astype(np.uint16)
     order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    return [(c, order[cuts[c] : cuts[c + 1]]) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
+    cuts = np.searchsorted(kind[order], np.arange(side + 1))
+    return [(c, order[cuts[c] : cuts[c + 1]]) for c in range(side) if cuts[c] < cuts[c + 1]]
 
 
 def log_chances(w: Weights, states: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Natural logarithm of each word's probability after its state."""
     logits = states @ w["class"] + w["class_base"]
-    kind = word // PER_CLASS
+    side = len(w["word"])
+    kind = word // side
     out = logits[np.arange(len(word)), kind] - np.log(np.exp(logits).sum(1))
-    for c, at in _by_class(word):
+    for c, at in _by_class(word, side):
         logits = states[at] @ w["word"][c] + w["word_base"][c]
-        out[at] += logits[np.arange(len(at)), word[at] % PER_CLASS] - np.log(np.exp(logits).sum(1))
+        out[at] += logits[np.arange(len(at)), word[at] % side] - np.log(np.exp(logits).sum(1))
     return out
 
 
@@ -81,7 +94,7 @@ def score_texts(w: Weights, words: np.ndarray, bounds: np.ndarray) -> np.ndarray
         texts = order[at : at + TOGETHER]
         size, first = sizes[texts], bounds[texts]
         state = np.zeros((len(texts), HIDDEN), np.float32)
-        before = np.full(len(texts), WORDS)
+        before = np.full(len(texts), len(w["input"]) - 1)
         for begin in range(0, int(size[0]) if len(size) else 0, WINDOW):
             states, targets, owners = [], [], []
             for t in range(begin, min(begin + WINDOW, int(size[0]))):
@@ -96,12 +109,13 @@ def score_texts(w: Weights, words: np.ndarray, bounds: np.ndarray) -> np.ndarray
     return out
 
 
-def gradients(w: Weights, before: np.ndarray, word: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray, float]:
+def gradients(w: Weights, before: np.ndarray, word: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
     """Gradient of the mean loss over one window, the state after it and the loss.
 
-    ``before`` and ``word`` are (texts, steps); words of -1 pad short texts.
+    ``before`` and ``word`` are (texts, steps); words of -1 pad short texts. The gradient
+    has for each weight the rows that the window touches and their values.
     """
-    steps, caches, states = before.shape[1], [], []
+    steps, caches, states, side, every = before.shape[1], [], [], len(w["word"]), slice(None)
     for t in range(steps):
         old = state
         state, *rest = _step(w, before[:, t], state)
@@ -109,43 +123,58 @@ def gradients(w: Weights, before: np.ndarray, word: np.ndarray, state: np.ndarra
         states.append(state)
     h, target = np.concatenate(states), word.T.ravel()
     real = np.flatnonzero(target >= 0)
-    count = max(len(real), 1)
-    grad = {k: np.zeros_like(v) for k, v in w.items()}
+    count = np.float32(max(len(real), 1))
     back = np.zeros_like(h)
     chance = _softmax(h[real] @ w["class"] + w["class_base"])
-    loss = -np.log(chance[np.arange(len(real)), target[real] // PER_CLASS]).sum()
-    chance[np.arange(len(real)), target[real] // PER_CLASS] -= 1
-    grad["class"], grad["class_base"] = h[real].T @ chance / count, chance.sum(0) / count
+    loss = -np.log(chance[np.arange(len(real)), target[real] // side]).sum()
+    chance[np.arange(len(real)), target[real] // side] -= 1
+    grad = {"class": (every, h[real].T @ chance / count), "class_base": (every, chance.sum(0) / count)}
     back[real] = chance @ w["class"].T / count
-    for c, at in _by_class(target[real]):
+    classes = _by_class(target[real], side)
+    of_word = np.zeros((len(classes), HIDDEN, side), np.float32)
+    of_base = np.zeros((len(classes), side), np.float32)
+    for i, (c, at) in enumerate(classes):
         at = real[at]
         chance = _softmax(h[at] @ w["word"][c] + w["word_base"][c])
-        loss -= np.log(chance[np.arange(len(at)), target[at] % PER_CLASS]).sum()
-        chance[np.arange(len(at)), target[at] % PER_CLASS] -= 1
-        grad["word"][c], grad["word_base"][c] = h[at].T @ chance / count, chance.sum(0) / count
+        loss -= np.log(chance[np.arange(len(at)), target[at] % side]).sum()
+        chance[np.arange(len(at)), target[at] % side] -= 1
+        of_word[i], of_base[i] = h[at].T @ chance / count, chance.sum(0) / count
         back[at] += chance @ w["word"][c].T / count
+    touched = np.array([c for c, _ in classes], np.int64)
+    grad |= {"word": (touched, of_word), "word_base": (touched, of_base)}
     back = back.reshape(steps, len(state), HIDDEN)
-    later = np.zeros_like(state)
+    later, of_state = np.zeros_like(state), np.zeros_like(w["state"])
+    of_given = np.empty((steps, len(state), 3 * HIDDEN), np.float32)
     for t in range(steps - 1, -1, -1):
         old, update, reset, new, kept = caches[t]
         total = back[t] + later
         of_new = total * update * (1 - new**2)
         of_gates = np.hstack([total * (new - old) * update * (1 - update), of_new * kept * reset * (1 - reset)])
-        np.add.at(grad["input"], before[:, t], np.hstack([of_gates, of_new]))
+        of_given[t] = np.hstack([of_gates, of_new])
         of_kept = np.hstack([of_gates, of_new * reset])
-        grad["state"] += old.T @ of_kept
+        of_state += old.T @ of_kept
         later = total * (1 - update) + of_kept @ w["state"].T
+    given, of_given = before.T.ravel(), of_given.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(given, kind="stable")
+    rows, first = np.unique(given[order], return_index=True)
+    grad["input"] = (rows, np.add.reduceat((of_given @ w["gates"].T)[order], first, axis=0))
+    grad |= {"gates": (every, w["input"][given].T @ of_given), "gates_base": (every, of_given.sum(0)), "state": (every, of_state)}
     return grad, state, loss / count
 
 
-def train(w: Weights, texts: np.ndarray, together: int = 32, rate: float = 0.01, seed: int = 0) -> Weights:
-    """One pass of Adam over rows of word numbers (-1 pads), by truncated backpropagation."""
+def train(w: Weights, texts: np.ndarray, rate: float = 0.01, seed: int = 0) -> Weights:
+    """One pass of Adam over rows of word numbers (-1 pads), by truncated backpropagation.
+
+    A step changes only the words and classes that occur in its window. Steps take more
+    texts together when there are many.
+    """
+    together = min(256, max(32, len(texts) // 64))
     w = {k: v.copy() for k, v in w.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    order, step = np.random.default_rng(seed).permutation(len(texts)), 0
+    order, step, rarer = np.random.default_rng(seed).permutation(len(texts)), 0, len(w["input"]) - 1
     for at in range(0, len(order), together):
         word = texts[order[at : at + together]].astype(np.int64)
-        before = np.hstack([np.full((len(word), 1), WORDS), np.where(word < 0, WORDS, word)[:, :-1]])
+        before = np.hstack([np.full((len(word), 1), rarer), np.where(word < 0, rarer, word)[:, :-1]])
         state = np.zeros((len(word), HIDDEN), np.float32)
         for begin in range(0, word.shape[1], WINDOW):
             part = word[:, begin : begin + WINDOW]
@@ -153,8 +182,9 @@ def train(w: Weights, texts: np.ndarray, together: int = 32, rate: float = 0.01,
                 break
             grad, state, _ = gradients(w, before[:, begin : begin + WINDOW], part, state)
             step += 1
-            for k, g in grad.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+            for k, (rows, g) in grad.items():
+                m = mean[k][rows] * np.float32(0.9) + np.float32(0.1) * g
+                s = square[k][rows] * np.float32(0.99) + np.float32(0.01) * g * g
+                mean[k][rows], square[k][rows] = m, s
+                w[k][rows] -= np.float32(rate / (1 - 0.9**step)) * m / (np.sqrt(s / np.float32(1 - 0.99**step)) + np.float32(1e-6))
     return w

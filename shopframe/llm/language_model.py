@@ -14,16 +14,18 @@ from shopframe.llm import gated_network as net
 from shopframe.llm.words import Words, hashed_words, signed
 from shopframe.session import ensure_work_dir
 
-#: Most frequent words whose counts every task holds (1 MB); the counts of others are joined.
+#: Most frequent words, which the network knows and whose counts every task holds; the counts of others are joined.
 FREQUENT = 1 << 16
 #: The word number of the end of a text.
 END = np.int64(0x1E57)
 #: Words in a training piece; the network learns from every piece of every text.
 PIECE = 128
 #: How word numbers are stored in the pieces.
-NUMBER = np.int16
+NUMBER = np.int32
 #: Training pieces per shard and round. Shards learn side by side, then their weights are averaged.
-SHARD_PIECES, MOST_SHARDS, ROUNDS = 8192, 1024, 3
+SHARD_PIECES, MOST_SHARDS, ROUNDS = 16384, 1024, 3
+#: Weights are averaged in slices of so many numbers, each slice by one task.
+SLICE = 1 << 15
 
 
 @dataclass
@@ -73,7 +75,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray) -> DataFrame:
+def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray, rarer: int) -> DataFrame:
     """All texts cut into pieces, as rows of word numbers, dealt in turn to the rounds of training."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +84,7 @@ def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray) -> DataF
             for words in hashed_words(batch["text"], lower=True):
                 codes, bounds = _tokens(words)
                 at, known = _look_up(frequent, codes)
-                number = np.where(known, numbers[at] if len(numbers) else 0, net.WORDS).astype(NUMBER)
+                number = np.where(known, numbers[at] if len(numbers) else 0, rarer).astype(NUMBER)
                 per_text = -(-np.diff(bounds) // PIECE)
                 text = np.repeat(np.arange(len(per_text)), per_text)
                 first = bounds[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text))
@@ -114,26 +116,24 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
                     w, seen = net.train(w, texts, rate=0.01 / (turn + 1), seed=turn), seen + len(rows)
             if seen:
                 flat = np.concatenate([v.ravel() for v in w.values()])
-                yield pa.record_batch({"seen": [seen], "flat": pa.array([flat.tobytes()], pa.binary())})
+                for at in range(0, len(flat), SLICE):
+                    yield pa.record_batch({"at": [at], "seen": [seen], "flat": pa.array([flat[at : at + SLICE].tobytes()], pa.binary())})
 
         def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, total = 0, 0.0
+            sums: dict[int, tuple] = {}
             for batch in batches:
-                for n, flat in zip(batch["seen"].to_pylist(), batch["flat"].to_pylist(), strict=True):
-                    seen, total = seen + n, total + n * np.frombuffer(flat, np.float32).astype(np.float64)
-            if seen:
-                flat = (total / seen).astype(np.float32).tobytes()
-                yield pa.record_batch({"seen": [seen], "flat": pa.array([flat], pa.binary())})
+                for at, n, flat in zip(*(batch[c].to_pylist() for c in ("at", "seen", "flat")), strict=True):
+                    seen, total = sums.get(at, (0, 0.0))
+                    sums[at] = seen + n, total + n * np.frombuffer(flat, np.float32).astype(np.float64)
+            for at, (seen, total) in sums.items():
+                yield pa.record_batch({"at": [at], "flat": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
 
         # Dealt without a key, so that the pieces of a much repeated text spread over all shards.
         part = pieces.where(F.col("turn") == turn).select("numbers").repartition(shards)
-        # One row of 400 kB per shard, averaged on the executors in two steps.
-        trained = part.mapInArrow(run, "seen long, flat binary")
-        for tasks in (round(MOST_SHARDS**0.5), 1):
-            trained = trained.repartition(tasks).mapInArrow(average, "seen long, flat binary")
-        trained = trained.collect()
+        trained = part.mapInArrow(run, "at long, seen long, flat binary")
+        trained = trained.repartition("at").mapInArrow(average, "at long, flat binary").collect()
         if trained:
-            flat = np.frombuffer(trained[0].flat, np.float32)
+            flat = np.concatenate([np.frombuffer(r.flat, np.float32) for r in sorted(trained, key=lambda r: r["at"])])
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {k: x.reshape(s) for (k, s), x in zip(shapes.items(), np.split(flat, cuts), strict=True)}
     return weights
@@ -149,14 +149,11 @@ def fit(docs: DataFrame) -> LanguageModel:
     top = counts.where(F.col("n") > least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     word, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     order = np.argsort(word)
-    numbers = np.minimum(np.arange(len(word)), net.WORDS)[order]
-    short = np.zeros(net.WORDS + 1)
-    short[: min(len(n), net.WORDS)] = n[: net.WORDS]
-    short[net.WORDS] = total - short.sum()
-    weights = _train_network(_pieces(docs, word[order], numbers).checkpoint(), net.start_weights(short))
     # Rarer words share their class's probability by count, one unseen word included.
-    rare_total = int(short[net.WORDS]) + max(distinct - net.WORDS, 0) + 1
-    return LanguageModel(counts, total, distinct, word[order], n[order], numbers, rare_total, weights)
+    rare_total = int(total - n.sum()) + distinct - len(word) + 1
+    pieces = _pieces(docs, word[order], order, net.room(len(word))).checkpoint()
+    weights = _train_network(pieces, net.start_weights(n, rare_total))
+    return LanguageModel(counts, total, distinct, word[order], n[order], order, rare_total, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,12 +170,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         logs = np.log10((m["frequent_counts"] + 1) / space)
-        # In the network's class of rarer words each has its share.
-        within = np.where(m["numbers"] < net.WORDS, 0.0, np.log10((m["frequent_counts"] + 1) / m["rare_total"]))
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             number, sizes = [], []
-            base, inner, known = (np.zeros(batch.num_rows) for _ in range(3))
+            base, known = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for words in hashed_words(batch["text"], lower=True):
                 codes, bounds = _tokens(words)
                 n = len(bounds) - 1
@@ -187,9 +182,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 part = slice(words.first, words.first + n)
                 at, owner = at[found], text[found]
                 base[part] = np.bincount(owner, logs[at], n)
-                inner[part] = np.bincount(owner, within[at], n)
                 known[part] = np.bincount(owner, minlength=n)
-                row = np.full(len(codes), net.WORDS, NUMBER)
+                row = np.full(len(codes), len(m["weights"]["input"]) - 1, NUMBER)
                 row[found] = m["numbers"][at]
                 number.append(row)
                 sizes.append(np.diff(bounds))
@@ -212,7 +206,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": ids, "word": ids, "times": np.zeros(len(ids), np.int64), "n_tokens": sizes,
-                    "n_known": known.astype(np.int64), "base": base, "score": score / np.log(10) + inner,
+                    "n_known": known.astype(np.int64), "base": base, "score": score / np.log(10),
                 }
             )
 

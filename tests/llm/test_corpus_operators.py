@@ -194,12 +194,21 @@ def test_language_model_beats_word_counts(spark):
 
 def test_network_learns_from_every_word(spark, docs, texts):
     none = np.zeros(0, np.int64)
-    pieces = language_model._pieces(docs, none, none).collect()
+    pieces = language_model._pieces(docs, none, none, 1).collect()
     size = np.dtype(language_model.NUMBER).itemsize
     assert sum(len(r.numbers) for r in pieces) == size * sum(len(WORD.findall(t or "")) + 1 for t in texts.values())
     assert {r.turn for r in pieces} == set(range(language_model.ROUNDS))
 
 
+def test_network_knows_every_frequent_word(spark):
+    # 3,000 made-up words, each always followed by the next one of its pair.
+    rng = random.Random(6)
+    text = lambda: " ".join(f"w{2 * k} w{2 * k + 1}" for k in (rng.randrange(1500) for _ in range(60)))
+    model = language_model.fit(spark.createDataFrame([(text(),) for _ in range(500)], "text string"))
+    assert model.distinct == 3001 and len(model.weights["input"]) > 3001
+    assert sorted(model.numbers) == list(range(3001)) and model.rare_total == 1
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
