@@ -2,9 +2,10 @@
 
 Each dimension is a query term and its column of values the term's postings. In one
 block of vectors a term can add at most ``max(q * highest, q * lowest)`` to a score.
-Terms with small ranges are non-essential: together they cannot lift a vector over
-the k-th best score found so far. Essential terms are scored for the whole block,
-the others only for vectors that are still competitive.
+The terms with the widest ranges, which make up three quarters of all ranges, are
+essential and scored for the whole block. The others are scored only for vectors that
+their bounds could still lift to the k-th best score found so far. That score decides
+which vectors go on, not which terms are essential; results are exact for any split.
 """
 
 from __future__ import annotations
