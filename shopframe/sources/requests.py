@@ -143,10 +143,10 @@ def to_int(c: Column) -> Column:
     return to_long(c).try_cast("int")
 
 
-def to_quantity(c: Column) -> Column:
-    """Units asked for, part units rounded up; more than ``MOST_UNITS`` reads as that many."""
+def to_quantity(c: Column, most: int = MOST_UNITS) -> Column:
+    """Units asked for, part units rounded up; more than ``most`` reads as that many."""
     units = F.when(c.rlike(NUMBER), c).try_cast("double")
-    return F.when(units > MOST_UNITS, MOST_UNITS).otherwise(F.ceil(units)).cast("long")
+    return F.when(units > most, most).otherwise(F.coalesce(to_long(c), F.ceil(units))).cast("long")
 
 
 def to_decimal(c: Column, precision: int = 12, scale: int = 2) -> Column:

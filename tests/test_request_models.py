@@ -279,6 +279,20 @@ def test_carts_equal_serial_model(spark, data_root, folder):
     assert ((judged.required > judged.available) == (judged.reason == "insufficient_stock")).all()
 
 
+def test_stock_report_tells_quantities_as_sent(spark, data_root):
+    # Made-up requests for more units than any stock has.
+    t = ShopTables(spark, f"{data_root}/sf0.001")
+    asked = {1: 99_999_999_999, 2: 10_000_000_001}
+    rows = [(i, "cart_add", f'{{"variantId": 1, "quantity": {n}}}') for i, n in asked.items()]
+    log = spark.createDataFrame(rows, "request_id long, kind string, body string").selectExpr(
+        "request_id", "timestamp_ntz'2024-01-01 00:00:00' ts", "kind", "'/cart' route", "'c' client_key",
+        "-1L user_id", "string(null) actor_name", "body",
+    )
+    told = {r.request_id: r for r in cart.apply_cart_requests(log, t.carts, t.variants)[1].collect()}
+    assert {i: r.requested for i, r in told.items()} == asked
+    assert all(r.required == r.requested and r.reason == "insufficient_stock" for r in told.values())
+
+
 # ---------------------------------------------------------------- product edits
 
 
