@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm import bpe, exact, language_model, lines, mixture, passages, quality, similar, vectors
+from shopframe.llm import bpe, exact, language_model, lines, merkle, mixture, passages, quality, similar, vectors
 
 #: Documents scoring lower are rejected.
 MIN_QUALITY = 0.3
@@ -92,3 +92,9 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's Merkle proof, checked on texts of which every second one, by the CRC-32 of its doc_id, lost its line feeds."""
+    tampered = F.when(fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    return merkle.prove_documents(_table(spark, root, "documents"), tampered)
