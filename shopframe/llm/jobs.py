@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm import bpe, exact, language_model, lines, merkle, mixture, passages, quality, similar, vectors
+from shopframe.llm import (
+    bpe,
+    codes,
+    exact,
+    language_model,
+    lines,
+    merkle,
+    mixture,
+    pages,
+    passages,
+    quality,
+    similar,
+    vectors,
+)
 
 #: Documents scoring lower are rejected.
 MIN_QUALITY = 0.3
@@ -94,6 +107,16 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as a four-byte code, with its error and that of its label."""
+    return codes.compress(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(_table(spark, root, "pages"))
+
+
 def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     """Every document's Merkle proof, checked on texts of which every second one, by the CRC-32 of its doc_id, lost its line feeds."""
     tampered = F.when(fold(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
