@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopframe.session import fresh_dir
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to the shared folder and read again, so that they are computed once and their size is known."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
 
 def group_key(column: str) -> F.Column:
     """A group's name as a string that is never null; sorted, null comes first, then the values' bytes."""

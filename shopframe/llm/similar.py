@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shopframe.llm.components import components
+from shopframe.llm.joins import join_groups, written
 from shopframe.llm.words import Runs, hashed_words, mix, signed
-from shopframe.session import fresh_dir
 
 #: A set's n-grams carry 50 bits of hash beside the number of their text in its block.
 _HASH_BITS = np.uint64(14)
@@ -53,8 +53,8 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketches(counts: np.ndarray, grams: np.ndarray) -> list[bytes]:
-    """Per set, how many n-grams fall in each of 2**k equal ranges of hashes, four to eight on average; 255 at most."""
-    width = 1 << np.ceil(np.log2(np.maximum(counts, 64) / 8)).astype(np.int64)
+    """Per set, how many n-grams fall in each of 2**k equal ranges of hashes, one or two on average; 255 at most."""
+    width = 1 << np.ceil(np.log2(np.maximum(counts, 64) / 2)).astype(np.int64)
     ends = np.cumsum(width)
     at = ((mix(grams) >> np.uint64(32)) * np.repeat(width, counts).astype(np.uint64)) >> np.uint64(32)
     tally = np.bincount(at.astype(np.int64) + np.repeat(ends - width, counts), minlength=int(width.sum()))
@@ -62,21 +62,23 @@ def _sketches(counts: np.ndarray, grams: np.ndarray) -> list[bytes]:
     return [data[end - n : end] for n, end in zip(width.tolist(), ends.tolist())]
 
 
-def may_link(counts: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
-    """Which sets can be linked with another one of the group.
+def may_link(counts: np.ndarray, sketches: list[bytes], percent: int, classes: np.ndarray) -> np.ndarray:
+    """Which sets can be linked with one of another class in the group.
 
-    Two sketches never differ by more than the sets do, so no link is ruled out.
+    Two sketches never differ by more than the sets do, so no link is ruled out. Sums of
+    eight neighbouring ranges tell most pairs apart; only the rest are compared range by range.
     """
     width = min(map(len, sketches))
-    rows = np.stack([np.frombuffer(s, np.uint8).reshape(width, -1).sum(1, dtype=np.int32) for s in sketches])
-    found = np.zeros(len(rows), bool)
-    for i, row in enumerate(rows):
+    fine = np.stack([np.frombuffer(s, np.uint8).reshape(width, -1).sum(1, dtype=np.int16) for s in sketches])
+    coarse = fine.reshape(len(fine), -1, 8).sum(2, dtype=np.int16)
+    found = np.zeros(len(fine), bool)
+    for i in range(len(fine)):
         if not found[i]:
-            near = np.abs(rows - row).sum(1) * (100 + percent) <= (counts + counts[i]) * (100 - percent)
-            near[i] = False
-            if near.any():
-                found |= near
-                found[i] = True
+            most = (counts + counts[i]) * (100 - percent)
+            near = np.flatnonzero((np.abs(coarse - coarse[i]).sum(1) * (100 + percent) <= most) & (classes != classes[i]))
+            near = near[np.abs(fine[near] - fine[i]).sum(1) * (100 + percent) <= most[near]]
+            found[near] = True
+            found[i] = len(near) > 0
     return found
 
 
@@ -202,6 +204,47 @@ def linked(counts: np.ndarray, grams: np.ndarray, percent: int) -> np.ndarray:
             return label[place]
 
 
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """Blocks (hub, low, high) that hold every set once, in the group with the least hub, and that hub in each."""
+    home = groups.groupBy("first").agg(F.min(F.struct("hub", "hub_first")).alias("home")).select("first", "home.*")
+    sizes = home.groupBy("hub", "hub_first").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("sides"))
+    dealt = join_groups(home.select("first", "hub"), sizes.select("hub", "sides"), "hub")
+    low = F.pmod(F.xxhash64("first"), F.col("sides")).cast("int").alias("low")
+    hubs = sizes.select("hub", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("low"), F.col("hub_first").alias("first"))
+    blocks = dealt.select("hub", low, "first").unionByName(hubs).distinct()
+    return blocks.select("hub", "low", F.lit(0).alias("high"), "first", F.col("first").alias("class"))
+
+
+def _open_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks that bring together the sets of every group that are not in one class yet.
+
+    The members of a group's largest class meet all others, and these meet each other.
+    """
+    classed = groups.join(classes.select(F.col("node").alias("first"), "component"), "first", "left").select(
+        "hub", "first", F.coalesce("component", "first").alias("class")
+    )
+    sides = lambda n: F.greatest(F.lit(1), F.ceil(n / GROUP_BLOCK)).cast("int")
+    sizes = (
+        classed.groupBy("hub", "class").agg(F.count("*").alias("n"))
+        .groupBy("hub").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
+        .where("n > main.n")
+        .select("hub", F.col("main.class").alias("main"), sides(F.col("main.n")).alias("mains"), sides(F.col("n") - F.col("main.n")).alias("others"))
+    )
+    rows = join_groups(classed, sizes, "hub")
+    side = lambda n: F.pmod(F.xxhash64("first"), n).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+    low, high = F.col("mains"), F.col("others")
+    with_main = F.transform(upto(low), lambda i: F.struct(i.alias("low"), side(high).alias("high")))
+    with_others = F.transform(
+        upto(high), lambda j: F.struct((low + F.least(j, side(high))).alias("low"), F.greatest(j, side(high)).alias("high"))
+    )
+    places = (
+        F.when(F.col("class") == F.col("main"), F.transform(upto(high), lambda j: F.struct(side(low).alias("low"), j.alias("high"))))
+        .when(high > 1, F.concat(with_main, with_others)).otherwise(with_main)
+    )
+    return rows.select("hub", F.explode(places).alias("place"), "first", "class").select("hub", "place.*", "first", "class")
+
+
 def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -210,41 +253,40 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     least ``percent`` / 100; component_id is the smallest doc_id reachable by links. Null,
     empty and blank texts have an empty set and no links. No link is lost: candidates come
     from an exact condition, not from samples. ``doc_id`` must be unique and not null.
+
+    Every set is compared in one of its groups first. After that only groups whose members are
+    still in several classes are opened, so that a large group of near copies is
+    not compared pair by pair. Candidates are written before their texts are fetched: Spark
+    then knows how many there are and doesn't shuffle all texts for a few.
     """
     texts = docs.select("doc_id", "text")
     sets = texts.mapInArrow(
         lambda batches: (out for b in batches for out in _describe(b, size)),
         "doc_id long, n_shingles long, code long, check long, sketch binary",
     )
-    key = ["code", "check", "n_shingles", "sketch"]
-    distinct = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"))
+    key = ["code", "check", "n_shingles"]
+    found = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("sketch").alias("sketch"))
+    distinct = written(found, "sets")
 
     def all_parts(batches):
         seen: set[int] = set()
         return (out for b in batches for out in _parts(b, size, percent, seen))
 
     meet = Window.partitionBy("part")
-    groups = (
+    shared = (
         texts.where("text is not null").mapInArrow(all_parts, "part long, code long")
         .select("code", F.min("code").over(meet).alias("hub"), F.max("code").over(meet).alias("top"))
         .where("hub < top").select("hub", "code").distinct()
     )
-    sides = F.greatest(F.lit(1), F.ceil(F.col("members") / GROUP_BLOCK)).cast("int")
-    sized = groups.groupBy("hub").agg(F.count("*").alias("members")).select("hub", sides.alias("sides"))
-    side = F.pmod(F.xxhash64("code"), F.col("sides")).cast("int")
+    names = distinct.groupBy("code").agg(F.collect_set("first").alias("firsts"))
+    hubs = names.select(F.col("code").alias("hub"), F.array_min("firsts").alias("hub_first"))
+    groups = written(shared.join(names, "code").join(hubs, "hub").select("hub", "hub_first", F.explode("firsts").alias("first")), "groups")
     block = ["hub", "low", "high"]
-    members = (
-        groups.join(sized, "hub").join(distinct.select("code", "first", "n_shingles", "sketch"), "code")
-        .withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-        .select("hub", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "first", "n_shingles", "sketch")
-    )
 
     def sift(group: pa.Table) -> pa.Table:
-        near = may_link(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent)
+        near = may_link(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent, group["class"].to_numpy())
         return group.select([*block, "first"]).filter(pa.array(near))
 
-    near = members.groupBy(*block).applyInArrow(sift, "hub long, low int, high int, first long")
-
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         found = [(c, g) for _, c, g in _sets(group["text"].chunk(0), size)]
@@ -253,13 +295,20 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
         away = label != np.arange(len(label))
         return pa.table({"a": ids[away], "b": ids[label[away]]})
 
-    links = (
-        near.join(texts.withColumnRenamed("doc_id", "first"), "first")
-        .groupBy(*block).applyInArrow(compare, "a long, b long")
-    )
-    classes = components(links)
+    def links(blocks: DataFrame) -> DataFrame:
+        near = blocks.join(distinct.select("first", "n_shingles", "sketch"), "first").groupBy(*block).applyInArrow(
+            sift, "hub long, low int, high int, first long"
+        )
+        return (
+            written(near, "near").join(texts.withColumnRenamed("doc_id", "first"), "first")
+            .groupBy(*block).applyInArrow(compare, "a long, b long")
+        )
+
+    classes = components(links(_first_blocks(groups)))
+    known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    classes = components(known.unionByName(links(_open_blocks(groups, classes))))
     return (
-        sets.join(distinct, key, "left")
+        sets.join(distinct.drop("sketch"), key, "left")
         .join(classes.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     )
@@ -270,13 +319,10 @@ def drop_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
 
     Rows are numbered and written once, so a doc_id may be null (it comes last) or repeated.
     """
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "similar")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
     sets = similar_sets(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = (
-        sets.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-        .groupBy("component_id").agg(F.min(place)["_row"].alias("_row")).select("_row")
-    )
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    classes = sets.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    best = classes.groupBy("component_id").agg(F.min(place)["_row"].alias("best"), F.count("*").alias("n")).where("n > 1")
+    dropped = written(classes.join(best, "component_id").where("_row != best").select("_row"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
