@@ -100,13 +100,14 @@ def size_classes(percent: int, most: int) -> list[tuple[int, int, int]]:
 
     Sets of two sizes can be linked only within a class or between neighbours. With D the
     most n-grams by which linked sets of a class or the one below differ, D + 1 parts
-    leave one equal part. Spare parts allow for parts that are empty in both sets.
+    leave one equal part. Spare parts allow for parts that are empty in both sets: a set
+    joins groups for empty parts only if it has more of them than that.
     """
     out, low = [], 1
     while low <= most:
         high = max(low, -(-low * 100 // percent) - 1)
         differ = 2 * high * (100 - percent) // (100 + percent)
-        spare = 1 + differ // 32
+        spare = 2 + differ // 16
         out.append((low, differ + 1 + spare, spare))
         low = high + 1
     return out
@@ -144,7 +145,8 @@ def _parts(batch: pa.RecordBatch, size: int, percent: int, seen: set[int]) -> It
             codes, owners = [mix(sums + label)], [text[new]]
             full = np.bincount(text[new], minlength=len(counts))
             for i in np.flatnonzero(fresh & (parts.astype(np.int64) - full > spare)):
-                empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), at[new][text[new] == i])
+                # Of the empty parts that two sets share, more than spare ones, the last is never among either's first spare ones.
+                empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), at[new][text[new] == i])[int(spare[i]) :]
                 codes.append(mix((np.uint64(kind[i]) << np.uint64(32)) + empty))
                 owners.append(np.full(len(empty), i))
             yield pa.record_batch(
