@@ -156,3 +156,22 @@ def keyed_position(df: DataFrame, key: str, order: list, name: str = "position")
     """Add a 1-based position within each key by ``order``, split like the scans above."""
     counted = keyed_running_sum(df.withColumn("_one", F.lit(1)), key, order, ["_one"])
     return counted.withColumn(name, (F.col("_one_before") + 1).cast("int")).drop("_one", "_one_before")
+
+
+def latest_before(rows: DataFrame, events: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` with ``value`` and ``<value>_count``: the last event of their key before them, and how many there were.
+
+    Both frames have ``key``, ts and request_id, by which they are ordered; ``events`` has ``value``,
+    which is null in the result for rows without an earlier event. Events are numbered per key
+    by a running sum, so a key with most of the rows is split over many tasks.
+    """
+    count, order = f"{value}_count", ["ts", "request_id"]
+    marks = events.select(key, *order, F.lit(1).alias(count), value).unionByName(
+        rows.select(key, *order).distinct().withColumn(count, F.lit(0)), allowMissingColumns=True
+    )
+    placed = keyed_running_sum(marks, key, [*order, count], [count])
+    numbered = placed.where(F.col(count) == 1).select(key, value, (F.col(f"{count}_before") + 1).alias(count))
+    seen = placed.where(F.col(count) == 0).select(key, *order, F.col(f"{count}_before").alias(count))
+    return rows.join(seen.join(numbered, [key, count], "left"), [key, *order], "left").withColumn(
+        count, F.coalesce(count, F.lit(0).cast("long"))
+    )

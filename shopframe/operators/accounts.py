@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.ranking import assign_ids, max_id
-from shopframe.operators.customers import classify_logins
+from shopframe.functions.scan import latest_before
+from shopframe.operators.customers import account_mail_outbox, check_tokens, classify_logins, first_user_by
 from shopframe.session import ensure_work_dir
 from shopframe.sources.requests import json_requests, to_bool, to_long
 from shopframe.sources.request_tables import typed
@@ -126,19 +127,9 @@ USER_KINDS = ["profile_update", "user_status", "user_delete", "verify_email", "l
 PROFILE_FIELDS = [("name", "string"), ("surname", "string"), ("tel", "string"), ("birthday", "date"), ("gender", "string")]
 
 
-def apply_user_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """The user table after profile edits, bans, deletions, verifications and logins."""
-    reqs = json_requests(requests, USER_KINDS).withColumn("_key", _key())
+def _account_events(reqs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Status changes of known users, and each user's first deletion (``_d``) and verification (``_v``)."""
     known = users.select(F.col("id").alias("uid"))
-
-    profile = reqs.where(F.col("kind") == "profile_update").withColumnRenamed("user_id", "uid").join(known, "uid", "left_semi")
-    last_profile = profile.groupBy("uid").agg(
-        F.max_by(
-            F.struct(*[typed(F.col(f"j.{f}"), t).alias(f) for f, t in PROFILE_FIELDS], F.col("ts")),
-            F.col("_key"),
-        ).alias("_p")
-    )
-
     status = reqs.where(F.col("kind") == "user_status").select(
         to_long(F.col("j.userId")).alias("uid"), "ts", "_key", to_bool(F.col("j.isActive")).alias("value")
     ).join(known, "uid", "left_semi")
@@ -146,20 +137,97 @@ def apply_user_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     deletes = reqs.where(F.col("kind") == "user_delete").withColumnRenamed("user_id", "uid").join(
         users.where(F.col("deleted_at").isNull()).select(F.col("id").alias("uid")), "uid", "left_semi"
     )
-    first_delete = deletes.groupBy("uid").agg(F.min("_key").alias("_d"))
-
-    active_events = status.select("uid", "_key", "value").unionByName(
-        first_delete.select("uid", F.col("_d").alias("_key"), F.lit(False).alias("value"))
-    )
-    last_active = active_events.groupBy("uid").agg(F.max_by(F.struct("value"), F.col("_key")).alias("_a"))
-
     holders = users.where(F.col("verification_token").isNotNull()).groupBy(
         F.col("verification_token").alias("token")
     ).agg(F.min_by(F.struct(F.col("id").alias("uid"), F.col("verification_expires_at").alias("exp")), F.col("id")).alias("_h"))
     verify = reqs.where(F.col("kind") == "verify_email").select("ts", "_key", F.col("j.token").alias("token")).join(
         holders, "token"
     ).where(F.col("_h.exp").isNotNull() & (F.col("ts") <= F.col("_h.exp")))
-    first_verify = verify.groupBy(F.col("_h.uid").alias("uid")).agg(F.min("_key").alias("_v"))
+    return (
+        status, deletes.groupBy("uid").agg(F.min("_key").alias("_d")),
+        verify.groupBy(F.col("_h.uid").alias("uid")).agg(F.min("_key").alias("_v")),
+    )
+
+
+def _activity(status: DataFrame, first_delete: DataFrame) -> DataFrame:
+    """Every moment at which an account became active or inactive."""
+    return status.select("uid", "_key", "value").unionByName(
+        first_delete.select("uid", F.col("_d").alias("_key"), F.lit(False).alias("value"))
+    )
+
+
+def account_outcomes(requests: DataFrame, users: DataFrame, signups: DataFrame) -> DataFrame:
+    """request_id, outcome and ``ok`` of every account request but sign-ups, each judged at its own moment.
+
+    ``users`` are the stored accounts, ``signups`` the decisions on sign-ups; an admitted one is a
+    verified, active account from then on. Logins see the verifications, bans and deletions before them; a
+    verification token works once; changes need a stored user, and only the first deletion counts.
+    """
+    reqs = json_requests(requests, USER_KINDS).withColumn("_key", _key())
+    status, first_delete, first_verify = _account_events(reqs, users)
+    born = signups.where("admitted").select("username", "email", _key().alias("_born"))
+    everyone = users.unionByName(admitted_users(signups, users))
+
+    logins = reqs.where(F.col("kind") == "login").select(
+        "request_id", "ts", "_key", F.col("j.username").alias("username"), F.coalesce(to_bool(F.col("j.passwordOk")), F.lit(False)).alias("_pw")
+    )
+    logins = logins.join(first_user_by(everyone, "username"), "username", "left").withColumn("uid", F.col("_u._k0"))
+    active = _activity(status, first_delete).select("uid", "_key.*", F.struct("value").alias("active"))
+    logins = latest_before(logins, active, "uid", "active").join(first_delete, "uid", "left").join(first_verify, "uid", "left")
+    logins = logins.join(born.select("username", "_born"), "username", "left")
+    unborn = F.col("_born").isNotNull() & (F.col("_born") > F.col("_key"))
+    is_active = F.when(F.col("active").isNotNull(), F.col("active.value")).otherwise(F.col("_u.is_active"))
+    outcome = (
+        F.when(F.col("_u").isNull() | unborn | ~F.col("_pw"), F.lit("invalid_credentials"))
+        .when(~F.col("_u.is_verify") & ~F.coalesce(F.col("_v") < F.col("_key"), F.lit(False)), F.lit("user_not_verify"))
+        .when(~F.coalesce(is_active, F.lit(False)), F.lit("user_not_active"))
+        .when(F.col("_u.deleted_at").isNotNull() | F.coalesce(F.col("_d") < F.col("_key"), F.lit(False)), F.lit("user_deleted"))
+        .otherwise(F.lit("SUCCESS"))
+    )
+    logins = logins.select("request_id", outcome.alias("outcome"))
+
+    tokens = check_tokens(requests, users).join(first_verify, F.col("user_id") == F.col("uid"), "left")
+    used = (F.col("kind") == "verify_email") & (F.col("outcome") == "valid") & (F.col("_v.request_id") != F.col("request_id"))
+    tokens = tokens.select("request_id", F.when(used, F.lit("unknown")).otherwise(F.col("outcome")).alias("outcome"))
+
+    due = account_mail_outbox(requests, everyone).join(requests.select("request_id", "ts").distinct(), "request_id")
+    due = due.join(first_verify, F.col("user_id") == F.col("uid"), "left").join(born.select("email", "_born"), "email", "left")
+    verified = (F.col("mail") == "verification") & F.coalesce(F.col("_v") < _key(), F.lit(False))
+    unborn = F.coalesce((F.col("_born") > _key()), F.lit(False))
+    due = due.where(~verified & ~unborn).select("request_id").distinct().withColumn("_due", F.lit("due"))
+    mails = requests.where(F.col("kind").isin("mail_resend", "mail_forgot")).select("request_id").distinct()
+    mails = mails.join(due, "request_id", "left").select("request_id", F.coalesce("_due", F.lit("not_due")).alias("outcome"))
+
+    changes = reqs.where(F.col("kind").isin("profile_update", "user_status", "user_delete"))
+    target = F.when(F.col("kind") == "user_status", to_long(F.col("j.userId"))).otherwise(F.col("user_id"))
+    changes = changes.select("request_id", "kind", target.alias("uid")).join(
+        users.select(F.col("id").alias("uid"), F.lit(True).alias("_known")), "uid", "left"
+    ).join(first_delete, "uid", "left")
+    gone = (F.col("kind") == "user_delete") & ~F.col("_d.request_id").eqNullSafe(F.col("request_id"))
+    changes = changes.select(
+        "request_id",
+        F.when(F.col("_known").isNull(), F.lit("unknown_user")).when(gone, F.lit("user_deleted")).otherwise(F.lit("applied")).alias("outcome"),
+    )
+    found = logins.unionByName(tokens).unionByName(mails).unionByName(changes)
+    return found.withColumn("ok", F.col("outcome").isin("SUCCESS", "valid", "due", "applied"))
+
+
+def apply_user_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The user table after profile edits, bans, deletions, verifications and logins."""
+    reqs = json_requests(requests, USER_KINDS).withColumn("_key", _key())
+    known = users.select(F.col("id").alias("uid"))
+
+    profile = reqs.where(F.col("kind") == "profile_update").withColumnRenamed("user_id", "uid").join(known, "uid", "left_semi")
+    last_profile = profile.groupBy("uid").agg(
+        F.max_by(
+            F.struct(*[typed(F.col(f"j.{f}"), t).alias(f) for f, t in PROFILE_FIELDS], F.col("ts")),
+            F.col("_key"),
+        ).alias("_p")
+    )
+
+    status, first_delete, first_verify = _account_events(reqs, users)
+    active_events = _activity(status, first_delete)
+    last_active = active_events.groupBy("uid").agg(F.max_by(F.struct("value"), F.col("_key")).alias("_a"))
 
     logins = classify_logins(requests, users).where(F.col("outcome") == "SUCCESS")
     last_login = logins.groupBy(F.col("user_id").alias("uid")).agg(F.max("ts").alias("_login"))

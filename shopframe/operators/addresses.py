@@ -70,6 +70,21 @@ def address_decisions(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     return reqs.where(F.col("kind") == "address_add").withColumn("is_new", F.lit(True)).unionByName(decided)
 
 
+def address_spans(decisions: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every address that ever was, as first written, with ``since`` and ``until`` (null if open).
+
+    The id of an added address is the request_id of its add.
+    """
+    ok = decisions.where(F.col("reject_reason").isNull())
+    deleted = ok.where(F.col("kind") == "address_delete").groupBy(F.col("target").alias("id"), "is_new").agg(F.min("_key").alias("until"))
+    stored = addresses.withColumn("is_new", F.lit(False)).withColumn("since", F.lit(None).cast(decisions.schema["_key"].dataType))
+    added = ok.where(F.col("kind") == "address_add").join(addresses.select(F.col("id").alias("target")), "target", "left_anti").select(
+        F.col("target").alias("id"), "user_id", *[F.col(f"j.{k}").alias(c) for k, c in ADDRESS_FIELDS.items()],
+        F.lit(False).alias("is_default"), F.col("ts").alias("created_at"), F.lit(True).alias("is_new"), F.col("_key").alias("since"),
+    )
+    return stored.unionByName(added).join(deleted, ["id", "is_new"], "left").drop("is_new")
+
+
 def apply_address_requests(requests: DataFrame, addresses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The address book after all requests, and the refused requests.
 

@@ -6,21 +6,21 @@ its variants (in order of appearance, quantities summed per variant) that is
 unknown or short of the stock left by earlier *accepted* requests. A refused
 request takes no stock, so a single running sum per variant is not enough.
 
-The admission is computed in rounds over the whole batch. For every line let
-``lo`` be the quantity taken by earlier accepted requests on its variant and
-``hi`` that of earlier accepted or still undecided ones. A line surely
-passes when ``hi + qty <= stock`` and surely fails when ``lo + qty > stock``.
-A request is decided once its first line that does not surely pass surely
-fails (refused) or when all its lines surely pass (accepted). The earliest
-undecided request always decides, so the rounds end, and the result equals
-the serial replay. Each round's decisions are checkpointed to cut lineage.
-The running sums per variant are keyed scans, so the bestseller variant is
-spread over many tasks, and each round only rescans variants that still
-have an open request.
+The admission is computed in rounds over the requests still open. For every line
+let ``hi`` be the quantity that earlier open requests ask of its stock. A line surely
+passes when ``hi + qty <= stock`` and surely fails when ``qty > stock``. A request is
+decided once its first line that does not surely pass surely fails (refused) or when
+all its lines surely pass (accepted). What accepted requests take is then taken off the stock and
+only open requests go on. That is exact: a request is accepted only where all earlier
+open ones fit as well, so no order among them matters. The earliest open request
+always decides, so the rounds end, and the result equals the serial replay. The running sums
+are keyed scans, so the bestseller variant is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +50,10 @@ def checkout_requests(requests: DataFrame) -> DataFrame:
 
 
 def checkout_lines(reqs: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
-    """One line per (request, variant): summed quantity, first position, stock and price."""
+    """One line per (request, variant): summed quantity, first position, stock and price.
+
+    ``pool`` names the stock that a line draws from; lines of one pool have the same ``stock``.
+    """
     raw = reqs.select("request_id", "ts", F.posexplode("items").alias("pos", "item")).select(
         "request_id", "ts", "pos",
         to_long(F.col("item.variantId")).alias("variant_id"),
@@ -62,7 +65,9 @@ def checkout_lines(reqs: DataFrame, variants: DataFrame, products: DataFrame) ->
     catalog = variants.select(
         F.col("id").alias("variant_id"), "product_id", F.col("stock_quantity").alias("stock"), "price", "size_id", "color_id"
     ).join(products.select(F.col("id").alias("product_id"), "product_name"), "product_id")
-    return lines.join(catalog, "variant_id", "left").withColumn("known", F.col("product_id").isNotNull())
+    return lines.join(catalog, "variant_id", "left").withColumn("known", F.col("product_id").isNotNull()).withColumn(
+        "pool", F.col("variant_id").cast("string")
+    )
 
 
 def _first_blocking(status: Column) -> Column:
@@ -83,57 +88,44 @@ def admit_checkouts(
     spark = reqs.sparkSession
     ensure_work_dir(spark)
     owned = addresses.select(F.col("id").alias("address_id"), "user_id", F.lit(True).alias("_addr_ok"))
-    has_unknown = lines.groupBy("request_id").agg(F.max((~F.col("known")).cast("int")).alias("_doomed"))
     state = (
         reqs.select("request_id", "ts", "address_id", "user_id")
         .join(owned, ["address_id", "user_id"], "left")
-        .join(has_unknown, "request_id", "left")
         .select(
             "request_id",
             "ts",
-            F.coalesce(F.col("_doomed") == 1, F.lit(False)).alias("doomed"),
             F.when(F.col("_addr_ok").isNull(), F.lit(REFUSED)).otherwise(F.lit(UNDECIDED)).alias("state"),
             F.when(F.col("_addr_ok").isNull(), F.lit("address_not_found")).alias("reject_reason"),
         )
         .checkpoint(eager=True)
     )
-    line_cols = lines.select("request_id", "variant_id", "first_pos", "qty", "stock", "known").checkpoint(eager=True)
-    rounds, before = 0, None
+    # What later rounds can still need: open requests with their lines, and the stock left in each pool.
+    open_lines = (
+        lines.select("request_id", "ts", "pool", "first_pos", "qty", "stock", "known")
+        .join(state.where(F.col("state") == UNDECIDED).select("request_id"), "request_id")
+        .checkpoint(eager=True)
+    )
+    rounds, before, settled = 0, None, []
     while True:
-        undecided = state.where(F.col("state") == UNDECIDED).count()
+        undecided = open_lines.select("request_id").distinct().count()
         if undecided == 0:
             break
         rounds += 1
         if undecided == before:
             raise RuntimeError(f"{undecided} checkouts cannot be decided")
         before = undecided
-        live = line_cols.join(state.where(F.col("state") != REFUSED), "request_id")
-        # Only variants with an open request can change any decision this round.
-        open_variants = live.where((F.col("state") == UNDECIDED) & F.col("known")).select("variant_id").distinct()
-        active = live.where(F.col("known")).join(open_variants, "variant_id", "left_semi").select(
-            "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
-            ((F.col("state") == ACCEPTED).cast("long") * F.col("qty")).alias("_takes"),
-            ((~F.col("doomed")).cast("long") * F.col("qty")).alias("_may"),
+        sums = keyed_running_sum(open_lines.where("known"), "pool", ["ts", "request_id"], ["qty"])
+        scored = sums.withColumnRenamed("qty_before", "hi").unionByName(
+            open_lines.where(~F.col("known")).withColumn("hi", F.lit(0).cast("long"))
         )
-        sums = keyed_running_sum(active, "variant_id", ["ts", "request_id"], ["_takes", "_may"])
-        scored = sums.select(
-            "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
-            F.col("_takes_before").alias("lo"), F.col("_may_before").alias("hi"),
-        ).unionByName(
-            live.where(~F.col("known")).select(
-                "request_id", "ts", "variant_id", "first_pos", "qty", "stock", "state",
-                F.lit(0).cast("long").alias("lo"), F.lit(0).cast("long").alias("hi"),
-            )
-        )
-        open_lines = scored.where(F.col("state") == UNDECIDED)
         status = (
             F.when(F.col("stock").isNull(), F.lit("variant_not_found"))
             .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
-            .when(F.col("lo") + F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
+            .when(F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
             .otherwise(F.lit("WAIT"))
         )
         decided = (
-            open_lines.groupBy("request_id")
+            scored.groupBy("request_id")
             .agg(_first_blocking(status).alias("_b"))
             .select(
                 "request_id",
@@ -143,16 +135,26 @@ def admit_checkouts(
                 .alias("_new"),
                 F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
             )
+            .checkpoint(eager=True)
         )
-        state = (
-            state.join(decided, "request_id", "left")
-            .select(
-                "request_id", "ts", "doomed",
-                F.coalesce(F.col("_new"), F.col("state")).alias("state"),
-                F.coalesce(F.col("reject_reason"), F.col("_why")).alias("reject_reason"),
-            )
+        settled.append(decided.where(F.col("_new") != UNDECIDED))
+        taken = (
+            open_lines.join(decided.where(F.col("_new") == ACCEPTED).select("request_id"), "request_id")
+            .groupBy("pool").agg(F.sum("qty").alias("_taken"))
+        )
+        open_lines = (
+            open_lines.join(decided.where(F.col("_new") == UNDECIDED).select("request_id"), "request_id")
+            .join(taken, "pool", "left")
+            .withColumn("stock", F.col("stock") - F.coalesce("_taken", F.lit(0))).drop("_taken")
             .checkpoint(eager=True)
         )
+    if settled:
+        found = reduce(DataFrame.unionByName, settled)
+        state = state.join(found, "request_id", "left").select(
+            "request_id", "ts", F.coalesce("_new", "state").alias("state"), F.coalesce("reject_reason", "_why").alias("reject_reason")
+        )
+    # A request without any line has nothing that could be refused.
+    state = state.withColumn("state", F.when(F.col("state") == UNDECIDED, F.lit(ACCEPTED)).otherwise(F.col("state")))
     return state.select(
         "request_id", "ts", (F.col("state") == ACCEPTED).alias("accepted"), "reject_reason"
     ).withColumn("rounds", F.lit(rounds))
@@ -189,7 +191,19 @@ def place_orders(
     left after pruning), ``audit`` (one ORDER_CREATED row per new order).
     """
     reqs = checkout_requests(requests)
-    lines = checkout_lines(reqs, variants, products)
+    return create_orders(reqs, checkout_lines(reqs, variants, products), addresses, variants, lookups, carts, order_lines)
+
+
+def create_orders(
+    reqs: DataFrame,
+    lines: DataFrame,
+    addresses: DataFrame,
+    variants: DataFrame,
+    lookups: DataFrame,
+    carts: DataFrame,
+    order_lines: DataFrame,
+) -> dict[str, DataFrame]:
+    """``place_orders`` for prepared requests and lines, as ``checkout_requests`` and ``checkout_lines`` give them."""
     decisions = admit_checkouts(reqs, lines, addresses)
     sums = lines.groupBy("request_id").agg(
         total(F.sum(F.coalesce(F.col("price"), F.lit(0)) * F.col("qty"))).alias("items_total"),

@@ -132,6 +132,30 @@ def product_edit_decisions(requests: DataFrame, products: DataFrame, variants: D
     return d.withColumn("reject_reason", reason).drop("_known", "_foreign")
 
 
+def stock_settings(decisions: DataFrame, variants: DataFrame) -> DataFrame:
+    """What every applied edit and deletion sets its product's stored variants to: variant_id, ts, request_id, setting.
+
+    A setting is the variant's stock and price from then on. An edit sets both for the variants it
+    lists; the stock of all others becomes 0 and their price stays.
+    """
+    ok = decisions.where(F.col("reject_reason").isNull())
+    listed = ok.where(F.col("kind") == "product_update").select("request_id", F.posexplode("j.variants").alias("pos", "e"))
+    listed = listed.groupBy("request_id", to_long(F.col("e.variantId")).alias("variant_id")).agg(
+        F.max_by(_variant_struct(F.col("e")), "pos").alias("v")
+    )
+    rows = variants.select(F.col("id").alias("variant_id"), "product_id", F.col("price").alias("stored_price")).join(ok.select("request_id", "ts", "product_id"), "product_id")
+    so_far = Window.partitionBy("variant_id").orderBy("ts", "request_id")
+    price = F.last(F.when(F.col("v").isNotNull(), F.struct(F.col("v.price").alias("price"))), ignorenulls=True).over(so_far)
+    return (
+        rows.join(listed, ["request_id", "variant_id"], "left")
+        .withColumn("_price", F.coalesce(price, F.struct(F.col("stored_price").alias("price"))))
+        .select(
+            "variant_id", "ts", "request_id",
+            F.struct(F.coalesce("v.stock_quantity", F.lit(0)).alias("stock"), F.col("_price.price").alias("price")).alias("setting"),
+        )
+    )
+
+
 def apply_product_edits(
     requests: DataFrame, products: DataFrame, variants: DataFrame, images: DataFrame
 ) -> dict[str, DataFrame]:

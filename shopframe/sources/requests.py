@@ -174,9 +174,10 @@ def _blank(field: str) -> Column:
     return ~F.col(f"j.{field}").rlike(r"\S")
 
 
-def _not_positive(field: str) -> Column:
-    v = to_decimal(F.col(f"j.{field}"), 18, 4)
-    return v.isNull() | (v <= 0)
+def _not_positive(value: Column) -> Column:
+    """No number, or not above zero; compared as a double, so that no number is too small or too large."""
+    number = F.when(value.rlike(NUMBER), value).try_cast("double")
+    return number.isNull() | (number <= 0)
 
 
 def reject_reason(kinds: list[str] | None = None) -> Column:
@@ -208,12 +209,9 @@ def reject_reason(kinds: list[str] | None = None) -> Column:
             continue
         cond = F.lit(False)
         for f in fields:
-            cond = cond | _not_positive(f)
+            cond = cond | _not_positive(F.col(f"j.{f}"))
         if k == "checkout":
-            cond = cond | F.exists(
-                F.col("j.items"),
-                lambda i: F.coalesce(to_decimal(i["quantity"], 18, 4), F.lit(0)) <= 0,
-            )
+            cond = cond | F.exists(F.col("j.items"), lambda i: _not_positive(i["quantity"]))
         bad = bad | ((kind == k) & cond)
     for k, fields in TEXTS.items():
         if not wanted(k):
