@@ -162,8 +162,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words are runs of characters other than ASCII white space, A-Z lower-cased; the end of
     the text is a token too, so null and empty texts have one. ``base_score`` is the log10
     likelihood under add-one word counts, ``score`` under the network, whose state runs
-    through the whole text. Unseen words have count 0. ``doc_id`` must be unique.
+    through the whole text. Unseen words have count 0. ``doc_id`` must be unique;
+    texts without one are left out.
     """
+    docs = docs.where("doc_id is not null")
     shared = docs.sparkSession.sparkContext.broadcast(model.with_counts_only())
     space = float(model.total + model.distinct + 1)
 

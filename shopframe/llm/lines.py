@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 12
 
 
+def _bare(line) -> F.Column:
+    return F.trim(line, F.lit(" \t\x0b\x0c\r"))
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    line = F.trim(F.col("line"))
+    """The lines of every text with its key: doc_id, or a hash of the text where there is none."""
+    line = _bare(F.col("line"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key")
     return (
-        docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "site", F.xxhash64(line).alias("line_hash"), F.char_length(line).alias("line_size"))
+        docs.select(key, F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
+        .select("key", "site", F.xxhash64(line).alias("line_hash"), F.char_length(line).alias("line_size"))
         .where("line_size > 0")
     )
 
@@ -46,7 +52,7 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5, marg
 def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``docs`` without its cross-site lines; adds n_lines and n_removed.
 
-    Lines are compared without outer spaces; blank lines stay. Null and empty texts
+    Lines are compared without outer white space; blank lines stay. Null and empty texts
     stay as they are with no line removed; null sites count as no site. The text of a
     document that consists of shared lines alone becomes empty. Columns that the input
     already has under the new names are replaced.
@@ -55,17 +61,17 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 5)
     found = (
         _lines(docs, site)
         .join(shared, ["line_hash", "line_size"])
-        .groupBy("doc_id")
+        .groupBy("key")
         .agg(F.collect_set("line_hash").alias("_shared"))
     )
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(F.trim(x))))
+    kept = F.filter(lines, lambda x: ~F.array_contains("_shared", F.xxhash64(_bare(x))))
     return (
         docs.drop("n_lines", "n_removed")
-        .join(found, "doc_id", "left")
+        .join(found.withColumnRenamed("key", "_key"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")) == F.col("_key"), "left")
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
         .withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
         .withColumn("n_removed", F.when(F.col("_kept").isNotNull(), F.col("n_lines") - F.size("_kept")).otherwise(0))
         .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
-        .drop("_kept", "_shared")
+        .drop("_kept", "_shared", "_key")
     )

@@ -24,7 +24,8 @@ def repetition_rates(
 
     ``weights`` gives relative target shares by source; sources it does not name get
     none. Without it a source's share is its row count to the power ``temperature``,
-    which raises small sources and lowers a dominant one. The mixture has ``epochs``
+    which raises small sources and lowers a dominant one. Where no source of ``docs`` has a
+    weight, all rates are 0. The mixture has ``epochs``
     times the rows of ``docs`` on average. ``cumulative`` holds the Poisson
     distribution function at 0, 1, 2, ... up to where the tail is below 1e-15.
     """
@@ -37,7 +38,7 @@ def repetition_rates(
             share = F.when(F.col("source") == source, float(weight)).otherwise(share)
     sizes = sizes.withColumn("share", share)
     total = sizes.agg(F.sum("n").alias("rows"), F.sum("share").alias("shares"))
-    rate = F.col("share") / F.col("shares") * F.col("rows") * F.lit(epochs) / F.col("n")
+    rate = F.when(F.col("shares") > 0, F.col("share") / F.nullif("shares", F.lit(0.0)) * F.col("rows") * F.lit(epochs) / F.col("n"))
     # Means above 64 are split off as whole repetitions, so that exp(-mean) stays a normal number.
     whole = F.greatest(F.floor(F.col("rate")) - 64, F.lit(0).cast("long"))
     steps = F.sequence(F.lit(1), F.ceil(F.col("mean") + 12 * F.sqrt("mean") + 20).cast("int"))
@@ -54,7 +55,7 @@ def repetition_rates(
     )
     return (
         sizes.join(F.broadcast(total))
-        .withColumn("rate", rate)
+        .withColumn("rate", F.coalesce(rate, F.lit(0.0)))
         .withColumn("whole", whole)
         .withColumn("mean", F.col("rate") - F.col("whole"))
         .select("source", "rate", "whole", terms["sums"].alias("cumulative"))
@@ -75,7 +76,7 @@ def mix_sources(
     come out no, one or several times; ``copy`` numbers its repetitions from 1. The
     result is dealt over partitions and ordered within them by a hash, so equal
     documents and equal sources lie apart. The same seed gives the same mixture.
-    Null sources form one source; texts are not looked at.
+    Null sources form one source. Documents without a doc_id are drawn by all their columns.
     """
     rates = repetition_rates(docs, weights, temperature, epochs).select(
         F.col("source").alias("_source"), "whole", "cumulative"
@@ -84,15 +85,16 @@ def mix_sources(
     rates = rates.checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    drawn = F.col("whole") + F.size(F.filter("cumulative", lambda p: p < _uniform(F.lit(seed), F.col("doc_id"))))
-    columns = [c for c in docs.columns if c != "copy"]
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")
+    name = [F.col("row.doc_id"), F.when(F.col("row.doc_id").isNull(), F.xxhash64("row"))]
+    drawn = F.col("whole") + F.size(F.filter("cumulative", lambda p: p < _uniform(F.lit(seed), *name)))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), *name, "copy")
     return (
-        docs.drop("copy")
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_n", drawn.cast("int"))
-        .where("_n > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "copy")).alias("row"))
+        .join(rates, F.col("row.source").eqNullSafe(F.col("_source")))
+        .select("row", drawn.cast("int").alias("n"))
+        .where("n > 0")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
         .repartition(place)
         .sortWithinPartitions(place)
+        .select("row.*", "copy")
     )

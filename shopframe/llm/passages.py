@@ -141,11 +141,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int =
     words joined by one space; n_words and n_removed are added (and replaced if there).
     Windows are judged on the input alone. The first document that holds a passage keeps
     it, also where it repeats the passage itself. Null and empty texts give an empty text.
-    ``doc_id`` must be unique and not null.
+    A doc_id that names several texts is judged as one document; texts without one stay whole.
     """
     added = ("n_words", "n_removed")
     repeats = repeated_passages(docs, window, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     rows = docs.drop(*added, "repeats").where("doc_id is not null").join(repeats, "doc_id", "left")
+    unnamed = docs.drop(*added, "repeats").where("doc_id is null").withColumn("repeats", F.lit(None).cast(repeats.schema["repeats"].dataType))
+    rows = rows.unionByName(unnamed)
     return rows.mapInArrow(
         lambda batches: (_cut(b, added) for b in batches), schema_with(rows.drop("repeats"), n_words="long", n_removed="long")
     )

@@ -183,4 +183,7 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     Null, empty and blank texts share the score of all-zero statistics. Repeated rows
     get equal scores. A column ``score`` in the input is replaced.
     """
-    return with_statistics(docs.drop("score")).withColumn("score", model.score()).drop(*STATISTICS)
+    columns = [c for c in docs.columns if c != "score"]
+    aside = {c: f"_input_{c}" for c in columns if c in STATISTICS}
+    scored = with_statistics(docs.drop("score").withColumnsRenamed(aside)).withColumn("score", model.score()).drop(*STATISTICS)
+    return scored.withColumnsRenamed({new: old for old, new in aside.items()}).select(*(F.col(f"`{c}`") for c in columns), "score")

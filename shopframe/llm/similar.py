@@ -254,18 +254,23 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     counts as one run. Two documents are linked when their sets' Jaccard similarity is at
     least ``percent`` / 100; component_id is the smallest doc_id reachable by links. Null,
     empty and blank texts have an empty set and no links. No link is lost: candidates come
-    from an exact condition, not from samples. ``doc_id`` must be unique and not null.
+    from an exact condition, not from samples. ``doc_id`` must be unique; a text without one has
+    no component and no part in those of others.
 
     Every set is compared in one of its groups first. After that only groups whose members are
     still in several classes are opened, so that a large group of near copies is
     not compared pair by pair. Candidates are written before their texts are fetched: Spark
     then knows how many there are and doesn't shuffle all texts for a few.
     """
-    texts = docs.select("doc_id", "text")
-    sets = texts.mapInArrow(
-        lambda batches: (out for b in batches for out in _describe(b, size)),
-        "doc_id long, n_shingles long, code long, check long, sketch binary",
-    )
+    def describe(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(
+            lambda batches: (out for b in batches for out in _describe(b, size)),
+            "doc_id long, n_shingles long, code long, check long, sketch binary",
+        )
+
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    unnamed = describe(docs.where("doc_id is null").select(F.lit(0).cast("long").alias("doc_id"), "text"))
+    sets = describe(texts)
     key = ["code", "check", "n_shingles"]
     found = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("sketch").alias("sketch"))
     distinct = written(found, "sets")
@@ -313,6 +318,7 @@ def similar_sets(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
         sets.join(distinct.drop("sketch"), key, "left")
         .join(classes.withColumnRenamed("node", "first"), "first", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+        .unionByName(unnamed.selectExpr("cast(null as long) doc_id", "n_shingles", "cast(null as long) component_id"))
     )
 
 

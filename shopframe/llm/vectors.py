@@ -25,11 +25,11 @@ SLICE = 2048
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id and ``floor(scale * x)`` of every component; rows with a null or non-finite part go."""
+    """vec_id and ``floor(scale * x)`` of every component; rows with a null or non-finite part, or without a vec_id, go."""
     finite = F.forall(
         "embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False))
     )
-    return vectors.where(F.col("embedding").isNotNull() & finite).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("terms")
     )
 
