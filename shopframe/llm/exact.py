@@ -57,18 +57,19 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """One row of ``docs`` for each distinct text, with its columns as they were.
 
-    The row with the most characters stays, ties go to the smallest doc_id. Rows whose digest
-    occurs once pass straight through. The others are combined as in ``exact_groups``, by digest and
+    The row with the most characters stays, ties go to the smallest doc_id. Rows whose short
+    hash occurs once pass straight through; these hashes take eight bytes, so that Spark can send them to all tasks. The others are combined as in ``exact_groups``, by digest and
     whole content, so that a doc_id may be null or repeated: a row without one loses ties, and equal rows leave one.
     """
-    rows = docs.select(F.sha2(squeezed(F.col("text")), 256).alias("digest"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    repeated = written(rows.groupBy("digest").count().where("count > 1").select("digest"), "repeated")
+    content = squeezed(F.col("text"))
+    rows = docs.select(F.xxhash64(content).alias("short"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    repeated = written(rows.groupBy("short").count().where("count > 1").select("short"), "repeated")
     text, doc_id = F.col("row.text"), F.col("row.doc_id")
     size = F.char_length(F.coalesce(text, F.lit("")))
-    copies = rows.join(repeated, "digest", "left_semi").select(
-        "digest", "row", squeezed(text).alias("content"), F.pmod(F.xxhash64(doc_id), F.lit(salts)).alias("salt"),
+    copies = rows.join(repeated, "short", "left_semi").select(
+        "row", F.sha2(squeezed(text), 256).alias("digest"), squeezed(text).alias("content"), F.pmod(F.xxhash64(doc_id), F.lit(salts)).alias("salt"),
         F.struct((-size).alias("shortness"), doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id")).alias("place"),
     )
     best = [F.min_by("row", "place").alias("row"), F.min("place").alias("place")]
     kept = copies.groupBy("digest", "salt", "content").agg(*best).groupBy("digest", "content").agg(best[0])
-    return rows.join(repeated, "digest", "left_anti").select("row.*").unionByName(kept.select("row.*"))
+    return rows.join(repeated, "short", "left_anti").select("row.*").unionByName(kept.select("row.*"))
