@@ -54,6 +54,45 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
+    """One row of ``docs`` for each distinct text, with its columns as they were.
+
+    The row with the most characters stays, ties go to the smallest doc_id. Rows whose short
+    hash occurs once pass straight through; these hashes take eight bytes, so that Spark can
+    send a moderate number of them to all tasks. The others are combined as in ``exact_groups``,
+    by digest and whole content, so that a doc_id may be null or repeated: a row without one
+    loses ties, and equal rows leave one.
+    """
+    content = squeezed(F.col("text"))
+    rows = docs.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        content.alias("content"),
+        F.struct((-F.char_length(F.coalesce("text", F.lit("")))).alias("shortness"), "doc_id").alias("row"),
+    ).withColumn("digest", F.sha2("content", 256))
+    parts = rows.groupBy("digest", "salt", "content").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    return parts.groupBy("digest", "content").agg(
+        F.min("row")["doc_id"].alias("keep_id"), F.sum("n").alias("group_size")
+    ).drop("content")
+
+
+def mark_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with text_sha256, keep_id, group_size and kept.
+
+    Null, empty and blank texts are equal to each other. All input rows return;
+    columns that the input already has under the new names are replaced. An empty
+    table gives an empty result. ``doc_id`` must be unique and not null.
+    """
+    groups = exact_groups(docs).where("group_size > 1").withColumnRenamed("digest", "text_sha256")
+    added = ("text_sha256", "keep_id", "group_size", "kept")
+    marked = docs.drop(*added).withColumn("text_sha256", F.sha2(squeezed(F.col("text")), 256))
+    return (
+        marked.join(groups, "text_sha256", "left")
+        .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+        .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
+        .withColumn("kept", F.col("keep_id") == F.col("doc_id"))
+    )
+
+
 def drop_exact_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
     """One row of ``docs`` for each distinct text, with its columns as they were.
 
