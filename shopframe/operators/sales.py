@@ -1,4 +1,4 @@
-"""Management reports: monthly sales per category and time spent in each order status."""
+"""Management reports: monthly sales per category, customers who return, and time spent in each order status."""
 
 from __future__ import annotations
 
@@ -68,3 +68,28 @@ def order_stage_times(logs: DataFrame) -> DataFrame:
     return stays.groupBy(_month("created_at"), "status").agg(
         F.count("*").alias("stays"), F.count_if(F.col("_end").isNull()).alias("open_stays"), F.avg(hours).alias("mean_hours")
     )
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Per month of the first completed order: how many customers order again in later months, and for how much.
+
+    Lines are summed per customer, order and month before they meet the customer's first
+    month, so a customer's many lines travel once. Revenue leaves out shipping.
+    """
+    orders = (
+        snapshot_order_lines(lines)
+        .where(F.col("status") == "COMPLETE")
+        .groupBy("user_id", "order_id", _month("ordered_at"))
+        .agg(F.sum(F.coalesce("net_total", F.lit(0))).alias("revenue"))
+    )
+    first = orders.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    active = orders.join(first, "user_id").groupBy("cohort", "month").agg(
+        F.count_distinct("user_id").alias("customers"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+    return active.join(sizes, "cohort").select(
+        "cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_size", "customers", "orders", "revenue",
+    )

@@ -206,11 +206,14 @@ class ShopTables:
     def requests(self) -> DataFrame:
         return self.table("api_requests")
 
+    @cached_property
+    def session_requests(self) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS["api_requests"]).parquet(table_path(self.root, "session_requests"))
+
     @cached_property
     def all_requests(self) -> DataFrame:
         """Both request logs stacked; they share no request_id."""
-        sessions = self.spark.read.schema(SCHEMAS["api_requests"]).parquet(table_path(self.root, "session_requests"))
-        return self.requests.unionByName(sessions)
+        return self.requests.unionByName(self.session_requests)
 
     @cached_property
     def admins(self) -> DataFrame:

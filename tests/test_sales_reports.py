@@ -8,7 +8,14 @@ from tests.oracle import assert_matches_sql
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
-    "name,sql", [("monthly_sales", plan.MONTHLY_SALES_SQL), ("order_stage_times", plan.ORDER_STAGE_TIMES_SQL)]
+    "name,sql",
+    [
+        ("monthly_sales", plan.MONTHLY_SALES_SQL),
+        ("order_stage_times", plan.ORDER_STAGE_TIMES_SQL),
+        ("customer_retention", plan.CUSTOMER_RETENTION_SQL),
+        ("restock_plan", plan.RESTOCK_PLAN_SQL),
+        ("bought_together", plan.BOUGHT_TOGETHER_SQL),
+    ],
 )
 def test_matches_sql(spark, data_root, name, sql, folder):
     root = f"{data_root}/{folder}"
