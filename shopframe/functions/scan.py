@@ -13,7 +13,7 @@ summaries that matter stay small.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,41 @@ def keyed_running_sum(df: DataFrame, key: str, order: list, values: list[str]) -
     )
 
 
+def _compose_per_key(keys: np.ndarray, steps: np.ndarray, carried: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted rows, the combined transitions of their key's earlier rows, and those with the row's own.
+
+    ``carried`` is what the first key's rows in earlier batches did. Every pass joins each row's
+    span with the equally long span before it, so n rows of a key take log2(n) passes.
+    """
+    n = len(keys)
+    row = np.arange(n)
+    starts = np.r_[True, keys[1:] != keys[:-1]]
+    place = row - np.maximum.accumulate(np.where(starts, row, 0))
+    through = steps.astype(np.int64)
+    span, rest = 1, np.flatnonzero(place >= 1)
+    while len(rest):
+        through[rest] = np.take_along_axis(through[rest], through[rest - span], axis=1)
+        span *= 2
+        rest = rest[place[rest] >= span]
+    before = np.tile(np.arange(steps.shape[1]), (n, 1))
+    if carried is not None:
+        first = place == row
+        through[first] = through[first][:, carried]
+        before[0] = carried
+    before[~starts] = through[:-1][~starts[1:]]
+    return before, through
+
+
+def _with_marks(batch: pa.RecordBatch, pid: int, edge: str | None, effects: np.ndarray) -> pa.RecordBatch:
+    """A batch with its partition, its edge and one list of states per row."""
+    n, states = effects.shape
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.arange(n + 1) * states, pa.int32()), pa.array(effects.ravel(), pa.int32())
+    )
+    marks = [pa.array(np.full(n, pid), pa.int32()), pa.array([edge], pa.string()).take(pa.array(np.zeros(n, np.int64))), lists]
+    return pa.RecordBatch.from_arrays([*batch.columns, *marks], [*batch.schema.names, "_pid", "_edge", "_prefix"])
+
+
 def keyed_state_scan(
     df: DataFrame, key: str, order: list[str], start: str, transition: str, n_states: int
 ) -> DataFrame:
@@ -89,44 +124,38 @@ def keyed_state_scan(
             T.StructField("_prefix", T.ArrayType(T.IntegerType())),
         ]
     )
-    names = [f.name for f in row_schema.fields]
     identity = list(range(n_states))
 
     def local(batches):
         pid = TaskContext.get().partitionId()
-        carry_key, current = None, np.array(identity, dtype=np.int64)
-        first_key, first_fn, seen = None, None, False
-        for pdf in batches:
-            if pdf.empty:
+        last_key, last_fn = None, None  # the key being read and the effect of its rows so far
+        first_key, first_fn = None, None  # the slice's first key, once all its rows are read
+        schema = None
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            keys = pdf[key].to_numpy()
-            trans = np.stack([np.asarray(t, dtype=np.int64) for t in pdf[transition]])
-            prefixes = np.empty_like(trans)
-            for i in range(len(keys)):
-                if not seen:
-                    first_key, carry_key, seen = keys[i], keys[i], True
-                elif keys[i] != carry_key:
-                    if first_fn is None:
-                        first_fn = current.copy()
-                    carry_key, current = keys[i], np.array(identity, dtype=np.int64)
-                prefixes[i] = current
-                current = trans[i][current]
-            pdf["_pid"] = pid
-            pdf["_edge"] = None
-            pdf["_prefix"] = list(prefixes.astype(np.int32))
-            yield pdf[names]
-        if not seen:
+            schema = batch.schema
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            steps = batch.column(transition).flatten().to_numpy(zero_copy_only=False).reshape(-1, n_states)
+            if last_fn is None:
+                first_key = last_key = keys[0]
+                last_fn = np.arange(n_states)
+            before, ends = _compose_per_key(keys, steps, last_fn if keys[0] == last_key else None)
+            if first_fn is None and (keys[0] != last_key or keys[-1] != keys[0]):
+                run = int(np.argmax(keys != keys[0])) if keys[0] == last_key else 0
+                first_fn = ends[run - 1] if run else last_fn
+            last_key, last_fn = keys[-1], ends[-1]
+            yield _with_marks(batch, pid, None, before)
+        if last_fn is None:
             return
-        if first_fn is None:
-            first_fn = current.copy()
-        for edge, k, fn in (("first", first_key, first_fn), ("last", carry_key, current)):
-            row = {c: [None] for c in names}
-            row[key] = [k]
-            row["_pid"], row["_edge"], row["_prefix"] = [pid], [edge], [fn.astype(np.int32)]
-            yield pd.DataFrame(row)[names]
+        for edge, name, effect in (
+            ("first", first_key, last_fn if first_fn is None else first_fn), ("last", last_key, last_fn)
+        ):
+            row = [pa.array([name], f.type) if f.name == key else pa.nulls(1, f.type) for f in schema]
+            yield _with_marks(pa.RecordBatch.from_arrays(row, schema.names), pid, edge, effect[None, :])
 
     ensure_work_dir(df.sparkSession)
-    scanned = _sorted_slices(df, key, order).mapInPandas(local, row_schema).checkpoint(eager=True)
+    scanned = _sorted_slices(df, key, order).mapInArrow(local, row_schema).checkpoint(eager=True)
     rows = scanned.where(F.col("_edge").isNull()).drop("_edge")
     edges = scanned.where(F.col("_edge").isNotNull()).select(key, "_pid", F.col("_prefix").alias("_fn")).dropDuplicates(
         [key, "_pid"]

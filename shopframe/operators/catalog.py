@@ -238,8 +238,7 @@ def inventory_summary(products: DataFrame, variants: DataFrame, lookups: DataFra
         .when(F.col("total_stock") > 0, F.lit("Active"))
         .otherwise(F.lit("Out of Stock")),
     )
-    ranked = global_rank(p, [F.col("id").desc()], "rank")
-    return ranked.select(
+    return p.join(global_rank(products.select("id"), [F.col("id").desc()], "rank"), "id").select(
         "rank", "id", "product_name", "image_url", "file_path", "category", "gender",
         "min_price", "max_price", "total_stock", "badge",
     )
@@ -347,9 +346,11 @@ def cart_contents(
     p = products.select(
         F.col("id").alias("product_id"), "product_name", "description", "image_url", "category_id"
     ).join(lookup(lookups, "category", "category").drop("category_code"), "category_id")
-    shown = c.join(v, c.product_variant_id == v.variant_id).join(p, "product_id")
+    goods = v.join(p, "product_id")
+    # Cart lines are numbered before names and descriptions join them.
+    shown = c.join(goods.select(F.col("variant_id").alias("product_variant_id")), "product_variant_id", "left_semi")
     shown = keyed_position(shown, "user_id", ["created_at", "id"])
-    return shown.select(
+    return shown.join(goods, shown.product_variant_id == goods.variant_id).select(
         "user_id",
         F.col("id").alias("cart_item_id"),
         "product_id", "variant_id", "product_name", "category", "color", "size", "price",

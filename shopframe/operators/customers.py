@@ -133,7 +133,7 @@ MAIL_KINDS = ["mail_resend", "mail_forgot"]
 def throttle_mail_requests(requests: DataFrame, window_seconds: int = 60, max_per_window: int = 3) -> DataFrame:
     """Rank each client's mail requests within epoch-aligned windows; flag those past ``max``."""
     mail = requests.where(F.col("kind").isin(MAIL_KINDS)).dropDuplicates(["request_id"])
-    mail = with_window_start(mail, "ts", window_seconds)
+    mail = with_window_start(mail.select("request_id", "client_key", "ts"), "ts", window_seconds)
     # Ranked by a keyed scan on (client, window): a client bursting inside
     # one window is still numbered by several tasks.
     mail = mail.withColumn("_group", F.struct("client_key", "window_start"))
@@ -169,10 +169,11 @@ def address_book(addresses: DataFrame, user_ids: DataFrame | None = None) -> Dat
     a = addresses
     if user_ids is not None:
         a = a.join(user_ids.select(F.col(user_ids.columns[0]).alias("user_id")).distinct(), "user_id", "left_semi")
-    ranked = keyed_position(
-        a, "user_id", [F.col("is_default").desc(), F.col("created_at").desc(), F.col("id").desc()]
+    places = keyed_position(
+        a.select("id", "user_id", "is_default", "created_at"),
+        "user_id", [F.col("is_default").desc(), F.col("created_at").desc(), F.col("id").desc()],
     )
-    return ranked.select(
+    return a.join(places.select("id", "position"), "id").select(
         "user_id", "id", "position",
         "recipient_name", "phone_number", "address_detail", "province", "district", "sub_district",
         "zip_code", "is_default",

@@ -79,6 +79,16 @@ def order_status(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_heads(lines: DataFrame) -> DataFrame:
+    """Per order, user_id and ordered_at of the lowest line under its last status, as its document shows them.
+
+    One aggregation of narrow rows; repeated rows change nothing, so none need cleaning first.
+    """
+    place = F.struct(status_rank("status"), -F.col("id"))
+    head = F.max_by(F.struct("user_id", "ordered_at", "status"), place)
+    return lines.groupBy("order_id").agg(head.alias("_head")).select("order_id", "_head.*")
+
+
 def live_catalog(variants: DataFrame, products: DataFrame) -> DataFrame:
     """Live image and description per variant id, from the variant's product."""
     return variants.select(F.col("id").alias("_vid"), F.col("product_id").alias("_pid")).join(
@@ -194,14 +204,14 @@ def order_history(
 ) -> DataFrame:
     """Each customer's orders, newest first, with receiver and nested items.
 
-    Positions per customer come from a keyed scan, so a customer with a huge
-    history is numbered by several tasks.
+    Positions per customer come from a keyed scan over the orders' heads, so a customer
+    with a huge history is numbered by several tasks and no document is sorted.
     """
-    base = order_documents_base(_keys(lines, user_ids, "user_id"), variants, products).withColumn(
-        "_user", F.col("_h.user_id")
-    ).withColumn("_ordered_at", F.col("_h.ordered_at"))
-    ranked = keyed_position(base, "_user", [F.col("_ordered_at").desc(), F.col("order_id").desc()])
-    return ranked.select(
+    chosen = _keys(lines, user_ids, "user_id")
+    heads = order_heads(chosen).drop("status")
+    places = keyed_position(heads, "user_id", [F.col("ordered_at").desc(), F.col("order_id").desc()])
+    documents = order_documents_base(chosen, variants, products)
+    return documents.join(places.select("order_id", "position"), "order_id").select(
         F.col("_h.user_id").alias("user_id"),
         "position",
         "order_id",
@@ -573,9 +583,9 @@ def payment_review_queue(lines: DataFrame, records: DataFrame) -> DataFrame:
     slip = order_slip(records).select(
         "order_id", F.struct(F.col("image_url").alias("image_url"), F.col("file_path").alias("file_path")).alias("slip")
     )
-    joined = agg.join(slip, "order_id", "left").withColumn("_ordered_at", F.col("_h.ordered_at"))
-    ranked = global_rank(joined, [F.col("_ordered_at").asc(), F.col("order_id").asc()], "position")
-    return ranked.select(
+    heads = order_heads(lines).where(F.col("status") == "INSPECTING").select("order_id", "ordered_at")
+    places = global_rank(heads, [F.col("ordered_at").asc(), F.col("order_id").asc()], "position")
+    return agg.join(slip, "order_id", "left").join(places.drop("ordered_at"), "order_id").select(
         "position",
         "order_id",
         F.col("_h.user_id").alias("user_id"),

@@ -53,3 +53,20 @@ def test_hot_key_is_split(spark):
     assert sorted(r["v_before"] for r in out.collect()) == list(range(2000))
     parts = df.repartitionByRange(8, "k", "t", "i").select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts > 1
+
+
+def test_transitions_compose_across_batches(spark):
+    """One key in many small batches, then keys of one row each."""
+    rnd = random.Random(3)
+    rows = [(0 if i < 900 else i, i, 0, rnd.choice([[1, 2, 0], [0, 0, 2], [2, 1, 1]])) for i in range(1000)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        df = spark.createDataFrame(rows, "k int, i int, s int, m array<int>")
+        got = {r["i"]: r["state_before"] for r in keyed_state_scan(df, "k", ["i"], "s", "m", 3).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    state = 0
+    for key, i, _, move in rows:
+        assert got[i] == (state if key == 0 else 0), i
+        state = move[state]
