@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.functions.ranking import assign_ids, max_id
 from shopframe.operators.lifecycle import auto_cancel_rows
 from shopframe.operators.orders import order_status
 from shopframe.session import fresh_dir
@@ -32,15 +33,20 @@ def _starts(spark: SparkSession, root: str, out: str, with_seeds: bool) -> tuple
     return f"{out}/seeds", spark.read.parquet(f"{out}/starts")
 
 
-def stream_order_state(spark: SparkSession, root: str, out_dir: str | None = None, delay: str = "48 hours") -> DataFrame:
-    """Current status per commanded order after streaming the whole request log."""
+def stream_order_state(
+    spark: SparkSession, root: str, out_dir: str | None = None, delay: str = "48 hours", **options
+) -> DataFrame:
+    """Current status per commanded order after streaming the whole request log.
+
+    ``order_state.late_commands`` counts what came too late, from the folder ``views``.
+    """
     out = out_dir or fresh_dir(spark, "order_state")
     seeds, starts = _starts(spark, root, out, with_seeds=False)
     order_state.run_order_state(
-        spark, table_path(root, "api_requests"), seeds, starts, out, f"{out}/checkpoint", delay=delay
+        spark, table_path(root, "api_requests"), seeds, starts, out, f"{out}/checkpoint", delay=delay, **options
     )
     views = order_state.latest_views(spark, f"{out}/views")
-    return views.where((F.col("seen") > 0) & F.col("status").isNotNull()).select(
+    return views.where(F.col("status").isNotNull()).select(
         "order_id", "status", order_state.micros_to_ts("last_us").alias("last_ts")
     )
 
@@ -50,20 +56,33 @@ def stream_expire_unpaid(
 ) -> DataFrame:
     """Auto-cancellations emitted when orders are still PENDING at their deadline.
 
-    Their problem records and audit rows are written beside them.
+    Their problem records and audit rows are written beside them, with ids above those
+    stored when the stream first started. An epoch's ids follow from the number of orders
+    that expired in earlier ones, so a repeated epoch gives the same ids.
     """
     out = out_dir or fresh_dir(spark, "expire_stream")
+    t = ShopTables(spark, root)
+    last = spark.createDataFrame(
+        [(max_id(t.order_records), max_id(t.order_logs))], "problem_appends long, order_log_appends long"
+    )
+    last.write.mode("ignore").parquet(f"{out}/last_ids")
+    last_ids = spark.read.parquet(f"{out}/last_ids").first()
 
-    def cancellations(expired: DataFrame) -> dict[str, DataFrame]:
+    def cancellations(views: DataFrame, epoch: int) -> dict[str, DataFrame]:
+        earlier = spark.read.parquet(f"{out}/views").where((F.col("epoch") < epoch) & F.col("expired_us").isNotNull()).count()
+        expired = views.where(F.col("expired_us").isNotNull())
         problems, audit = auto_cancel_rows(expired, order_state.micros_to_ts("expired_us"))
-        return {"problem_appends": problems, "order_log_appends": audit}
+        return {
+            name: assign_ids(rows, [F.col("order_id")], last_ids[name] + earlier)
+            for name, rows in (("problem_appends", problems), ("order_log_appends", audit))
+        }
 
     seeds, starts = _starts(spark, root, out, with_seeds=True)
     order_state.run_order_state(
         spark, table_path(root, "api_requests"), seeds, starts, out, f"{out}/checkpoint",
         derive=cancellations, delay=delay, expire=True, hours=hours,
     )
-    return spark.read.parquet(f"{out}/views").select(
+    return spark.read.parquet(f"{out}/views").where(F.col("expired_us").isNotNull()).select(
         "order_id", F.col("owner").alias("user_id"), order_state.micros_to_ts("expired_us").alias("expired_at")
     )
 

@@ -1,32 +1,34 @@
 """Order status as a stream: buffered, event-time ordered command replay.
 
 Input is the union of two file streams: *commands* (valid order commands
-from the request log, retries removed under a watermark), each joined to a
-static table of its order's starting status, owner and ordered_at; and
-*seeds*, one per PENDING order, so that orders without any command can
-still expire.
+from the request log), each joined to a static table of its order's starting
+status, owner and ordered_at; and *seeds*, one per PENDING order, so that
+orders without any command can still expire. All seeds are read in the first batch.
 State is kept per order with ``applyInPandasWithState``:
 
 * commands are buffered and applied in ``(ts, request_id)`` order once the
   watermark (largest event time seen minus the delay) passes them; a
-  command that arrives already behind the watermark is dropped and counted;
+  command that arrives already behind the watermark is dropped and counted.
+  Spark drops such rows unseen, so a command travels without an event time,
+  beside a *tick* that carries it and moves the watermark;
+* a request_id that the order's state still holds counts once;
 * refusals (``not_found``, ``not_owner``, ``wrong_status``) change nothing;
 * with expiry on, an order still PENDING at ``ordered_at + hours`` is
   cancelled at that instant, or at the first later command that returns it
   to PENDING (a payment rejection re-arms the deadline);
 * an event-time timeout wakes the order when the watermark passes its next
-  buffered command or its deadline; terminal orders that received commands
-  are dropped from state a retention period after their last command.
+  buffered command or its deadline. Ended and unknown orders leave the state a
+  retention period after their last command or expiry. What a much later command
+  starts anew for such an order never replaces its first result.
 
 Every invocation emits the order's current view (committed state plus the
 buffered commands applied tentatively) with a version number; the final
-answer is the latest version per order. With expiry on, an order is emitted
-only once, when it expires.
+answer is the latest version of the order's first stay in the state. With expiry
+on, an order is emitted only when it expires or had late commands.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -42,6 +44,7 @@ from shopframe.sources.tables import SCHEMAS
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 TERMINAL = ("COMPLETE", "CANCEL")
+ALL_FILES = 2**31 - 1
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -58,35 +61,29 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seeded", T.BooleanType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("owner", T.LongType()),
-        T.StructField("deadline_us", T.LongType()),
-        T.StructField("expired_us", T.LongType()),
-        T.StructField("last_us", T.LongType()),
-        T.StructField("buffer", T.StringType()),
-        T.StructField("seen", T.LongType()),
-        T.StructField("dropped", T.LongType()),
-        T.StructField("version", T.LongType()),
-    ]
+COMMAND = "struct<ts_us:bigint,request_id:bigint,kind:string,user_id:bigint>"
+STATE_SCHEMA = (
+    "status string, owner bigint, deadline_us bigint, expired_us bigint, last_us bigint, newest_us bigint, "
+    f"born_us bigint, seen bigint, version bigint, buffer array<{COMMAND}>, applied array<{COMMAND}>"
 )
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("last_us", T.LongType()),
-        T.StructField("owner", T.LongType()),
-        T.StructField("expired_us", T.LongType()),
-        T.StructField("seen", T.LongType()),
-        T.StructField("dropped", T.LongType()),
-        T.StructField("version", T.LongType()),
-    ]
+OUTPUT_SCHEMA = (
+    "order_id bigint, status string, last_us bigint, owner bigint, expired_us bigint, "
+    "seen bigint, late bigint, born_us bigint, version bigint"
 )
 
 
+FIELDS = ["status", "owner", "deadline_us", "expired_us", "last_us", "newest_us", "born_us", "seen", "version"]
+COMMAND_FIELDS = ["ts_us", "request_id", "kind", "user_id"]
+
+
+def _whole(value) -> int | None:
+    return None if pd.isna(value) else int(value)
+
+
+def _values(command: dict) -> tuple:
+    return tuple(command[f] for f in COMMAND_FIELDS)
+
+
 def _step(status, owner, cmd) -> str | None:
     """Status after one command, or None when it is refused."""
     if status is None:
@@ -122,72 +119,78 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
     hours_us = hours * 3_600_000_000
     retention_us = retention_hours * 3_600_000_000
 
+    def fresh(events: pd.DataFrame, watermark_us: int) -> dict:
+        """State of an order that has none: its starting status, which all its events carry."""
+        first = events.iloc[0]
+        st = dict(status=first["status"], owner=_whole(first["owner"]), deadline_us=None, expired_us=None, last_us=None,
+                  newest_us=0, born_us=watermark_us, seen=0, version=0)
+        if pd.notna(first["ordered_us"]):
+            st["deadline_us"] = int(first["ordered_us"]) + hours_us
+        if expire and watermark_us > 0 and st["status"] == "PENDING":
+            # Every PENDING order had a state from the first batch on, so this one has ended and left.
+            st.update(status="CANCEL", expired_us=st["deadline_us"])
+        return st
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (order_id,) = key
+        watermark_ms = state.getCurrentWatermarkMs()
+        watermark_us = watermark_ms * 1000
+        events = [pdf[pdf["event"] != "tick"] for pdf in batches]
+        events = pd.concat(events) if events else pd.DataFrame()
+        st, buffer, applied = None, [], []
         if state.exists:
-            seeded, status, owner, deadline, expired, last, buf, seen, dropped, version = state.get
-            st = dict(seeded=seeded, status=status, owner=owner, deadline_us=deadline, expired_us=expired,
-                      last_us=last, seen=seen, dropped=dropped, version=version)
-            buffer = json.loads(buf)
+            *fields, buffer, applied = state.get
+            st = dict(zip(FIELDS, fields))
+            buffer, applied = [c.asDict() for c in buffer], [c.asDict() for c in applied]
+        elif len(events):
+            st = fresh(events, watermark_us)
         else:
-            st = dict(seeded=False, status=None, owner=None, deadline_us=None, expired_us=None,
-                      last_us=None, seen=0, dropped=0, version=0)
-            buffer = []
-        expired_before = st["expired_us"] is not None
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in batches:
-            events = pdf["event"].to_numpy()
-            ts = pdf["ts_us"].to_numpy()
-            users = pdf["user_id"].to_numpy()
-            starts = pdf["status"].to_numpy()
-            for i in range(len(events)):
-                if not st["seeded"] and isinstance(starts[i], str):
-                    owner, ordered = pdf["owner"].iat[i], pdf["ordered_us"].iat[i]
-                    st.update(seeded=True, status=starts[i], owner=None if pd.isna(owner) else int(owner))
-                    st["deadline_us"] = None if pd.isna(ordered) else int(ordered) + hours_us
-                if events[i] == "seed":
-                    continue
-                if watermark_us > 0 and ts[i] < watermark_us:
-                    st["dropped"] += 1
-                    continue
-                st["seen"] += 1
-                user = users[i]
-                buffer.append({
-                    "ts_us": int(ts[i]), "request_id": int(pdf["request_id"].iat[i]), "kind": pdf["kind"].iat[i],
-                    "user_id": None if pd.isna(user) else int(user),
-                })
+            return
+        expired_before, late = st["expired_us"] is not None, 0
+        known = {c["request_id"] for c in buffer} | {c["request_id"] for c in applied}
+        commands = events[events["event"] == "command"] if len(events) else events
+        for cmd in commands[COMMAND_FIELDS].itertuples(index=False) if len(commands) else ():
+            cmd = dict(ts_us=int(cmd.ts_us), request_id=int(cmd.request_id), kind=cmd.kind, user_id=_whole(cmd.user_id))
+            if cmd["request_id"] in known:
+                continue
+            known.add(cmd["request_id"])
+            if cmd["ts_us"] < watermark_us:
+                late += 1
+                continue
+            buffer.append(cmd)
+            st["seen"] += 1
+            st["newest_us"] = max(st["newest_us"], cmd["ts_us"])
+        only_late = late > 0 and not state.exists and not buffer
         buffer.sort(key=lambda c: (c["ts_us"], c["request_id"]))
-        if st["seeded"]:
-            due = [c for c in buffer if c["ts_us"] <= watermark_us]
-            buffer = [c for c in buffer if c["ts_us"] > watermark_us]
-            _replay(st, due, expire, watermark_us if watermark_us > 0 else None)
+        due = [c for c in buffer if c["ts_us"] <= watermark_us]
+        buffer = buffer[len(due):]
+        _replay(st, due, expire, watermark_us if watermark_us > 0 else None)
+        applied = [c for c in applied + due if c["ts_us"] + retention_us > watermark_us]
         view = dict(st)
-        if st["seeded"]:
-            _replay(view, buffer, expire, None)
+        _replay(view, buffer, expire, None)
         st["version"] += 1
-        terminal = st["status"] in TERMINAL and not buffer
-        if terminal and state.hasTimedOut and st["last_us"] is not None and watermark_us >= (st["last_us"] or 0) + retention_us:
-            state.remove()
+        leaves = max(st["newest_us"], st["expired_us"] or 0) + retention_us
+        ended = not buffer and (st["status"] is None or st["status"] in TERMINAL)
+        if only_late or (ended and leaves <= watermark_us):
+            if state.exists:
+                state.remove()
         else:
-            state.update((st["seeded"], st["status"], st["owner"], st["deadline_us"], st["expired_us"],
-                          st["last_us"], json.dumps(buffer), st["seen"], st["dropped"], st["version"]))
-            wake = []
-            if buffer:
-                wake.append(buffer[0]["ts_us"])
-            if expire and st["seeded"] and st["expired_us"] is None and st["status"] == "PENDING":
+            state.update((*[st[f] for f in FIELDS], [_values(c) for c in buffer], [_values(c) for c in applied]))
+            wake = [buffer[0]["ts_us"]] if buffer else []
+            if expire and st["expired_us"] is None and st["status"] == "PENDING" and st["deadline_us"] is not None:
                 wake.append(st["deadline_us"])
-            if terminal and st["seen"] > 0:
-                wake.append((st["last_us"] or st["deadline_us"] or 0) + retention_us)
-            wake = [w for w in wake if w is not None and w // 1000 > state.getCurrentWatermarkMs()]
+            if ended:
+                wake.append(leaves)
+            wake = [w for w in wake if w // 1000 >= watermark_ms]
             if wake:
                 state.setTimeoutTimestamp(min(wake) // 1000 + 1)
-        if expire and (expired_before or st["expired_us"] is None):
+        expired = st["expired_us"] if expire and not expired_before else None
+        if expire and expired is None and not late:
             return
         yield pd.DataFrame({
-            "order_id": [order_id], "status": [view["status"] if view["seeded"] else None],
-            "last_us": [view["last_us"]], "owner": [st["owner"]],
-            "expired_us": [st["expired_us"] if expire else None],
-            "seen": [st["seen"]], "dropped": [st["dropped"]], "version": [st["version"]],
+            "order_id": [order_id], "status": [view["status"]], "last_us": [view["last_us"]], "owner": [st["owner"]],
+            "expired_us": [expired], "seen": [st["seen"]], "late": [late], "born_us": [st["born_us"]],
+            "version": [st["version"]],
         })
 
     return update
@@ -211,12 +214,12 @@ def seed_rows(order_status: DataFrame) -> DataFrame:
         "order_id", F.lit("seed").alias("event"), F.lit(None).cast("long").alias("request_id"),
         F.col("ordered_us").alias("ts_us"), F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("long").alias("user_id"), "status", "owner", "ordered_us",
-        F.col("ordered_at").cast("timestamp").alias("event_time"),
+        F.lit(None).cast("timestamp").alias("event_time"),
     )
 
 
 def command_events(requests: DataFrame, starts: DataFrame) -> DataFrame:
-    """Valid order commands of a request stream, each with its order's starting state.
+    """Valid order commands of a request stream and their ticks, each with its order's starting state.
 
     ``starts`` is a static table (order_id, status, owner, ordered_us); the
     stream-static join gives every command what its order started from.
@@ -224,9 +227,11 @@ def command_events(requests: DataFrame, starts: DataFrame) -> DataFrame:
     cmds = parse_bodies(requests.where(F.col("kind").isin(ORDER_COMMANDS))).withColumn(
         "reject_reason", reject_reason(ORDER_COMMANDS)
     )
+    command = F.struct(F.lit("command").alias("event"), F.lit(None).cast("timestamp").alias("event_time"))
+    tick = F.struct(F.lit("tick").alias("event"), F.col("ts").cast("timestamp").alias("event_time"))
     valid = cmds.where(F.col("reject_reason").isNull()).select(
-        to_long(F.col("j.orderId")).alias("order_id"), F.lit("command").alias("event"), "request_id",
-        _micros("ts").alias("ts_us"), "kind", "user_id", F.col("ts").cast("timestamp").alias("event_time"),
+        to_long(F.col("j.orderId")).alias("order_id"), "request_id", _micros("ts").alias("ts_us"), "kind", "user_id",
+        F.inline(F.array(command, tick)),
     )
     return valid.join(starts.select("order_id", "status", "owner", "ordered_us"), "order_id", "left")
 
@@ -240,17 +245,16 @@ def order_state_stream(
     expire: bool = False,
     hours: int = 24,
     retention_hours: int = 24 * 30,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """The streaming query plan: per-order state rows in update mode."""
-    reqs = file_stream(spark, requests_path, SCHEMAS["api_requests"])
+    reqs = file_stream(spark, requests_path, SCHEMAS["api_requests"], files_per_trigger)
     commands = command_events(reqs, starts)
-    seeds = file_stream(spark, seeds_path, EVENT_SCHEMA)
-    # One watermark for both inputs; retries repeat a request with its event time.
+    seeds = file_stream(spark, seeds_path, EVENT_SCHEMA, ALL_FILES)
     events = (
         commands.unionByName(seeds)
         .where(F.col("order_id").isNotNull())
         .withWatermark("event_time", delay)
-        .dropDuplicates(["event", "order_id", "request_id", "event_time"])
     )
     return events.groupBy("order_id").applyInPandasWithState(
         make_state_function(expire, hours, retention_hours),
@@ -268,13 +272,13 @@ def run_order_state(
     starts: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    derive: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+    derive: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
     **options,
 ) -> None:
     """Process everything available and stop; restarts resume from the checkpoint.
 
     Each batch is written to ``out_dir``/views; ``derive`` may name further tables made
-    from a written batch. A repeated batch replaces its own folders.
+    from a written batch and its number. A repeated batch replaces its own folders.
     """
     rows = order_state_stream(spark, requests_path, seeds_path, starts, **options)
 
@@ -282,7 +286,7 @@ def run_order_state(
         views = f"{out_dir}/views/epoch={epoch_id}"
         batch.write.mode("overwrite").parquet(views)
         if derive:
-            for name, table in derive(spark.read.parquet(views)).items():
+            for name, table in derive(spark.read.parquet(views), epoch_id).items():
                 table.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={epoch_id}")
 
     q = rows.writeStream.foreachBatch(sink).outputMode("update").option(
@@ -292,9 +296,16 @@ def run_order_state(
 
 
 def latest_views(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted view of every order."""
-    rows = spark.read.parquet(out_dir)
-    return rows.groupBy("order_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "epoch"]), "version").alias("v")).select("v.*")
+    """The latest view of every order with commands in time, from its first stay in the state."""
+    rows = spark.read.parquet(out_dir).where(F.col("seen") > 0)
+    view = F.struct(*[c for c in rows.columns if c != "epoch"])
+    return rows.groupBy("order_id").agg(F.max_by(view, F.struct(-F.col("born_us"), "version")).alias("v")).select("v.*")
+
+
+def late_commands(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orders with commands dropped for being late, and how many."""
+    rows = spark.read.parquet(out_dir).where(F.col("late") > 0)
+    return rows.groupBy("order_id").agg(F.sum("late").alias("late"))
 
 
 def micros_to_ts(col: str) -> F.Column:
