@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, with score bounds per dimension (MaxScore).
 
-Each dimension is a query term and its column of values the term's postings. In one
-block of vectors a term can add at most ``max(q * highest, q * lowest)`` to a score.
-The terms with the widest ranges, which make up three quarters of all ranges, are
-essential and scored for the whole block. The others are scored only for vectors that
-their bounds could still lift to the k-th best score found so far. That score decides
-which vectors go on, not which terms are essential; results are exact for any split.
+Each dimension is a query term and its column of values the term's postings. In one block of
+vectors a term adds something between a lowest and a highest amount; the distance between the two
+is its bound. Terms are taken by falling bound. The last ones, whose bounds together can't lift a
+vector from the lowest possible score to the k-th best one found so far, are non-essential. The
+essential terms are scored for the whole slice of vectors. The others follow a few at a time,
+for the vectors that could still reach the k-th best score. As that score rises, fewer terms are essential.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql.window import Window
 BLOCK, QUERY_BLOCK = 8192, 1024
 #: Vectors of a block that are scored between two updates of the k-th best score.
 SLICE = 2048
+#: Non-essential terms that are added between two looks at which vectors can still compete.
+PROBED = 8
 
 
 def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -34,34 +36,42 @@ def quantized(vectors: DataFrame, scale: int = 64) -> DataFrame:
     )
 
 
-def _packed(rows: DataFrame, per_block: int, prefix: str) -> DataFrame:
-    """Rows gathered in hashed blocks of about ``per_block``, all of one dimension."""
+def _packed(rows: DataFrame, per_block: int, prefix: str) -> tuple[DataFrame, int]:
+    """Rows gathered in hashed blocks of about ``per_block``, all of one dimension, and the number of blocks."""
     blocks = max(1, -(-rows.count() // per_block))
-    return (
+    packed = (
         rows.groupBy(F.size("terms").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(f"{prefix}_block"))
         .agg(F.sort_array(F.collect_list(F.struct("vec_id", "terms"))).alias("rows"))
         .select("size", f"{prefix}_block", F.col("rows.vec_id").alias(f"{prefix}_ids"), F.flatten("rows.terms").alias(f"{prefix}_terms"))
     )
+    return packed, blocks
 
 
 def best_in_block(query: np.ndarray, own: int, ids: np.ndarray, columns: np.ndarray, low: np.ndarray, high: np.ndarray, k: int):
     """The k best (score, id) of one block; ``columns`` holds a row per term, ``ids`` ascend."""
     ends = np.stack([query * low, query * high])
-    least, spread = ends.min(0), np.abs(ends[1] - ends[0])
-    order = np.argsort(spread)[::-1]
-    rest = np.concatenate([np.cumsum((least + spread)[order][::-1])[::-1], [0.0]])
+    least, bound = ends.min(0), np.abs(ends[1] - ends[0])
+    order = np.argsort(bound)[::-1]
+    # What the terms from each place of the order on can add at most, in bounds and in score.
+    lift, rest = (np.append(np.cumsum(x[order][::-1])[::-1], 0.0) for x in (bound, least + bound))
     scores, found = np.zeros(0), np.zeros(0, np.int64)
     worst = -np.inf
     for at in range(0, len(ids), SLICE):
         part, names = columns[:, at : at + SLICE], ids[at : at + SLICE]
-        # The fewest leading terms after which the other terms' ranges fall under a fourth of the whole.
-        split = len(order) if worst == -np.inf else int(np.searchsorted(np.cumsum(spread[order]), 0.75 * spread.sum())) + 1
-        essential, others = order[:split], order[split:]
-        score = query[essential] @ part[essential]
-        alive = np.flatnonzero((score + rest[min(split, len(order))] >= worst) & (names != own))
+        essential = int(np.count_nonzero(least.sum() + lift[:-1] >= worst))
+        score = query[order[:essential]] @ part[order[:essential]]
+        alive = np.flatnonzero((score + rest[essential] >= worst) & (names != own))
         score = score[alive]
-        if len(others) and len(alive):
-            score = score + query[others] @ part[np.ix_(others, alive)]
+        for done in range(essential, len(order), PROBED):
+            if not len(alive):
+                break
+            terms = order[done : done + PROBED]
+            if 4 * len(alive) > len(names):  # most are left: adding for all is faster than picking
+                score = score + (query[terms] @ part[terms])[alive]
+            else:
+                score = score + query[terms] @ part[np.ix_(terms, alive)]
+            competes = score + rest[min(done + PROBED, len(order))] >= worst
+            alive, score = alive[competes], score[competes]
         scores, found = np.concatenate([scores, score]), np.concatenate([found, names[alive]])
         top = np.lexsort((found, -scores))[:k]
         scores, found = scores[top], found[top]
@@ -79,8 +89,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     vector scores 0 with others of its kind. Repeated vectors are ranked like any
     others. Scores are exact while they stay below 2**53.
     """
-    candidates = _packed(vectors, BLOCK, "c")
-    asked = _packed(queries, QUERY_BLOCK, "q")
+    candidates, c_blocks = _packed(vectors, BLOCK, "c")
+    asked, q_blocks = _packed(queries, QUERY_BLOCK, "q")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +114,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     }
                 )
 
-    pairs = asked.join(candidates, "size").repartition("q_block", "c_block", "size")
+    # Each pair of blocks has a key of its own, so that pairs spread over all tasks.
+    pairs = asked.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))).join(
+        candidates.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))),
+        ["size", "q_block", "c_block"],
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInArrow(search, "query_id long, vec_id long, score long")
