@@ -74,6 +74,7 @@ OUTPUT_SCHEMA = (
 
 FIELDS = ["status", "owner", "deadline_us", "expired_us", "last_us", "newest_us", "born_us", "seen", "version"]
 COMMAND_FIELDS = ["ts_us", "request_id", "kind", "user_id"]
+EVENT_FIELDS = ["event", *COMMAND_FIELDS, "status", "owner", "ordered_us"]
 
 
 def _whole(value) -> int | None:
@@ -119,13 +120,12 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
     hours_us = hours * 3_600_000_000
     retention_us = retention_hours * 3_600_000_000
 
-    def fresh(events: pd.DataFrame, watermark_us: int) -> dict:
+    def fresh(status: str | None, owner: float, ordered_us: float, watermark_us: int) -> dict:
         """State of an order that has none: its starting status, which all its events carry."""
-        first = events.iloc[0]
-        st = dict(status=first["status"], owner=_whole(first["owner"]), deadline_us=None, expired_us=None, last_us=None,
+        st = dict(status=status, owner=_whole(owner), deadline_us=None, expired_us=None, last_us=None,
                   newest_us=0, born_us=watermark_us, seen=0, version=0)
-        if pd.notna(first["ordered_us"]):
-            st["deadline_us"] = int(first["ordered_us"]) + hours_us
+        if pd.notna(ordered_us):
+            st["deadline_us"] = int(ordered_us) + hours_us
         if expire and watermark_us > 0 and st["status"] == "PENDING":
             # Every PENDING order had a state from the first batch on, so this one has ended and left.
             st.update(status="CANCEL", expired_us=st["deadline_us"])
@@ -135,22 +135,22 @@ def make_state_function(expire: bool, hours: int, retention_hours: int):
         (order_id,) = key
         watermark_ms = state.getCurrentWatermarkMs()
         watermark_us = watermark_ms * 1000
-        events = [pdf[pdf["event"] != "tick"] for pdf in batches]
-        events = pd.concat(events) if events else pd.DataFrame()
+        events = [e for pdf in batches for e in zip(*(pdf[c].tolist() for c in EVENT_FIELDS)) if e[0] != "tick"]
         st, buffer, applied = None, [], []
         if state.exists:
             *fields, buffer, applied = state.get
             st = dict(zip(FIELDS, fields))
             buffer, applied = [c.asDict() for c in buffer], [c.asDict() for c in applied]
-        elif len(events):
-            st = fresh(events, watermark_us)
+        elif events:
+            st = fresh(*events[0][-3:], watermark_us)
         else:
             return
         expired_before, late = st["expired_us"] is not None, 0
         known = {c["request_id"] for c in buffer} | {c["request_id"] for c in applied}
-        commands = events[events["event"] == "command"] if len(events) else events
-        for cmd in commands[COMMAND_FIELDS].itertuples(index=False) if len(commands) else ():
-            cmd = dict(ts_us=int(cmd.ts_us), request_id=int(cmd.request_id), kind=cmd.kind, user_id=_whole(cmd.user_id))
+        for event, ts_us, request_id, kind, user_id, *_ in events:
+            if event == "seed":
+                continue
+            cmd = dict(ts_us=int(ts_us), request_id=int(request_id), kind=kind, user_id=_whole(user_id))
             if cmd["request_id"] in known:
                 continue
             known.add(cmd["request_id"])
