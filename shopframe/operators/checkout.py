@@ -6,31 +6,29 @@ its variants (in order of appearance, quantities summed per variant) that is
 unknown or short of the stock left by earlier *accepted* requests. A refused
 request takes no stock, so a single running sum per variant is not enough.
 
-The admission is computed in rounds over the requests still open. For every line
-let ``hi`` be the quantity that earlier open requests ask of its stock. A line surely
-passes when ``hi + qty <= stock`` and surely fails when ``qty > stock``. A request is
-decided once its first line that does not surely pass surely fails (refused) or when
-all its lines surely pass (accepted). What accepted requests take is then taken off the stock and
-only open requests go on. That is exact: a request is accepted only where all earlier
-open ones fit as well, so no order among them matters. The earliest open request
-always decides, so the rounds end, and the result equals the serial replay. The running sums
-are keyed scans, so the bestseller variant is spread over many tasks.
+Only lines of stock that is asked for more than it holds can be refused, so only they are
+decided one after another. They are cut into slices of time. Every slice is served
+in order by one task, all slices side by side, each on the stock that the slices before it left
+by the last round's decisions. Rounds go on until no slice finds other stock than it was
+served with; then all decisions are those of the serial replay. The first slice is right at once and
+each round settles at least one more. A bestseller's lines are spread over all slices.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import total
 from shopframe.functions.ranking import assign_ids, max_id
-from shopframe.functions.scan import keyed_running_sum
 from shopframe.session import ensure_work_dir
 from shopframe.sources.requests import accepted, to_decimal, to_long, to_quantity
 
-UNDECIDED, ACCEPTED, REFUSED = "U", "A", "R"
+#: Lines of scarce stock that one task decides in order.
+SLICE_LINES = 1 << 14
 
 
 def checkout_requests(requests: DataFrame) -> DataFrame:
@@ -70,94 +68,81 @@ def checkout_lines(reqs: DataFrame, variants: DataFrame, products: DataFrame) ->
     )
 
 
-def _first_blocking(status: Column) -> Column:
-    """Aggregate: the first line (by position) that does not surely pass."""
-    return F.min(F.when(status != "PASS", F.struct(F.col("first_pos"), status.alias("status"))))
-
+def _serve(lines: pd.DataFrame) -> pd.DataFrame:
+    """A slice's lines with their request's ``reason``, decided one request after another from the stock ``free``."""
+    lines = lines.sort_values(["ts", "request_id", "first_pos"], ignore_index=True)
+    left, reasons = {}, []
+    rows = zip(*(lines[c].tolist() for c in ("request_id", "pool", "qty", "free", "known")), strict=True)
+    for _, request in groupby(rows, key=lambda row: row[0]):
+        request, reason = list(request), None
+        for _, pool, qty, free, known in request:
+            if not known or qty > left.setdefault(pool, free):
+                reason = "out_of_stock" if known else "variant_not_found"
+                break
+        if reason is None:
+            for _, pool, qty, *_ in request:
+                left[pool] -= qty
+        reasons += [reason] * len(request)
+    return lines.assign(reason=pd.Series(reasons, dtype=object))
+
+
+def _refusals(asked: DataFrame, slice_lines: int) -> tuple[DataFrame, int]:
+    """request_id and reason of the requests that ask for unknown variants or too much stock, and the rounds it took."""
+    demand = asked.groupBy("pool").agg(F.sum("qty").alias("_demand"))
+    scarce = (
+        asked.join(demand, "pool", "left")
+        .where(F.col("stock").isNull() | (F.col("_demand") > F.col("stock")))
+        .select(
+            "request_id", "ts", "first_pos", "pool", "qty", F.col("stock").isNotNull().alias("known"),
+            F.coalesce("stock", F.lit(0)).cast("long").alias("stock"),
+        )
+    )
+    slices = -(-scarce.count() // slice_lines)
+    # Range bounds come from a sample, so the slices are written once and all rounds read the same.
+    lines = (
+        scarce.repartitionByRange(max(1, slices), "ts", "request_id")
+        .select("*", F.col("stock").alias("free"), F.spark_partition_id().alias("slice"))
+        .checkpoint()
+    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in lines.dtypes) + ", reason string"
+    earlier = Window.partitionBy("pool").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    rounds = 0
+    while True:
+        rounds += 1
+        served = lines.groupBy("slice").applyInPandas(_serve, schema).checkpoint()
+        if slices <= 1:
+            break
+        taken = served.where("known").groupBy("pool", "slice").agg(F.sum(F.when(F.col("reason").isNull(), F.col("qty"))).alias("_taken"))
+        gone = taken.select("pool", "slice", F.coalesce(F.sum("_taken").over(earlier), F.lit(0)).alias("_gone"))
+        # Slices may have sold the same stock twice; none is left then.
+        free = F.greatest(F.col("stock") - F.coalesce("_gone", F.lit(0)), F.least("stock", F.lit(0)))
+        found = served.join(gone, ["pool", "slice"], "left").withColumn("_found", free)
+        if found.where(F.col("_found") != F.col("free")).isEmpty():
+            break
+        lines = found.withColumn("free", F.col("_found")).select(*lines.columns)
+    return served.where(F.col("reason").isNotNull()).select("request_id", "reason").distinct(), rounds
 
-def admit_checkouts(
-    reqs: DataFrame,
-    lines: DataFrame,
-    addresses: DataFrame,
-) -> DataFrame:
-    """Decide every checkout: request_id, ts, accepted, reject_reason, rounds.
 
-    Rounds run until no request is open. The earliest open request settles in
-    each of them, so a round that settles none means unusable input.
-    """
-    spark = reqs.sparkSession
-    ensure_work_dir(spark)
-    owned = addresses.select(F.col("id").alias("address_id"), "user_id", F.lit(True).alias("_addr_ok"))
+def admit_checkouts(reqs: DataFrame, lines: DataFrame, addresses: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
+    """Decide every checkout: request_id, ts, accepted, reject_reason, rounds."""
+    ensure_work_dir(reqs.sparkSession)
+    owned = addresses.select(F.col("id").alias("address_id"), "user_id", F.lit(True).alias("_owned"))
     state = (
         reqs.select("request_id", "ts", "address_id", "user_id")
         .join(owned, ["address_id", "user_id"], "left")
-        .select(
-            "request_id",
-            "ts",
-            F.when(F.col("_addr_ok").isNull(), F.lit(REFUSED)).otherwise(F.lit(UNDECIDED)).alias("state"),
-            F.when(F.col("_addr_ok").isNull(), F.lit("address_not_found")).alias("reject_reason"),
-        )
-        .checkpoint(eager=True)
+        .select("request_id", "ts", F.when(F.col("_owned").isNull(), F.lit("address_not_found")).alias("_home"))
+        .checkpoint()
     )
-    # What later rounds can still need: open requests with their lines, and the stock left in each pool.
-    open_lines = (
-        lines.select("request_id", "ts", "pool", "first_pos", "qty", "stock", "known")
-        .join(state.where(F.col("state") == UNDECIDED).select("request_id"), "request_id")
-        .checkpoint(eager=True)
+    asked = (
+        lines.select("request_id", "ts", "pool", "first_pos", "qty", "stock")
+        .join(state.where(F.col("_home").isNull()).select("request_id"), "request_id")
+        .checkpoint()
+    )
+    refused, rounds = _refusals(asked, slice_lines)
+    reason = F.coalesce("_home", "reason")
+    return state.join(refused, "request_id", "left").select(
+        "request_id", "ts", reason.isNull().alias("accepted"), reason.alias("reject_reason"), F.lit(rounds).alias("rounds")
     )
-    rounds, before, settled = 0, None, []
-    while True:
-        undecided = open_lines.select("request_id").distinct().count()
-        if undecided == 0:
-            break
-        rounds += 1
-        if undecided == before:
-            raise RuntimeError(f"{undecided} checkouts cannot be decided")
-        before = undecided
-        sums = keyed_running_sum(open_lines.where("known"), "pool", ["ts", "request_id"], ["qty"])
-        scored = sums.withColumnRenamed("qty_before", "hi").unionByName(
-            open_lines.where(~F.col("known")).withColumn("hi", F.lit(0).cast("long"))
-        )
-        status = (
-            F.when(F.col("stock").isNull(), F.lit("variant_not_found"))
-            .when(F.col("hi") + F.col("qty") <= F.col("stock"), F.lit("PASS"))
-            .when(F.col("qty") > F.col("stock"), F.lit("out_of_stock"))
-            .otherwise(F.lit("WAIT"))
-        )
-        decided = (
-            scored.groupBy("request_id")
-            .agg(_first_blocking(status).alias("_b"))
-            .select(
-                "request_id",
-                F.when(F.col("_b").isNull(), F.lit(ACCEPTED))
-                .when(F.col("_b.status") == "WAIT", F.lit(UNDECIDED))
-                .otherwise(F.lit(REFUSED))
-                .alias("_new"),
-                F.when(F.col("_b.status").isin("variant_not_found", "out_of_stock"), F.col("_b.status")).alias("_why"),
-            )
-            .checkpoint(eager=True)
-        )
-        settled.append(decided.where(F.col("_new") != UNDECIDED))
-        taken = (
-            open_lines.join(decided.where(F.col("_new") == ACCEPTED).select("request_id"), "request_id")
-            .groupBy("pool").agg(F.sum("qty").alias("_taken"))
-        )
-        open_lines = (
-            open_lines.join(decided.where(F.col("_new") == UNDECIDED).select("request_id"), "request_id")
-            .join(taken, "pool", "left")
-            .withColumn("stock", F.col("stock") - F.coalesce("_taken", F.lit(0))).drop("_taken")
-            .checkpoint(eager=True)
-        )
-    if settled:
-        found = reduce(DataFrame.unionByName, settled)
-        state = state.join(found, "request_id", "left").select(
-            "request_id", "ts", F.coalesce("_new", "state").alias("state"), F.coalesce("reject_reason", "_why").alias("reject_reason")
-        )
-    # A request without any line has nothing that could be refused.
-    state = state.withColumn("state", F.when(F.col("state") == UNDECIDED, F.lit(ACCEPTED)).otherwise(F.col("state")))
-    return state.select(
-        "request_id", "ts", (F.col("state") == ACCEPTED).alias("accepted"), "reject_reason"
-    ).withColumn("rounds", F.lit(rounds))
 
 
 def product_name_snapshot(base: Column, size: Column, color: Column) -> Column:

@@ -57,6 +57,28 @@ def test_admission_equals_serial_replay(spark, data_root):
             assert r.accepted == (reason is None)
 
 
+def test_slices_of_time_share_their_stock(spark, sf001):
+    t = ShopTables(spark, sf001)
+    reqs = op.checkout_requests(t.requests)
+    lines = op.checkout_lines(reqs, t.variants, t.products)
+    whole = op.admit_checkouts(reqs, lines, t.addresses).toPandas().set_index("request_id").reject_reason
+    cut = op.admit_checkouts(reqs, lines, t.addresses, slice_lines=40).toPandas().set_index("request_id")
+    assert cut.reject_reason.fillna("").sort_index().equals(whole.fillna("").sort_index())
+    assert 2 < cut.rounds.iloc[0]
+
+
+def test_long_chains_of_waiting_requests_take_few_rounds(spark):
+    # Request i wants the last piece of i and of i + 1, so every second one is refused because of the one before it.
+    n = 60
+    reqs = spark.range(n).selectExpr("id AS request_id", "timestamp_ntz'2026-01-01' AS ts", "1L AS address_id", "1L AS user_id")
+    lines = reqs.selectExpr("request_id", "ts", "explode(array(0, 1)) AS first_pos").selectExpr(
+        "*", "cast(request_id + first_pos AS string) AS pool", "1L AS qty", "1 AS stock"
+    )
+    got = op.admit_checkouts(reqs, lines, spark.sql("SELECT 1L AS id, 1L AS user_id")).toPandas()
+    assert set(got.request_id[got.accepted]) == set(range(0, n, 2))
+    assert set(got.rounds) == {1}
+
+
 def test_placed_orders_respect_stock_and_ids(spark, sf001):
     t = ShopTables(spark, sf001)
     out = op.place_orders(t.requests, t.addresses, t.variants, t.products, t.lookups, t.carts, t.order_lines)
