@@ -175,8 +175,11 @@ def place_orders(
     PENDING lines), ``stock`` (new stock per variant), ``carts`` (cart lines
     left after pruning), ``audit`` (one ORDER_CREATED row per new order).
     """
-    reqs = checkout_requests(requests)
-    return create_orders(reqs, checkout_lines(reqs, variants, products), addresses, variants, lookups, carts, order_lines)
+    ensure_work_dir(requests.sparkSession)
+    # Written once: every table below needs them, and parsing the log costs more than the rest.
+    reqs = checkout_requests(requests).checkpoint()
+    lines = checkout_lines(reqs, variants, products).checkpoint()
+    return create_orders(reqs, lines, addresses, variants, lookups, carts, order_lines)
 
 
 def create_orders(
