@@ -22,7 +22,7 @@ from shopframe.functions.ranking import assign_ids, max_id
 from shopframe.functions.scan import keyed_running_sum, latest_before
 from shopframe.operators import accounts, addresses, cart, checkout, content, lifecycle, products, staff
 from shopframe.session import fresh_dir
-from shopframe.sources.requests import BODY_SCHEMA, accepted, dedupe_requests, to_long, validated_requests
+from shopframe.sources.requests import BODY_SCHEMA, accepted, to_long, validated_requests
 from shopframe.sources.tables import ShopTables
 
 
@@ -196,6 +196,8 @@ def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     t = ShopTables(spark, root)
     out = out_dir or fresh_dir(spark, "replay")
+    # Every step reads the log, so it is parsed and validated once.
+    t.all_requests = _saved(validated_requests(t.all_requests), f"{out}/requests")
     steps = [_orders, _accounts, _staff, _addresses, _content, _catalogue]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         parts = list(pool.map(lambda step: step(spark, t, out), steps))
@@ -203,7 +205,7 @@ def replay_request_log(spark: SparkSession, root: str, out_dir: str | None = Non
     per_request = reduce(DataFrame.unionByName, parts).groupBy("request_id").agg(
         F.min("applied").alias("_ok"), F.first("reason", ignorenulls=True).alias("_why")
     )
-    log = validated_requests(dedupe_requests(t.all_requests)).select("request_id", "ts", "kind", "reject_reason")
+    log = t.all_requests.select("request_id", "ts", "kind", "reject_reason")
     decided = log.join(per_request, "request_id", "left").select(
         "request_id", "ts", "kind",
         (F.col("reject_reason").isNull() & F.coalesce("_ok", F.lit(True))).alias("accepted"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopframe.operators.lifecycle import CUSTOMER_COMMANDS, TRANSITIONS
 from shopframe.operators.orders import order_status
 from shopframe.plans import replay_jobs
-from shopframe.sources.requests import dedupe_requests, validated_requests
+from shopframe.sources.requests import accepted, dedupe_requests, validated_requests
 from shopframe.sources.tables import ShopTables
 
 PATCH_KEYS = {"recipientName", "phoneNumber", "addressDetail", "province", "district", "subDistrict", "zipCode", "isDefault"}
@@ -185,3 +185,12 @@ def test_replay_equals_serial_model(spark, data_root, tmp_path, folder):
     assert refused.where(F.col("reason").isNull()).count() == 0
     audit = spark.read.parquet(f"{out}/order_log_appends")
     assert audit.select("id").distinct().count() == audit.count() > 0
+
+
+def test_validated_requests_are_not_parsed_again(spark, sf001, tmp_path):
+    log = ShopTables(spark, sf001).requests
+    validated_requests(log).write.parquet(f"{tmp_path}/requests")
+    found = accepted(spark.read.parquet(f"{tmp_path}/requests"), ["checkout", "cart_add"])
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = lambda df: {r.request_id: r.j for r in df.collect()}
+    assert rows(found) == rows(accepted(log, ["checkout", "cart_add"]))
