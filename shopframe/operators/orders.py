@@ -655,6 +655,17 @@ def snapshot_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def completed_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """``id``, ``order_id`` and the given columns of the snapshot's COMPLETE lines.
+
+    Rows equal in id and status are copies, so copies are found by narrow rows, without the
+    texts of names and addresses.
+    """
+    needed = dict.fromkeys(["id", "order_id", "status", "price_snapshot", "quantity", *columns])
+    narrow = lines.select(*[c for c in needed if c != "net_total"])
+    return snapshot_order_lines(narrow).where(F.col("status") == "COMPLETE").select("id", "order_id", *columns)
+
+
 def expired_orders(lines: DataFrame, as_of: str = "2026-07-01 00:00:00", hours: int = 24) -> DataFrame:
     """Orders still PENDING whose ordered_at is strictly before as_of - hours."""
     cutoff = ts_lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.operators.orders import snapshot_order_lines
+from shopframe.operators.orders import completed_lines, snapshot_order_lines
 
 #: Order status that each audit action starts.
 STATUS_AFTER = {
@@ -77,8 +77,7 @@ def customer_retention(lines: DataFrame) -> DataFrame:
     month, so a customer's many lines travel once. Revenue leaves out shipping.
     """
     orders = (
-        snapshot_order_lines(lines)
-        .where(F.col("status") == "COMPLETE")
+        completed_lines(lines, "user_id", "ordered_at", "net_total")
         .groupBy("user_id", "order_id", _month("ordered_at"))
         .agg(F.sum(F.coalesce("net_total", F.lit(0))).alias("revenue"))
     )

@@ -20,3 +20,9 @@ from tests.oracle import assert_matches_sql
 def test_matches_sql(spark, data_root, name, sql, folder):
     root = f"{data_root}/{folder}"
     assert_matches_sql(getattr(plan, name)(spark, root), sql, root)
+
+
+def test_reports_leave_out_names_and_addresses(spark, sf001):
+    for report in (plan.customer_retention,):
+        steps = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "order_id" in steps and "receiver_name" not in steps
