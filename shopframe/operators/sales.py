@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.operators.orders import completed_lines, snapshot_order_lines
+from shopframe.operators.orders import completed_lines
 
 #: Order status that each audit action starts.
 STATUS_AFTER = {
@@ -37,8 +37,7 @@ def monthly_sales(lines: DataFrame, variants: DataFrame, products: DataFrame, lo
         .drop("product_id")
     )
     return (
-        snapshot_order_lines(lines)
-        .where(F.col("status") == "COMPLETE")
+        completed_lines(lines, "product_variants_id", "ordered_at", "quantity", "net_total")
         .join(catalog, "product_variants_id", "left")
         .groupBy(_month("ordered_at"), "category_id", "category")
         .agg(
