@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import ts_lit
-from shopframe.operators.orders import snapshot_order_lines
+from shopframe.operators.orders import completed_lines, snapshot_order_lines
 
 
 def restock_plan(
@@ -53,8 +53,7 @@ def bought_together(lines: DataFrame, variants: DataFrame, products: DataFrame,
         products.where("is_active").select(F.col("id").alias("product_id")), "product_id", "left_semi"
     )
     baskets = (
-        snapshot_order_lines(lines)
-        .where(F.col("status") == "COMPLETE")
+        completed_lines(lines, "product_variants_id")
         .join(product_of, "product_variants_id")
         .select("order_id", "product_id")
         .distinct()

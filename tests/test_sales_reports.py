@@ -23,6 +23,6 @@ def test_matches_sql(spark, data_root, name, sql, folder):
 
 
 def test_reports_leave_out_names_and_addresses(spark, sf001):
-    for report in (plan.monthly_sales, plan.customer_retention):
+    for report in (plan.monthly_sales, plan.customer_retention, plan.bought_together):
         steps = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "order_id" in steps and "receiver_name" not in steps
