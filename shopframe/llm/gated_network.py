@@ -1,13 +1,17 @@
 """A small gated recurrent network over word numbers, in numpy.
 
-The output is factored: a softmax over word classes, then one over the words of the
-class. Both grow with the square root of the vocabulary. The number after the last word's
+Words are numbered by falling frequency. The output is factored: a softmax over the most
+frequent words and over classes of the others, then yes-or-no choices that halve the class's
+range of numbers until one word is left. So a word costs the logarithm of the vocabulary,
+and a training step changes only what its words touch. The number after the last word's
 stands for every rarer word and is a class of its own; it is also the input before a
 text's first word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 HIDDEN = 24
@@ -15,176 +19,257 @@ HIDDEN = 24
 WINDOW = 32
 #: Texts that are scored side by side.
 TOGETHER = 1024
+#: The first ``2**DIRECT`` words are outputs by themselves; each later doubling of the numbers has two classes.
+DIRECT = 5
+#: Rows of the softmax at a time, so that they stay in the processor's cache.
+ROWS = 2048
+#: Largest weight from the state to a class, which keeps its exponential finite.
+LIMIT = np.float32(2.5)
+#: Rows of single words are seen now and then, so they take larger steps.
+WORD_RATE = 4
 
 Weights = dict[str, np.ndarray]
+HALF, ONE = np.float32(0.5), np.float32(1)
 
 
-def room(words: int) -> int:
-    """Word numbers of a network for so many words: as many classes as words in each."""
-    return max(1, int(np.ceil(np.sqrt(words)))) ** 2
+def classes(words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's class, and how many bits of its number tell it from the others there. Both ascend."""
+    number = np.arange(words)
+    octave = np.frexp(np.maximum(number, 1))[1].astype(np.int64) - 1
+    bits = np.where(octave >= DIRECT, octave - 1, 0)
+    first = number >> bits << bits
+    return np.cumsum(np.diff(first, prepend=0) > 0), bits
 
 
 def start_weights(counts: np.ndarray, rare: float, seed: int = 0) -> Weights:
     """Weights that give each word its share of ``counts`` and rarer ones ``rare``, whatever came before."""
     rng = np.random.default_rng(seed)
-    side = int(np.sqrt(room(len(counts))))
-    words = np.full(side * side, 1e-3)  # numbers that no word has
-    words[: len(counts)] = counts
-    words = words.reshape(side, side)
-    classes = np.append(words.sum(1), rare)
+    room = 1 << len(counts).bit_length()
+    share = np.append(np.bincount(classes(len(counts))[0], counts), rare)
     out = {
-        "input": rng.normal(0, 0.3, (side * side + 1, HIDDEN)),
-        "gates": rng.normal(0, HIDDEN**-0.5, (HIDDEN, 3 * HIDDEN)),
-        "gates_base": np.zeros(3 * HIDDEN),
-        "state": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
-        "class": np.zeros((HIDDEN, side + 1)),
-        "class_base": np.log(classes / classes.sum()),
-        "word": np.zeros((side, HIDDEN, side)),
-        "word_base": np.log(words / words.sum(1, keepdims=True)),
+        "input": rng.normal(0, 0.3, (len(counts) + 1, HIDDEN)),
+        "gates": rng.normal(0, HIDDEN**-0.5, (3 * HIDDEN, HIDDEN)),
+        "gates_base": np.zeros((3 * HIDDEN, 1)),
+        "state": rng.normal(0, 0.2, (3 * HIDDEN, HIDDEN)),
+        # The last column of these two is added whatever the state is.
+        "class": np.zeros((len(share), HIDDEN + 1)),
+        "halves": np.zeros((room, HIDDEN + 1)),
     }
     out["gates_base"][:HIDDEN] -= 1.5  # a slow update keeps what kind of text this is
+    out["class"][:, HIDDEN] = np.log(share / share.sum())
+    upto = np.zeros(room + 1)
+    upto[1 : len(counts) + 1] = np.cumsum(counts)
+    upto[len(counts) + 1 :] = upto[len(counts)]
+    for half in 1 << np.arange(room.bit_length() - 1):
+        middle = np.arange(half, room, 2 * half)
+        lower, upper = upto[middle] - upto[middle - half], upto[middle + half] - upto[middle]
+        out["halves"][middle, HIDDEN] = np.log((upper + 1e-3) / (lower + 1e-3))
     return {k: v.astype(np.float32) for k, v in out.items()}
 
 
-def _gate(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _classes_of(w: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`classes`, with the number of rarer words."""
+    kind, bits = classes(len(w["input"]) - 1)
+    return np.append(kind, len(w["class"]) - 1), np.append(bits, 0)
+
 
+def _order(word: np.ndarray, numbers: int) -> np.ndarray:
+    return np.argsort(word.astype(np.uint16) if numbers <= 1 << 16 else word, kind="stable")
 
-def _step(w: Weights, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    given, kept = w["input"][word] @ w["gates"] + w["gates_base"], state @ w["state"]
-    gates = _gate(given[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])
-    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(given[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
-    return state + update * (new - state), update, reset, new, kept[:, 2 * HIDDEN :]
 
+def _step(w: Weights, gates: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next state (a column per text) and what the new value kept; ``gates`` has the input's part and is filled."""
+    kept = w["state"] @ state
+    both, new = gates[: 2 * HIDDEN], gates[2 * HIDDEN :]
+    both += kept[: 2 * HIDDEN]
+    both *= HALF
+    np.tanh(both, out=both)
+    both *= HALF
+    both += HALF
+    new += both[HIDDEN:] * kept[2 * HIDDEN :]
+    np.tanh(new, out=new)
+    after = new - state
+    after *= both[:HIDDEN]
+    after += state
+    return after, kept[2 * HIDDEN :]
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Softmax of each row, in place."""
-    x -= x.max(1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
-    return x
 
+def _halvings(word: np.ndarray, bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The choices that lead to sorted words: per bit their positions, the middle of the range and whether they lie above.
 
-def _by_class(word: np.ndarray, side: int):
-    """(class, positions) of the words that have a class of several."""
-    kind = (word // side).astype(np.uint16)
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(side + 1))
-    return [(c, order[cuts[c] : cuts[c + 1]]) for c in range(side) if cuts[c] < cuts[c + 1]]
+    No two ranges have the same middle, so its number names the choice.
+    """
+    for bit in range(int(bits[word[-1]]) if len(word) else 0):
+        at = slice(int(np.searchsorted(word, np.searchsorted(bits, bit, "right"))), None)
+        part = word[at] >> bit
+        yield at, (part | 1) << bit, part & 1
 
 
-def log_chances(w: Weights, states: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each word's probability after its state."""
-    logits = states @ w["class"] + w["class_base"]
-    side = len(w["word"])
-    kind = word // side
-    out = logits[np.arange(len(word)), kind] - np.log(np.exp(logits).sum(1))
-    for c, at in _by_class(word, side):
-        logits = states[at] @ w["word"][c] + w["word_base"][c]
-        out[at] += logits[np.arange(len(at)), word[at] % side] - np.log(np.exp(logits).sum(1))
+def log_chances(w: Weights, kinds: tuple[np.ndarray, np.ndarray], states: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each word's probability after its state (a row, ending in 1); words are sorted."""
+    (kind, bits), out = kinds, np.empty(len(word), np.float32)
+    for first in range(0, len(word), ROWS):
+        at = slice(first, first + ROWS)
+        odds = states[at] @ w["class"].T
+        np.exp(odds, out=odds)
+        out[at] = np.log(odds[np.arange(len(odds)), kind[word[at]]] / odds.sum(1))
+    known = int(np.searchsorted(word, len(bits) - 1))
+    for at, middle, upper in _halvings(word[:known], bits[:-1]):
+        x = np.einsum("ij,ij->i", states[:known][at], w["halves"][middle])
+        out[:known][at] -= np.log1p(np.exp(np.minimum(np.where(upper, -x, x), np.float32(80))))
     return out
 
 
 def score_texts(w: Weights, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Log-likelihood of every whole text; text i has ``words[bounds[i]:bounds[i + 1]]``."""
-    sizes, out = np.diff(bounds), np.zeros(len(bounds) - 1)
+    sizes, out, kinds = np.diff(bounds), np.zeros(len(bounds) - 1), _classes_of(w)
     order = np.argsort(-sizes, kind="stable")
     for at in range(0, len(order), TOGETHER):
         texts = order[at : at + TOGETHER]
         size, first = sizes[texts], bounds[texts]
-        state = np.zeros((len(texts), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(texts)), np.float32)
         before = np.full(len(texts), len(w["input"]) - 1)
         for begin in range(0, int(size[0]) if len(size) else 0, WINDOW):
             states, targets, owners = [], [], []
             for t in range(begin, min(begin + WINDOW, int(size[0]))):
                 alive = int(np.searchsorted(-size, -t))
-                state = _step(w, before[:alive], state[:alive])[0]
+                gates = w["gates"] @ w["input"][before[:alive]].T
+                gates += w["gates_base"]
+                state = _step(w, gates, state[:, :alive])[0]
                 before = words[first[:alive] + t]
                 states.append(state)
                 targets.append(before)
                 owners.append(texts[:alive])
-            chances = log_chances(w, np.concatenate(states), np.concatenate(targets))
-            out += np.bincount(np.concatenate(owners), chances, len(out))
+            target = np.concatenate(targets)
+            by_word = _order(target, len(w["input"]))
+            rows = np.ones((len(target), HIDDEN + 1), np.float32)
+            rows[:, :HIDDEN] = np.concatenate(states, axis=1).T
+            chances = log_chances(w, kinds, rows[by_word], target[by_word])
+            out += np.bincount(np.concatenate(owners)[by_word], chances, len(out))
     return out
 
 
-def gradients(w: Weights, before: np.ndarray, word: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
-    """Gradient of the mean loss over one window, the state after it and the loss.
+class _Steps:
+    """Weights that follow their gradients, each by a step that fits the size of its gradients so far."""
 
-    ``before`` and ``word`` are (texts, steps); words of -1 pad short texts. The gradient
-    has for each weight the rows that the window touches and their values.
-    """
-    steps, caches, states, side, every = before.shape[1], [], [], len(w["word"]), slice(None)
-    for t in range(steps):
-        old = state
-        state, *rest = _step(w, before[:, t], state)
-        caches.append((old, *rest))
-        states.append(state)
-    h, target = np.concatenate(states), word.T.ravel()
-    real = np.flatnonzero(target >= 0)
-    count = np.float32(max(len(real), 1))
-    back = np.zeros_like(h)
-    chance = _softmax(h[real] @ w["class"] + w["class_base"])
-    loss = -np.log(chance[np.arange(len(real)), target[real] // side]).sum()
-    chance[np.arange(len(real)), target[real] // side] -= 1
-    grad = {"class": (every, h[real].T @ chance / count), "class_base": (every, chance.sum(0) / count)}
-    back[real] = chance @ w["class"].T / count
-    classes = _by_class(target[real], side)
-    of_word = np.zeros((len(classes), HIDDEN, side), np.float32)
-    of_base = np.zeros((len(classes), side), np.float32)
-    for i, (c, at) in enumerate(classes):
-        at = real[at]
-        chance = _softmax(h[at] @ w["word"][c] + w["word_base"][c])
-        loss -= np.log(chance[np.arange(len(at)), target[at] % side]).sum()
-        chance[np.arange(len(at)), target[at] % side] -= 1
-        of_word[i], of_base[i] = h[at].T @ chance / count, chance.sum(0) / count
-        back[at] += chance @ w["word"][c].T / count
-    touched = np.array([c for c, _ in classes], np.int64)
-    grad |= {"word": (touched, of_word), "word_base": (touched, of_base)}
-    back = back.reshape(steps, len(state), HIDDEN)
-    later, of_state = np.zeros_like(state), np.zeros_like(w["state"])
-    of_given = np.empty((steps, len(state), 3 * HIDDEN), np.float32)
-    for t in range(steps - 1, -1, -1):
-        old, update, reset, new, kept = caches[t]
-        total = back[t] + later
-        of_new = total * update * (1 - new**2)
-        of_gates = np.hstack([total * (new - old) * update * (1 - update), of_new * kept * reset * (1 - reset)])
-        of_given[t] = np.hstack([of_gates, of_new])
-        of_kept = np.hstack([of_gates, of_new * reset])
-        of_state += old.T @ of_kept
-        later = total * (1 - update) + of_kept @ w["state"].T
-    given, of_given = before.T.ravel(), of_given.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(given, kind="stable")
-    rows, first = np.unique(given[order], return_index=True)
-    grad["input"] = (rows, np.add.reduceat((of_given @ w["gates"].T)[order], first, axis=0))
-    grad |= {"gates": (every, w["input"][given].T @ of_given), "gates_base": (every, of_given.sum(0)), "state": (every, of_state)}
-    return grad, state, loss / count
+    def __init__(self, w: Weights, rate: float):
+        self.w, self.rate, self.count = {k: v.copy() for k, v in w.items()}, rate, 0
+        self.mean = {k: np.zeros_like(w[k]) for k in ("gates", "gates_base", "state", "class")}
+        self.square = {k: np.zeros_like(v) if k in self.mean else np.zeros(len(v), np.float32) for k, v in w.items()}
+
+    def begin(self) -> None:
+        self.count += 1
+        self.unbiased = np.float32(1 / (1 - 0.99**self.count))
+
+    def follow(self, name: str, g: np.ndarray) -> None:
+        """Adam, for weights that every word touches."""
+        m, s = self.mean[name], self.square[name]
+        m += np.float32(0.1) * (g - m)
+        s += np.float32(0.01) * (g * g - s)
+        self.w[name] -= np.float32(self.rate / (1 - 0.9**self.count)) * m / (np.sqrt(s * self.unbiased) + np.float32(1e-6))
+
+    def follow_rows(self, name: str, g: np.ndarray, key: np.ndarray) -> None:
+        """The same for the rows ``key`` (sorted, repeated), with one step size per row and no momentum."""
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        g, rows = np.add.reduceat(g, first, axis=0), key[first]
+        s = self.square[name][rows] * np.float32(0.99) + np.einsum("ij,ij->i", g, g) * np.float32(0.01 / g.shape[1])
+        self.square[name][rows] = s
+        g *= (np.float32(WORD_RATE * self.rate) / (np.sqrt(s * self.unbiased) + np.float32(1e-6)))[:, None]
+        self.w[name][rows] -= g
+
+
+def _learn_words(steps: _Steps, kinds: tuple[np.ndarray, np.ndarray], states: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Fit the output to sorted words after their states; returns the mean loss's gradient for the states."""
+    w, (kind, bits), count = steps.w, kinds, np.float32(len(word))
+    back, of_class = np.empty_like(states), np.zeros_like(w["class"])
+    for first in range(0, len(word), ROWS):
+        at = slice(first, first + ROWS)
+        odds = states[at] @ w["class"].T
+        np.exp(odds, out=odds)
+        total = odds.sum(1)
+        odds[np.arange(len(odds)), kind[word[at]]] -= total
+        share = (1 / (total * count))[:, None]
+        of_class += odds.T @ (states[at] * share)
+        back[at] = (odds @ w["class"]) * share
+    steps.follow("class", of_class)
+    np.clip(w["class"][:, :HIDDEN], -LIMIT, LIMIT, out=w["class"][:, :HIDDEN])
+    known = int(np.searchsorted(word, len(bits) - 1))
+    for at, middle, upper in _halvings(word[:known], bits[:-1]):
+        rows, part = w["halves"][middle], states[:known][at]
+        chance = np.tanh(np.einsum("ij,ij->i", part, rows) * HALF) * HALF + HALF
+        wrong = ((chance - upper.astype(np.float32)) / count)[:, None]
+        rows *= wrong
+        back[:known][at] += rows
+        steps.follow_rows("halves", part * wrong, middle)
+    return back
+
+
+def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """One training step over (times, texts); words of -1 pad short texts. Returns the state after it."""
+    w, (times, texts) = steps.w, word.shape
+    steps.begin()
+    seen, target = before.ravel(), word.ravel()
+    given = w["input"][seen]
+    gates = np.empty((times, 3 * HIDDEN, texts), np.float32)
+    states, kept = np.empty((times + 1, HIDDEN, texts), np.float32), np.empty((times, HIDDEN, texts), np.float32)
+    states[0] = state
+    for t in range(times):
+        np.matmul(w["gates"], given[t * texts : (t + 1) * texts].T, out=gates[t])
+        gates[t] += w["gates_base"]
+        states[t + 1], kept[t] = _step(w, gates[t], states[t])
+    order = _order(target, len(w["input"]))
+    order = order[target[order] >= 0]
+    rows = np.ones((times, texts, HIDDEN + 1), np.float32)
+    rows[:, :, :HIDDEN] = states[1:].transpose(0, 2, 1)
+    back = np.zeros((times * texts, HIDDEN + 1), np.float32)
+    back[order] = _learn_words(steps, kinds, rows.reshape(-1, HIDDEN + 1)[order], target[order])
+    back = back.reshape(times, texts, -1)
+    later, of_state = np.zeros((HIDDEN, texts), np.float32), np.zeros_like(w["state"])
+    of_given, x = np.empty((times * texts, 3 * HIDDEN), np.float32), np.empty((3 * HIDDEN, texts), np.float32)
+    of_update, of_reset, of_new = x[:HIDDEN], x[HIDDEN : 2 * HIDDEN], x[2 * HIDDEN :]
+    for t in range(times - 1, -1, -1):
+        update, reset, new = gates[t, :HIDDEN], gates[t, HIDDEN : 2 * HIDDEN], gates[t, 2 * HIDDEN :]
+        later += back[t, :, :HIDDEN].T
+        moved = later * update
+        later -= moved
+        np.subtract(new, states[t], out=of_update)
+        of_update *= moved
+        of_update *= ONE - update
+        np.multiply(new, new, out=of_new)
+        np.subtract(ONE, of_new, out=of_new)
+        of_new *= moved
+        np.multiply(of_new, kept[t], out=of_reset)
+        of_reset *= reset
+        of_reset *= ONE - reset
+        of_given[t * texts : (t + 1) * texts] = x.T
+        of_new *= reset
+        of_state += x @ states[t].T
+        later += w["state"].T @ x
+    of_input = of_given @ w["gates"]
+    steps.follow("gates", of_given.T @ given)
+    steps.follow("gates_base", of_given.sum(0)[:, None])
+    steps.follow("state", of_state)
+    order = _order(seen, len(w["input"]))
+    steps.follow_rows("input", of_input[order], seen[order])
+    return states[times]
 
 
 def train(w: Weights, texts: np.ndarray, rate: float = 0.01, seed: int = 0) -> Weights:
-    """One pass of Adam over rows of word numbers (-1 pads), by truncated backpropagation.
+    """One pass over rows of word numbers (-1 pads), by truncated backpropagation.
 
-    A step changes only the words and classes that occur in its window. Steps take more
-    texts together when there are many.
+    A step changes only the words that occur in its window. Steps take more texts together
+    when there are many.
     """
-    together = min(256, max(32, len(texts) // 64))
-    w = {k: v.copy() for k, v in w.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    order, step, rarer = np.random.default_rng(seed).permutation(len(texts)), 0, len(w["input"]) - 1
+    together = min(512, max(32, len(texts) // 48))
+    steps, kinds = _Steps(w, rate), _classes_of(w)
+    order, rarer = np.random.default_rng(seed).permutation(len(texts)), len(w["input"]) - 1
     for at in range(0, len(order), together):
-        word = texts[order[at : at + together]].astype(np.int64)
-        before = np.hstack([np.full((len(word), 1), rarer), np.where(word < 0, rarer, word)[:, :-1]])
-        state = np.zeros((len(word), HIDDEN), np.float32)
-        for begin in range(0, word.shape[1], WINDOW):
-            part = word[:, begin : begin + WINDOW]
+        word = np.ascontiguousarray(texts[order[at : at + together]].T)
+        before = np.vstack([np.full((1, word.shape[1]), rarer, word.dtype), np.where(word < 0, rarer, word)[:-1]])
+        state = np.zeros((HIDDEN, word.shape[1]), np.float32)
+        for begin in range(0, len(word), WINDOW):
+            part = word[begin : begin + WINDOW]
             if (part < 0).all():
                 break
-            grad, state, _ = gradients(w, before[:, begin : begin + WINDOW], part, state)
-            step += 1
-            for k, (rows, g) in grad.items():
-                m = mean[k][rows] * np.float32(0.9) + np.float32(0.1) * g
-                s = square[k][rows] * np.float32(0.99) + np.float32(0.01) * g * g
-                mean[k][rows], square[k][rows] = m, s
-                w[k][rows] -= np.float32(rate / (1 - 0.9**step)) * m / (np.sqrt(s / np.float32(1 - 0.99**step)) + np.float32(1e-6))
-    return w
+            state = _learn_window(steps, kinds, before[begin : begin + WINDOW], part, state)
+    return steps.w

@@ -24,8 +24,8 @@ PIECE = 128
 NUMBER = np.int32
 #: Training pieces per shard and round. Shards learn side by side, then their weights are averaged.
 SHARD_PIECES, MOST_SHARDS, ROUNDS = 16384, 1024, 3
-#: Weights are averaged in slices of so many numbers, each slice by one task.
-SLICE = 1 << 15
+#: Weights are averaged in slices of so many numbers, each slice by one task. Shards send what they changed, in half precision.
+SLICE, CHANGE = 1 << 15, np.float16
 
 
 @dataclass
@@ -97,6 +97,10 @@ def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray, rarer: i
     return docs.select("text").mapInArrow(run, "turn long, numbers binary")
 
 
+def _flat(weights: net.Weights) -> np.ndarray:
+    return np.concatenate([v.ravel() for v in weights.values()])
+
+
 def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
     """Rounds of local training on every shard, each followed by averaging."""
     context = pieces.sparkSession.sparkContext
@@ -107,6 +111,7 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             w, seen = shared.value, 0
+            start = _flat(w)
             for batch in batches:
                 for at in range(0, batch.num_rows, SHARD_PIECES):
                     rows = [np.frombuffer(x, NUMBER) for x in batch["numbers"][at : at + SHARD_PIECES].to_pylist()]
@@ -115,16 +120,16 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
                         text[: len(row)] = row
                     w, seen = net.train(w, texts, rate=0.01 / (turn + 1), seed=turn), seen + len(rows)
             if seen:
-                flat = np.concatenate([v.ravel() for v in w.values()])
-                for at in range(0, len(flat), SLICE):
-                    yield pa.record_batch({"at": [at], "seen": [seen], "flat": pa.array([flat[at : at + SLICE].tobytes()], pa.binary())})
+                change = (_flat(w) - start).astype(CHANGE)
+                for at in range(0, len(change), SLICE):
+                    yield pa.record_batch({"at": [at], "seen": [seen], "flat": pa.array([change[at : at + SLICE].tobytes()], pa.binary())})
 
         def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, tuple] = {}
             for batch in batches:
                 for at, n, flat in zip(*(batch[c].to_pylist() for c in ("at", "seen", "flat")), strict=True):
                     seen, total = sums.get(at, (0, 0.0))
-                    sums[at] = seen + n, total + n * np.frombuffer(flat, np.float32).astype(np.float64)
+                    sums[at] = seen + n, total + n * np.frombuffer(flat, CHANGE).astype(np.float64)
             for at, (seen, total) in sums.items():
                 yield pa.record_batch({"at": [at], "flat": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
 
@@ -133,7 +138,7 @@ def _train_network(pieces: DataFrame, weights: net.Weights) -> net.Weights:
         trained = part.mapInArrow(run, "at long, seen long, flat binary")
         trained = trained.repartition("at").mapInArrow(average, "at long, flat binary").collect()
         if trained:
-            flat = np.concatenate([np.frombuffer(r.flat, np.float32) for r in sorted(trained, key=lambda r: r["at"])])
+            flat = _flat(weights) + np.concatenate([np.frombuffer(r.flat, np.float32) for r in sorted(trained, key=lambda r: r["at"])])
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {k: x.reshape(s) for (k, s), x in zip(shapes.items(), np.split(flat, cuts), strict=True)}
     return weights
@@ -151,7 +156,7 @@ def fit(docs: DataFrame) -> LanguageModel:
     order = np.argsort(word)
     # Rarer words share their class's probability by count, one unseen word included.
     rare_total = int(total - n.sum()) + distinct - len(word) + 1
-    pieces = _pieces(docs, word[order], order, net.room(len(word))).checkpoint()
+    pieces = _pieces(docs, word[order], order, len(word)).checkpoint()
     weights = _train_network(pieces, net.start_weights(n, rare_total))
     return LanguageModel(counts, total, distinct, word[order], n[order], order, rare_total, weights)
 
