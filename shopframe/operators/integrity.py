@@ -28,6 +28,8 @@ REFERENCES = {
     ("session_requests", "user_id"): "user",
 }
 
+TARGETS = list(dict.fromkeys(REFERENCES.values()))
+
 #: Audit actions that may stand directly before each action.
 BEFORE = {
     "ORDER_PAID": ["ORDER_CREATED", "ORDER_REJECTED"],
@@ -47,50 +49,67 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 
 
 def reference_values(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every referring value of the tables: table_name, column_name, target, row_id, value. One scan per table."""
+    """Every referring value of the tables: reference, target, row_id, value. One scan per table.
+
+    References and targets are numbered by their place in ``REFERENCES`` and ``TARGETS``, so rows stay narrow.
+    """
     frames = []
     for name in dict.fromkeys(table for table, _ in REFERENCES):
         fields = [
-            F.struct(F.lit(column).alias("column_name"), F.lit(target).alias("target"), F.col(column).alias("value"))
-            for (table, column), target in REFERENCES.items()
+            F.struct(F.lit(i).alias("reference"), F.lit(TARGETS.index(target)).alias("target"), F.col(column).alias("value"))
+            for i, ((table, column), target) in enumerate(REFERENCES.items())
             if table == name
         ]
         row_id = "request_id" if "request_id" in tables[name].columns else "id"
-        frames.append(tables[name].select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"), F.inline(F.array(*fields))))
+        frames.append(tables[name].select(F.col(row_id).alias("row_id"), F.inline(F.array(*fields))))
     return _stack(frames)
 
 
+def _with_names(rows: DataFrame, *columns: str) -> DataFrame:
+    """table_name and column_name of each row's reference, and the given columns."""
+    names = [F.get(F.array(*[F.lit(key[i]) for key in REFERENCES]), F.col("reference")) for i in (0, 1)]
+    return rows.select(names[0].alias("table_name"), names[1].alias("column_name"), *columns)
+
+
 def reference_targets(tables: dict[str, DataFrame]) -> DataFrame:
-    """All values that a reference may have: target and value, each once."""
-    ids = [tables["catalog_lookups"].select(F.col("kind").alias("target"), F.col("id").alias("value"))]
+    """All values that a reference may have: target and value."""
+    kinds = F.array(*[F.lit(target) for target in TARGETS])
+    lookups = tables["catalog_lookups"].where(F.col("kind").isin(TARGETS))
+    ids = [lookups.select((F.array_position(kinds, F.col("kind")) - 1).cast("int").alias("target"), F.col("id").alias("value"))]
     for target, table, column in (
         ("product", "products", "id"),
         ("variant", "product_variants", "id"),
         ("order", "order_lines", "order_id"),
         ("user", "shop_users", "id"),
     ):
-        ids.append(tables[table].select(F.lit(target).alias("target"), F.col(column).alias("value")))
-    return _stack(ids).distinct()
+        ids.append(tables[table].select(F.lit(TARGETS.index(target)).alias("target"), F.col(column).alias("value")))
+    return _stack(ids)
 
 
-def broken_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """The rows whose reference points nowhere: table_name, column_name, row_id, value. A null is never broken.
+def unknown_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """The values, each once, that some reference has and no target: target and value. A null is never unknown.
 
-    Values are made distinct before they meet the targets, so a value that most rows hold
-    is looked up once.
+    One aggregation of both sides, so a value that most rows hold is counted where it is read and nothing is sorted.
     """
+    used = reference_values(tables).where(F.col("value").isNotNull()).select("target", "value", F.lit(False).alias("known"))
+    both = used.unionByName(reference_targets(tables).withColumn("known", F.lit(True)))
+    return both.groupBy("target", "value").agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+
+
+def broken_references(tables: dict[str, DataFrame], unknown: DataFrame) -> DataFrame:
+    """The rows whose reference has one of the ``unknown`` values: table_name, column_name, row_id, value."""
     rows = reference_values(tables).where(F.col("value").isNotNull())
-    unknown = rows.select("target", "value").distinct().join(reference_targets(tables), ["target", "value"], "left_anti")
-    return rows.join(unknown, ["target", "value"], "left_semi").select("table_name", "column_name", "row_id", "value")
+    return _with_names(rows.join(unknown, ["target", "value"], "left_semi"), "row_id", "value")
 
 
 def reference_report(tables: dict[str, DataFrame], broken: DataFrame) -> DataFrame:
     """One row per reference, broken or not: rows read, nulls, broken rows and their distinct values."""
     keys = ["table_name", "column_name"]
     spark = broken.sparkSession
-    read = reference_values(tables).groupBy(*keys).agg(
+    read = reference_values(tables).groupBy("reference").agg(
         F.count("*").alias("rows_read"), F.count_if(F.col("value").isNull()).alias("null_rows")
     )
+    read = _with_names(read, "rows_read", "null_rows")
     found = broken.groupBy(*keys).agg(
         F.count("*").alias("broken_rows"), F.count_distinct("value").alias("broken_ids")
     )

@@ -15,11 +15,16 @@ def _tables(t: ShopTables, names: list[str]) -> dict[str, DataFrame]:
 
 
 def check_references(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write every row whose reference points nowhere; return the counts per reference."""
+    """Write every row whose reference points nowhere; return the counts per reference.
+
+    The unknown values are written first: while they are few, the rows are compared where they are read.
+    """
     names = ["catalog_lookups", "shop_users", *dict.fromkeys(table for table, _ in integrity.REFERENCES)]
     tables = _tables(ShopTables(spark, root), names)
     out = f"{out_dir or fresh_dir(spark, 'references')}/broken"
-    integrity.broken_references(tables).write.parquet(out)
+    unknown = fresh_dir(spark, "unknown_references")
+    integrity.unknown_values(tables).write.parquet(unknown)
+    integrity.broken_references(tables, spark.read.parquet(unknown)).write.parquet(out)
     return integrity.reference_report(tables, spark.read.parquet(out))
 
 

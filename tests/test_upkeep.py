@@ -3,9 +3,9 @@
 import duckdb
 import pytest
 
-from shopframe.operators.integrity import REFERENCES, audit_trail_gaps
+from shopframe.operators.integrity import REFERENCES, audit_trail_gaps, unknown_values
 from shopframe.plans import upkeep_jobs as plan
-from shopframe.sources.tables import table_path
+from shopframe.sources.tables import SHOP_TABLES, ShopTables, table_path
 from tests.oracle import assert_matches_sql
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -53,6 +53,18 @@ def test_references_match_sql(spark, data_root, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/broken").count() == sum(counts[2] for counts in got.values())
 
 
+def test_references_are_checked_without_sorting_rows(spark, data_root):
+    t = ShopTables(spark, f"{data_root}/sf0.01")
+    tables = {name: t.table(name) for name in SHOP_TABLES} | {"session_requests": t.session_requests}
+    # Tables too large to send to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = unknown_values(tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Sort" not in plan and "Join" not in plan
+
+
 @FOLDERS
 def test_erasure_leaves_no_trace_and_keeps_figures(spark, data_root, folder, tmp_path):
     root, out = f"{data_root}/{folder}", str(tmp_path / "out")
