@@ -3,9 +3,9 @@
 import duckdb
 import pytest
 
-from shopframe.operators.integrity import REFERENCES, audit_trail_gaps, unknown_values
+from shopframe.operators.integrity import REFERENCES, TARGETS, audit_trail_gaps, unknown_values
 from shopframe.plans import upkeep_jobs as plan
-from shopframe.sources.tables import SHOP_TABLES, ShopTables, table_path
+from shopframe.sources.tables import SCHEMAS, table_path
 from tests.oracle import assert_matches_sql
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -53,16 +53,20 @@ def test_references_match_sql(spark, data_root, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/broken").count() == sum(counts[2] for counts in got.values())
 
 
-def test_references_are_checked_without_sorting_rows(spark, data_root):
-    t = ShopTables(spark, f"{data_root}/sf0.01")
-    tables = {name: t.table(name) for name in SHOP_TABLES} | {"session_requests": t.session_requests}
-    # Tables too large to send to every task.
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_unknown_values_are_found_without_sorting_rows(spark):
+    filled = {("shop_users", "id"): 1, ("cart_lines", "user_id"): 1, ("order_lines", "user_id"): 2, ("order_logs", "order_id"): 7}
+    schemas = SCHEMAS | {"session_requests": SCHEMAS["api_requests"]}
+    tables = {
+        name: spark.createDataFrame([tuple(filled.get((name, f.name)) for f in schema)] * 2, schema) for name, schema in schemas.items()
+    }
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
     try:
-        plan = unknown_values(tables)._jdf.queryExecution().executedPlan().toString()
+        unknown = unknown_values(tables)
+        plan = unknown._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan and "Join" not in plan
+        assert {(TARGETS[r.target], r.value) for r in unknown.collect()} == {("user", 2), ("order", 7)}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Sort" not in plan and "Join" not in plan
 
 
 @FOLDERS
