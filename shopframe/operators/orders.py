@@ -50,13 +50,15 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
     """Exact repeated rows once; an order under several statuses keeps the last.
 
     The per-order status is a partial aggregate (one small row per order);
-    joining it back shuffles the lines once by ``order_id``, and the
-    de-duplication then runs inside that partitioning.
+    the lines are shuffled once by ``order_id``, and joining the status back and
+    the de-duplication then run inside that partitioning.
     """
     kept = order_status_ranks(lines)
     return (
-        lines.join(kept, "order_id")
-        .where(status_rank("status") == F.col("_kept_rank"))
+        lines.repartition("order_id")
+        .join(kept, "order_id")
+        # No rank is above the kept one. An equality would become a join key, and so part of the partitioning.
+        .where(status_rank("status") >= F.col("_kept_rank"))
         .select(*lines.columns)
         .distinct()
     )
@@ -107,6 +109,30 @@ def with_live(lines: DataFrame, variants: DataFrame, products: DataFrame) -> Dat
     return lines.join(live, lines.product_variants_id == live._vid, "left").drop("_vid")
 
 
+def with_live_by_order(cleaned: DataFrame, lines: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
+    """As :func:`with_live`, for the cleaned rows of ``lines``, which stay dealt by ``order_id``.
+
+    Only ids travel to the catalogue. The texts found there are sent to the orders, one map
+    from variants per order, so that joining them needs no other partitioning.
+    """
+    keys = ["order_id", "product_variants_id"]
+    live = live_catalog(variants, products).withColumnRenamed("_vid", "product_variants_id")
+    texts = (
+        lines.select(*keys)
+        .distinct()
+        .join(live, "product_variants_id")
+        .repartition("order_id")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("live_image_url", "live_description")).alias("_found"))
+        .groupBy("order_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("product_variants_id", "_found"))).alias("_texts"))
+    )
+    found = F.explode_outer(F.try_element_at("_texts", F.col("product_variants_id")))
+    return cleaned.join(texts, "order_id", "left").select(*cleaned.columns, found.alias("_live")).select(
+        *cleaned.columns, "_live.live_image_url", "_live.live_description"
+    )
+
+
 def unify_orders(lines: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
     """All cleaned lines of every status, with live image and description."""
     return with_live(clean_order_lines(lines), variants, products).select(
@@ -190,7 +216,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def order_documents_base(lines: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with its header, totals and customer-form items."""
-    cleaned = with_live(clean_order_lines(lines), variants, products)
+    cleaned = with_live_by_order(clean_order_lines(lines), lines, variants, products)
     return cleaned.groupBy("order_id").agg(
         earliest([F.col("id")], _header_fields()).alias("_h"),
         _items_total().alias("items_total"),
@@ -311,8 +337,8 @@ def order_problem(records: DataFrame, order_ids: DataFrame | None = None) -> Dat
 
 
 def dedupe_logs(logs: DataFrame) -> DataFrame:
-    """Audit rows once each (rows equal in id are copies)."""
-    return logs.dropDuplicates(["order_id", "id"])
+    """Audit rows once each (rows equal in id are copies), dealt by ``order_id`` for what follows."""
+    return logs.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
 def cancelled_by(
@@ -325,7 +351,7 @@ def cancelled_by(
     Action names are compared exactly, so ``ORDER_REJECT`` never matches the
     logged ``ORDER_REJECTED``.
     """
-    lg = _keys(dedupe_logs(logs), order_ids, "order_id").where(F.col("action_type").isin(list(actions)))
+    lg = _keys(dedupe_logs(logs.where(F.col("action_type").isin(list(actions)))), order_ids, "order_id")
     return lg.groupBy("order_id").agg(
         latest([F.col("created_at"), F.col("id")], {"id": F.col("id"), "actor_name": F.col("actor_name")}).alias("_l")
     ).select(
@@ -360,15 +386,10 @@ def order_timeline(logs: DataFrame, order_ids: DataFrame | None = None) -> DataF
 # ---------------------------------------------------------------- documents
 
 
-def order_detail(
-    lines: DataFrame,
-    records: DataFrame,
-    logs: DataFrame,
-    variants: DataFrame,
-    products: DataFrame,
-    order_ids: DataFrame | None = None,
+def _order_documents(
+    lines: DataFrame, records: DataFrame, variants: DataFrame, products: DataFrame, order_ids: DataFrame | None
 ) -> DataFrame:
-    """Customer order document with status-gated side records."""
+    """What the customer and the admin document share, and the order's ``user_id``."""
     base = order_documents_base(_keys(lines, order_ids, "order_id"), variants, products)
     rej = latest_rejection(records).select("order_id", F.col("reason").alias("_rej"))
     parcel = latest_parcel(records).select(
@@ -384,13 +405,11 @@ def order_detail(
         F.col("attachments").alias("_p_attachments"),
         F.lit(True).alias("_has_problem"),
     )
-    canceller = cancelled_by(logs, actions=("ORDER_CANCEL",)).select("order_id", F.col("actor").alias("_cby"))
-    doc = base.join(rej, "order_id", "left").join(parcel, "order_id", "left").join(problem, "order_id", "left").join(
-        canceller, "order_id", "left"
-    )
+    doc = base.join(rej, "order_id", "left").join(parcel, "order_id", "left").join(problem, "order_id", "left")
     status = F.col("_h.status")
     return doc.select(
         "order_id",
+        F.col("_h.user_id").alias("user_id"),
         status.alias("status"),
         F.col("_h.ordered_at").alias("ordered_at"),
         F.col("_h.payment_method").alias("payment_method"),
@@ -411,7 +430,22 @@ def order_detail(
                 F.col("_p_attachments").alias("attachments"),
             ),
         ).alias("problem"),
-        F.when(status == "CANCEL", F.col("_cby")).alias("cancelled_by"),
+    )
+
+
+def order_detail(
+    lines: DataFrame,
+    records: DataFrame,
+    logs: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    order_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Customer order document with status-gated side records."""
+    doc = _order_documents(lines, records, variants, products, order_ids).drop("user_id")
+    canceller = cancelled_by(logs, actions=("ORDER_CANCEL",)).select("order_id", F.col("actor").alias("_cby"))
+    return doc.join(canceller, "order_id", "left").select(
+        *doc.columns, F.when(F.col("status") == "CANCEL", F.col("_cby")).alias("cancelled_by")
     )
 
 
@@ -424,10 +458,7 @@ def admin_order_detail(
     order_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Admin order document: customer document plus user, slip and timeline."""
-    doc = order_detail(lines, records, logs, variants, products, order_ids).drop("cancelled_by")
-    users = clean_order_lines(_keys(lines, order_ids, "order_id")).groupBy("order_id").agg(
-        earliest([F.col("id")], {"user_id": F.col("user_id")}).alias("_u")
-    ).select("order_id", F.col("_u.user_id").alias("user_id"))
+    doc = _order_documents(lines, records, variants, products, order_ids)
     slip = order_slip(records).select(
         "order_id", F.struct(F.col("image_url").alias("image_url"), F.col("file_path").alias("file_path")).alias("_slip")
     )
@@ -435,11 +466,8 @@ def admin_order_detail(
     empty_tl = F.array().cast(
         "array<struct<id:bigint,action_type:string,actor_name:string,description:string,created_at:timestamp_ntz>>"
     )
-    out = doc.join(users, "order_id").join(slip, "order_id", "left").join(timeline, "order_id", "left")
-    return out.select(
-        "order_id", "user_id", "status", "ordered_at", "payment_method", "shipping_method",
-        "shipping_cost", "items_total", "grand_total", "item_count", "receiver", "items",
-        "rejection_reason", "parcel", "problem",
+    return doc.join(slip, "order_id", "left").join(timeline, "order_id", "left").select(
+        *doc.columns,
         F.when(F.col("status") != "PENDING", F.col("_slip")).alias("slip"),
         F.coalesce(F.col("_tl"), empty_tl).alias("timeline"),
     )

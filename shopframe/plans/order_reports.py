@@ -223,14 +223,15 @@ def export_order_documents(spark: SparkSession, root: str, out_dir: str | None =
     """Write every order's customer and admin documents as JSON, null fields kept.
 
     Files go to ``{out}/customer`` and ``{out}/admin`` (one JSON object per
-    line); the result lists each written document with its order id.
+    line, compressed with gzip, as the documents repeat each product's texts);
+    the result lists each written document with its order id.
     """
     t = ShopTables(spark, root)
     out = out_dir or fresh_dir(spark, "order_documents")
     customer = op.order_detail(t.order_lines, t.order_records, t.order_logs, t.variants, t.products)
     admin = op.admin_order_detail(t.order_lines, t.order_records, t.order_logs, t.variants, t.products)
-    customer.write.option("ignoreNullFields", "false").mode("errorifexists").json(f"{out}/customer")
-    admin.write.option("ignoreNullFields", "false").mode("errorifexists").json(f"{out}/admin")
+    for form, documents in (("customer", customer), ("admin", admin)):
+        documents.write.option("ignoreNullFields", "false").mode("errorifexists").json(f"{out}/{form}", compression="gzip")
     docs = spark.read.text(f"{out}/customer").select(F.lit("customer").alias("form"), F.col("value").alias("document"))
     docs = docs.unionByName(
         spark.read.text(f"{out}/admin").select(F.lit("admin").alias("form"), F.col("value").alias("document"))
