@@ -25,6 +25,8 @@ DIRECT = 5
 ROWS = 2048
 #: Largest weight from the state to a class, which keeps its exponential finite.
 LIMIT = np.float32(2.5)
+#: Runs of up to so many rows are summed side by side.
+SHORT = 4
 #: Rows of single words are seen now and then, so they take larger steps.
 WORD_RATE = 4
 
@@ -115,7 +117,7 @@ def log_chances(w: Weights, kinds: tuple[np.ndarray, np.ndarray], states: np.nda
         out[at] = np.log(odds[np.arange(len(odds)), kind[word[at]]] / odds.sum(1))
     known = int(np.searchsorted(word, len(bits) - 1))
     for at, middle, upper in _halvings(word[:known], bits[:-1]):
-        x = np.einsum("ij,ij->i", states[:known][at], w["halves"][middle])
+        x = np.einsum("ij,ij->i", states[:known][at], w["halves"].take(middle, axis=0))
         out[:known][at] -= np.log1p(np.exp(np.minimum(np.where(upper, -x, x), np.float32(80))))
     return out
 
@@ -144,11 +146,25 @@ def score_texts(w: Weights, words: np.ndarray, bounds: np.ndarray) -> np.ndarray
             by_word = _order(target, len(w["input"]))
             rows = np.ones((len(target), HIDDEN + 1), np.float32)
             rows[:, :HIDDEN] = np.concatenate(states, axis=1).T
-            chances = log_chances(w, kinds, rows[by_word], target[by_word])
+            chances = log_chances(w, kinds, rows.take(by_word, axis=0), target[by_word])
             out += np.bincount(np.concatenate(owners)[by_word], chances, len(out))
     return out
 
 
+def _sum_runs(g: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of rows that begin at ``first``. Most runs are short, and a call per run would cost more than its rows."""
+    size = np.diff(first, append=len(g))
+    out = g.take(first, axis=0)
+    for row in range(1, SHORT):
+        more = np.flatnonzero((size > row) & (size <= SHORT))
+        out[more] += g.take(first[more] + row, axis=0)
+    long = np.flatnonzero(size > SHORT)
+    if len(long):
+        begins = np.cumsum(size[long]) - size[long]
+        out[long] = np.add.reduceat(g.compress(np.repeat(size > SHORT, size), axis=0), begins, axis=0)
+    return out
+
+
 class _Steps:
     """Weights that follow their gradients, each by a step that fits the size of its gradients so far."""
 
@@ -170,12 +186,12 @@ class _Steps:
 
     def follow_rows(self, name: str, g: np.ndarray, key: np.ndarray) -> None:
         """The same for the rows ``key`` (sorted, repeated), with one step size per row and no momentum."""
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        g, rows = np.add.reduceat(g, first, axis=0), key[first]
+        first = np.append(0, np.flatnonzero(key[1:] != key[:-1]) + 1)
+        g, rows = _sum_runs(g, first), key[first]
         s = self.square[name][rows] * np.float32(0.99) + np.einsum("ij,ij->i", g, g) * np.float32(0.01 / g.shape[1])
         self.square[name][rows] = s
         g *= (np.float32(WORD_RATE * self.rate) / (np.sqrt(s * self.unbiased) + np.float32(1e-6)))[:, None]
-        self.w[name][rows] -= g
+        self.w[name][rows] = self.w[name].take(rows, axis=0) - g
 
 
 def _learn_words(steps: _Steps, kinds: tuple[np.ndarray, np.ndarray], states: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -195,7 +211,7 @@ def _learn_words(steps: _Steps, kinds: tuple[np.ndarray, np.ndarray], states: np
     np.clip(w["class"][:, :HIDDEN], -LIMIT, LIMIT, out=w["class"][:, :HIDDEN])
     known = int(np.searchsorted(word, len(bits) - 1))
     for at, middle, upper in _halvings(word[:known], bits[:-1]):
-        rows, part = w["halves"][middle], states[:known][at]
+        rows, part = w["halves"].take(middle, axis=0), states[:known][at]
         chance = np.tanh(np.einsum("ij,ij->i", part, rows) * HALF) * HALF + HALF
         wrong = ((chance - upper.astype(np.float32)) / count)[:, None]
         rows *= wrong
@@ -209,7 +225,7 @@ def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndar
     w, (times, texts) = steps.w, word.shape
     steps.begin()
     seen, target = before.ravel(), word.ravel()
-    given = w["input"][seen]
+    given = w["input"].take(seen, axis=0)
     gates = np.empty((times, 3 * HIDDEN, texts), np.float32)
     states, kept = np.empty((times + 1, HIDDEN, texts), np.float32), np.empty((times, HIDDEN, texts), np.float32)
     states[0] = state
@@ -222,10 +238,11 @@ def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndar
     rows = np.ones((times, texts, HIDDEN + 1), np.float32)
     rows[:, :, :HIDDEN] = states[1:].transpose(0, 2, 1)
     back = np.zeros((times * texts, HIDDEN + 1), np.float32)
-    back[order] = _learn_words(steps, kinds, rows.reshape(-1, HIDDEN + 1)[order], target[order])
+    back[order] = _learn_words(steps, kinds, rows.reshape(-1, HIDDEN + 1).take(order, axis=0), target[order])
     back = back.reshape(times, texts, -1)
-    later, of_state = np.zeros((HIDDEN, texts), np.float32), np.zeros_like(w["state"])
-    of_given, x = np.empty((times * texts, 3 * HIDDEN), np.float32), np.empty((3 * HIDDEN, texts), np.float32)
+    later, of_input = np.zeros((HIDDEN, texts), np.float32), np.empty_like(given)
+    of_state, of_gates, of_base = (np.zeros_like(w[k]) for k in ("state", "gates", "gates_base"))
+    x = np.empty((3 * HIDDEN, texts), np.float32)
     of_update, of_reset, of_new = x[:HIDDEN], x[HIDDEN : 2 * HIDDEN], x[2 * HIDDEN :]
     for t in range(times - 1, -1, -1):
         update, reset, new = gates[t, :HIDDEN], gates[t, HIDDEN : 2 * HIDDEN], gates[t, 2 * HIDDEN :]
@@ -241,16 +258,18 @@ def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndar
         np.multiply(of_new, kept[t], out=of_reset)
         of_reset *= reset
         of_reset *= ONE - reset
-        of_given[t * texts : (t + 1) * texts] = x.T
+        now = slice(t * texts, (t + 1) * texts)
+        np.matmul(x.T, w["gates"], out=of_input[now])
+        of_gates += x @ given[now]
+        of_base += x.sum(1, keepdims=True)
         of_new *= reset
         of_state += x @ states[t].T
         later += w["state"].T @ x
-    of_input = of_given @ w["gates"]
-    steps.follow("gates", of_given.T @ given)
-    steps.follow("gates_base", of_given.sum(0)[:, None])
+    steps.follow("gates", of_gates)
+    steps.follow("gates_base", of_base)
     steps.follow("state", of_state)
     order = _order(seen, len(w["input"]))
-    steps.follow_rows("input", of_input[order], seen[order])
+    steps.follow_rows("input", of_input.take(order, axis=0), seen[order])
     return states[times]
 
 
@@ -264,12 +283,16 @@ def train(w: Weights, texts: np.ndarray, rate: float = 0.01, seed: int = 0) -> W
     steps, kinds = _Steps(w, rate), _classes_of(w)
     order, rarer = np.random.default_rng(seed).permutation(len(texts)), len(w["input"]) - 1
     for at in range(0, len(order), together):
-        word = np.ascontiguousarray(texts[order[at : at + together]].T)
+        some = texts[order[at : at + together]]
+        sizes = (some >= 0).sum(1)
+        longest = np.argsort(-sizes, kind="stable")
+        word = np.ascontiguousarray(some[longest].T)
         before = np.vstack([np.full((1, word.shape[1]), rarer, word.dtype), np.where(word < 0, rarer, word)[:-1]])
         state = np.zeros((HIDDEN, word.shape[1]), np.float32)
         for begin in range(0, len(word), WINDOW):
-            part = word[begin : begin + WINDOW]
-            if (part < 0).all():
+            going = int((sizes > begin).sum())  # texts that ended before take no part
+            if not going:
                 break
-            state = _learn_window(steps, kinds, before[begin : begin + WINDOW], part, state)
+            part = slice(begin, begin + WINDOW), slice(going)
+            state = _learn_window(steps, kinds, before[part], word[part], state[:, :going])
     return steps.w

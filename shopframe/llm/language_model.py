@@ -16,6 +16,8 @@ from shopframe.session import ensure_work_dir
 
 #: Most frequent words, which the network knows and whose counts every task holds; the counts of others are joined.
 FREQUENT = 1 << 16
+#: Leading bits by which frequent words are looked up; a few times as many values as there are words.
+LEAD = 18
 #: The word number of the end of a text.
 END = np.int64(0x1E57)
 #: Words in a training piece; the network learns from every piece of every text.
@@ -26,6 +28,8 @@ NUMBER = np.int32
 SHARD_PIECES, MOST_SHARDS, ROUNDS = 16384, 1024, 3
 #: Weights are averaged in slices of so many numbers, each slice by one task. Shards send what they changed, in half precision.
 SLICE, CHANGE = 1 << 15, np.float16
+#: What is known of a whole text when its words have been read; null in the rows of its rarer words.
+WHOLE = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
 @dataclass
@@ -55,11 +59,27 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def _look_up(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(sorted_codes):
-        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-    at = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
-    return at, sorted_codes[at] == codes
+class _Finder:
+    """Finds codes in a sorted array, from where codes with the same leading bits begin."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.begin = np.searchsorted(self._lead(codes), np.arange(1 << LEAD))
+        self.most = int(np.diff(self.begin, append=len(codes)).max())
+
+    @staticmethod
+    def _lead(codes: np.ndarray) -> np.ndarray:
+        return (codes >> np.int64(64 - LEAD)) + np.int64(1 << (LEAD - 1))
+
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each code, and whether it is there at all."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = self.begin.take(self._lead(codes))
+        for _ in range(self.most - 1):
+            at += self.codes.take(at, mode="clip") < codes
+        at = np.minimum(at, len(self.codes) - 1)
+        return at, self.codes.take(at) == codes
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -79,11 +99,11 @@ def _pieces(docs: DataFrame, frequent: np.ndarray, numbers: np.ndarray, rarer: i
     """All texts cut into pieces, as rows of word numbers, dealt in turn to the rounds of training."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
+        seen, find = 0, _Finder(frequent)
         for batch in batches:
             for words in hashed_words(batch["text"], lower=True):
                 codes, bounds = _tokens(words)
-                at, known = _look_up(frequent, codes)
+                at, known = find(codes)
                 number = np.where(known, numbers[at] if len(numbers) else 0, rarer).astype(NUMBER)
                 per_text = -(-np.diff(bounds) // PIECE)
                 text = np.repeat(np.arange(len(per_text)), per_text)
@@ -176,7 +196,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        logs = np.log10((m["frequent_counts"] + 1) / space)
+        logs, find = np.log10((m["frequent_counts"] + 1) / space), _Finder(m["frequent"])
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             number, sizes = [], []
@@ -185,7 +205,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 codes, bounds = _tokens(words)
                 n = len(bounds) - 1
                 text = np.repeat(np.arange(n), np.diff(bounds))
-                at, found = _look_up(m["frequent"], codes)
+                at, found = find(codes)
                 part = slice(words.first, words.first + n)
                 at, owner = at[found], text[found]
                 base[part] = np.bincount(owner, logs[at], n)
@@ -198,37 +218,37 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rare = np.flatnonzero(~found)
                 rare = rare[np.lexsort((codes[rare], text[rare]))]
                 new = np.flatnonzero(np.concatenate([[True], (np.diff(codes[rare]) != 0) | (np.diff(text[rare]) != 0)])) if len(rare) else rare
-                zero = np.zeros(len(new))
                 yield pa.record_batch(
                     {
                         "doc_id": ids[words.first + text[rare[new]]], "word": codes[rare[new]],
                         "times": np.diff(np.append(new, len(rare))).astype(np.int64),
-                        "n_tokens": zero.astype(np.int64), "n_known": zero.astype(np.int64), "base": zero, "score": zero,
+                        "whole": pa.nulls(len(new), WHOLE),
                     }
                 )
             if not number:
                 continue
             sizes = np.concatenate(sizes)
             score = net.score_texts(m["weights"], np.concatenate(number), np.concatenate([[0], np.cumsum(sizes)]))
+            whole = [pa.array(x) for x in (sizes, known.astype(np.int64), base, score / np.log(10))]
             yield pa.record_batch(
                 {
-                    "doc_id": ids, "word": ids, "times": np.zeros(len(ids), np.int64), "n_tokens": sizes,
-                    "n_known": known.astype(np.int64), "base": base, "score": score / np.log(10),
+                    "doc_id": ids, "word": ids, "times": np.zeros(len(ids), np.int64),
+                    "whole": pa.StructArray.from_arrays(whole, fields=list(WHOLE)),
                 }
             )
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double"
+        run, "doc_id long, word long, times long, whole struct<n_tokens: long, n_known: long, base: double, score: double>"
     )
     n, times = F.coalesce("n", F.lit(0)), F.col("times")
     return (
         rows.join(model.counts, "word", "left")
         .groupBy("doc_id")
         .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum(F.when(n > 0, times).otherwise(0))).alias("n_known"),
-            (F.sum("base") + F.sum(times * F.log10((n + 1) / F.lit(space)))).alias("base_score"),
-            (F.sum("score") + F.sum(times * F.log10((n + 1) / F.lit(float(model.rare_total))))).alias("score"),
+            F.sum("whole.n_tokens").alias("n_tokens"),
+            (F.sum("whole.n_known") + F.sum(F.when(n > 0, times).otherwise(0))).alias("n_known"),
+            (F.sum("whole.base") + F.sum(times * F.log10((n + 1) / F.lit(space)))).alias("base_score"),
+            (F.sum("whole.score") + F.sum(times * F.log10((n + 1) / F.lit(float(model.rare_total))))).alias("score"),
         )
         .withColumn("train_tokens", F.lit(model.total).cast("long"))
     )
