@@ -19,6 +19,8 @@ HIDDEN = 24
 WINDOW = 32
 #: Texts that are scored side by side.
 TOGETHER = 1024
+#: Words whose states are known before their chances are computed, many at a time even when few texts are left.
+WAITING = 1 << 15
 #: The first ``2**DIRECT`` words are outputs by themselves; each later doubling of the numbers has two classes.
 DIRECT = 5
 #: Rows of the softmax at a time, so that they stay in the processor's cache.
@@ -30,6 +32,24 @@ SHORT = 4
 #: Rows of single words are seen now and then, so they take larger steps.
 WORD_RATE = 4
 
+#: A class's first halvings, whose choices so many words share that all of them are computed at once.
+SHARED = 6
+
+
+def _shared_choices() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The way to each part of a range halved ``SHARED`` times.
+
+    Returns the middles on the way, the sides taken there (1 above, -1 below), and the side for every middle, 0 off the way.
+    """
+    part, level = np.arange(1 << SHARED)[:, None], np.arange(SHARED)
+    middle, side = (part >> level | 1) << level, (part >> level & 1) * np.float32(2) - 1
+    sides = np.zeros((len(part), len(part)), np.float32)
+    np.put_along_axis(sides, middle, side, 1)
+    return middle, side, sides
+
+
+MIDDLE, SIDE, SIDES = _shared_choices()
+
 Weights = dict[str, np.ndarray]
 HALF, ONE = np.float32(0.5), np.float32(1)
 
@@ -107,16 +127,35 @@ def _halvings(word: np.ndarray, bits: np.ndarray) -> Iterator[tuple[slice, np.nd
         yield at, (part | 1) << bit, part & 1
 
 
+def _first_halvings(word: np.ndarray, kinds: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """The first ``SHARED`` halvings of each class that sorted words are in: their positions, all its middles and the part that each word leads to."""
+    kind, bits = kinds
+    of_word = kind[word]
+    begin = np.flatnonzero(np.diff(of_word, prepend=-1))
+    for at, end in zip(begin.tolist(), np.append(begin[1:], len(word)).tolist(), strict=True):
+        size = int(bits[word[at]])
+        if size:
+            low, first = max(size - SHARED, 0), int(word[at]) >> size << size
+            yield slice(at, end), slice(first, first + (1 << size), 1 << low), (word[at:end] - first) >> low
+
+
 def log_chances(w: Weights, kinds: tuple[np.ndarray, np.ndarray], states: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Natural logarithm of each word's probability after its state (a row, ending in 1); words are sorted."""
-    (kind, bits), out = kinds, np.empty(len(word), np.float32)
+    (kind, bits), out, every = kinds, np.empty(len(word), np.float32), np.ones(len(w["class"]), np.float32)
     for first in range(0, len(word), ROWS):
         at = slice(first, first + ROWS)
         odds = states[at] @ w["class"].T
         np.exp(odds, out=odds)
-        out[at] = np.log(odds[np.arange(len(odds)), kind[word[at]]] / odds.sum(1))
+        out[at] = np.log(odds[np.arange(len(odds)), kind[word[at]]] / (odds @ every))
     known = int(np.searchsorted(word, len(bits) - 1))
-    for at, middle, upper in _halvings(word[:known], bits[:-1]):
+    for at, middles, part in _first_halvings(word[:known], kinds):
+        odds = states[at] @ w["halves"][middles].T
+        levels = odds.shape[1].bit_length() - 1
+        x = odds.ravel().take(MIDDLE[:, :levels].take(part, axis=0) + np.arange(0, odds.size, odds.shape[1])[:, None])
+        x *= -SIDE[:, :levels].take(part, axis=0)
+        np.exp(np.minimum(x, np.float32(80), out=x), out=x)
+        out[at] -= np.log1p(x, out=x) @ np.ones(levels, np.float32)
+    for at, middle, upper in _halvings(word[:known], np.maximum(bits[:-1] - SHARED, 0)):
         x = np.einsum("ij,ij->i", states[:known][at], w["halves"].take(middle, axis=0))
         out[:known][at] -= np.log1p(np.exp(np.minimum(np.where(upper, -x, x), np.float32(80))))
     return out
@@ -129,25 +168,29 @@ def score_texts(w: Weights, words: np.ndarray, bounds: np.ndarray) -> np.ndarray
     for at in range(0, len(order), TOGETHER):
         texts = order[at : at + TOGETHER]
         size, first = sizes[texts], bounds[texts]
+        shorter = -size
         state = np.zeros((HIDDEN, len(texts)), np.float32)
         before = np.full(len(texts), len(w["input"]) - 1)
-        for begin in range(0, int(size[0]) if len(size) else 0, WINDOW):
-            states, targets, owners = [], [], []
-            for t in range(begin, min(begin + WINDOW, int(size[0]))):
-                alive = int(np.searchsorted(-size, -t))
-                gates = w["gates"] @ w["input"][before[:alive]].T
-                gates += w["gates_base"]
-                state = _step(w, gates, state[:, :alive])[0]
-                before = words[first[:alive] + t]
-                states.append(state)
-                targets.append(before)
-                owners.append(texts[:alive])
+        states, targets, owners, waiting = [], [], [], 0
+        for t in range(int(size[0])):
+            alive = int(np.searchsorted(shorter, -t))
+            gates = w["gates"] @ w["input"].take(before[:alive], axis=0).T
+            gates += w["gates_base"]
+            state = _step(w, gates, state[:, :alive])[0]
+            before = words[first[:alive] + t]
+            states.append(state)
+            targets.append(before)
+            owners.append(texts[:alive])
+            waiting += alive
+            if waiting < WAITING and t + 1 < size[0]:
+                continue
             target = np.concatenate(targets)
             by_word = _order(target, len(w["input"]))
             rows = np.ones((len(target), HIDDEN + 1), np.float32)
             rows[:, :HIDDEN] = np.concatenate(states, axis=1).T
             chances = log_chances(w, kinds, rows.take(by_word, axis=0), target[by_word])
             out += np.bincount(np.concatenate(owners)[by_word], chances, len(out))
+            states, targets, owners, waiting = [], [], [], 0
     return out
 
 
@@ -193,30 +236,53 @@ class _Steps:
         g *= (np.float32(WORD_RATE * self.rate) / (np.sqrt(s * self.unbiased) + np.float32(1e-6)))[:, None]
         self.w[name][rows] = self.w[name].take(rows, axis=0) - g
 
+    def follow_some(self, name: str, g: np.ndarray, rows: slice) -> None:
+        """The same for a range of rows, of which those without a gradient stay as they are."""
+        size, s = np.einsum("ij,ij->i", g, g), self.square[name][rows]
+        s += (size > 0) * (size * np.float32(0.01 / g.shape[1]) - s * np.float32(0.01))
+        g *= (np.float32(WORD_RATE * self.rate) / (np.sqrt(s * self.unbiased) + np.float32(1e-6)))[:, None]
+        self.w[name][rows] -= g
+
 
 def _learn_words(steps: _Steps, kinds: tuple[np.ndarray, np.ndarray], states: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Fit the output to sorted words after their states; returns the mean loss's gradient for the states."""
     w, (kind, bits), count = steps.w, kinds, np.float32(len(word))
-    back, of_class = np.empty_like(states), np.zeros_like(w["class"])
+    back, of_class, every = np.empty_like(states), np.zeros_like(w["class"]), np.ones(len(w["class"]), np.float32)
     for first in range(0, len(word), ROWS):
         at = slice(first, first + ROWS)
         odds = states[at] @ w["class"].T
         np.exp(odds, out=odds)
-        total = odds.sum(1)
+        total = odds @ every
         odds[np.arange(len(odds)), kind[word[at]]] -= total
-        share = (1 / (total * count))[:, None]
-        of_class += odds.T @ (states[at] * share)
-        back[at] = (odds @ w["class"]) * share
+        odds *= (1 / (total * count))[:, None]
+        of_class += odds.T @ states[at]
+        np.matmul(odds, w["class"], out=back[at])
     steps.follow("class", of_class)
     np.clip(w["class"][:, :HIDDEN], -LIMIT, LIMIT, out=w["class"][:, :HIDDEN])
     known = int(np.searchsorted(word, len(bits) - 1))
-    for at, middle, upper in _halvings(word[:known], bits[:-1]):
-        rows, part = w["halves"].take(middle, axis=0), states[:known][at]
+    for at, middles, part in _first_halvings(word[:known], kinds):
+        rows = w["halves"][middles]
+        side = SIDES[: len(rows), : len(rows)].take(part, axis=0)
+        wrong = states[at] @ (rows * HALF).T
+        np.tanh(wrong, out=wrong)
+        wrong *= side
+        wrong -= ONE
+        wrong *= side
+        back[at] += wrong @ (rows * (HALF / count))
+        steps.follow_some("halves", (wrong.T @ states[at]) * (HALF / count), middles)
+    later = list(_halvings(word[:known], np.maximum(bits[:-1] - SHARED, 0)))
+    if later:
+        middle, upper = (np.concatenate([x[i] for x in later]) for i in (1, 2))
+        rows, part = w["halves"].take(middle, axis=0), np.concatenate([states[:known][at] for at, _, _ in later])
         chance = np.tanh(np.einsum("ij,ij->i", part, rows) * HALF) * HALF + HALF
         wrong = ((chance - upper.astype(np.float32)) / count)[:, None]
         rows *= wrong
-        back[:known][at] += rows
-        steps.follow_rows("halves", part * wrong, middle)
+        part *= wrong
+        end = 0
+        for at, some, _ in later:
+            back[:known][at] += rows[end : end + len(some)]
+            end += len(some)
+        steps.follow_rows("halves", part, middle)
     return back
 
 
@@ -242,7 +308,7 @@ def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndar
     back = back.reshape(times, texts, -1)
     later, of_input = np.zeros((HIDDEN, texts), np.float32), np.empty_like(given)
     of_state, of_gates, of_base = (np.zeros_like(w[k]) for k in ("state", "gates", "gates_base"))
-    x = np.empty((3 * HIDDEN, texts), np.float32)
+    x, every = np.empty((3 * HIDDEN, texts), np.float32), np.ones((texts, 1), np.float32)
     of_update, of_reset, of_new = x[:HIDDEN], x[HIDDEN : 2 * HIDDEN], x[2 * HIDDEN :]
     for t in range(times - 1, -1, -1):
         update, reset, new = gates[t, :HIDDEN], gates[t, HIDDEN : 2 * HIDDEN], gates[t, 2 * HIDDEN :]
@@ -261,7 +327,7 @@ def _learn_window(steps: _Steps, kinds: tuple, before: np.ndarray, word: np.ndar
         now = slice(t * texts, (t + 1) * texts)
         np.matmul(x.T, w["gates"], out=of_input[now])
         of_gates += x @ given[now]
-        of_base += x.sum(1, keepdims=True)
+        of_base += x @ every
         of_new *= reset
         of_state += x @ states[t].T
         later += w["state"].T @ x

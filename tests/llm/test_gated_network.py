@@ -23,6 +23,25 @@ def test_training_changes_only_what_its_words_touch():
     assert 0 < changed < 20
 
 
+def test_shared_choices_are_learned_at_once(monkeypatch):
+    learned, follow = [], net._Steps.follow_rows
+    monkeypatch.setattr(net._Steps, "follow_rows", lambda self, name, *args: learned.append(name) or follow(self, name, *args))
+    net.train(net.start_weights(np.arange(100, 0, -1), 1.0), np.random.default_rng(2).integers(0, 101, (64, 20)).astype(np.int32))
+    assert set(learned) == {"input"}
+
+
+def test_shared_choices_are_learned_as_if_one_by_one(monkeypatch):
+    weights = net.start_weights(np.arange(3000, 0, -1), 9.0)
+    texts = np.random.default_rng(2).integers(0, 3001, (200, 40)).astype(np.int32)
+    words, bounds = texts.ravel(), np.arange(0, texts.size + 1, 40)
+    after = net.train(weights, texts)
+    scores = net.score_texts(after, words, bounds)
+    monkeypatch.setattr(net, "SHARED", 0)
+    assert np.allclose(net.score_texts(after, words, bounds), scores, rtol=1e-5)
+    single = net.train(weights, texts)
+    assert all(np.allclose(single[k], after[k], atol=2e-3) for k in weights)
+
+
 def test_runs_of_rows_are_summed_whatever_their_length():
     sizes = np.array([1, 2, 9, 1, 4, 5, 30, 3])
     first = np.cumsum(sizes) - sizes
